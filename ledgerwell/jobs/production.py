@@ -18,8 +18,12 @@ from ledgerwell.sources import publish_table, read_prod_readings, read_published
 KEYS = list(plan.GROUP_KEYS)
 
 
-def production_stages(spark: SparkSession, data_dir: str, match_on=plan.PRODUCT_ONLY) -> plan.ProductionStages:
-    return plan.production_stages(read_prod_readings(spark, data_dir), match_on=match_on)
+def production_stages(spark: SparkSession, data_dir: str, match_on=plan.PRODUCT_ONLY,
+                      materialize: bool = False) -> plan.ProductionStages:
+    if materialize:
+        ensure_checkpoint_dir(spark)
+    return plan.production_stages(read_prod_readings(spark, data_dir), match_on=match_on,
+                                  materialize=materialize)
 
 
 def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +111,7 @@ def production_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish_clean(spark: SparkSession, data_dir: str, name: str, match_on, out_root: str | None) -> DataFrame:
     target = table_dir(spark, name, out_root)
-    publish_table(production_stages(spark, data_dir, match_on).dated, target)
+    publish_table(production_stages(spark, data_dir, match_on, materialize=True).dated, target)
     return read_published(spark, target)
 
 
@@ -125,11 +129,13 @@ def clean_production_own_group(spark: SparkSession, data_dir: str, out_root: str
 
 def production_rejects(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Publishes the cleaned table and the quarantine table of removed rows
-    with their reasons in one run; returns the quarantine table."""
-    raw = read_prod_readings(spark, data_dir)
-    publish_table(plan.clean_production(raw), table_dir(spark, "prod_readings_clean", out_root))
+    with their reasons in one run; returns the quarantine table. Both come
+    from one checkpointed classification of the distinct raw rows."""
+    ensure_checkpoint_dir(spark)
+    classified = plan.classify_distinct_rows(read_prod_readings(spark, data_dir), materialize=True)
+    publish_table(plan.clean_from_classified(classified), table_dir(spark, "prod_readings_clean", out_root))
     target = table_dir(spark, "prod_readings_rejects", out_root)
-    publish_table(plan.production_rejects(raw), target)
+    publish_table(plan.rejects_from_classified(classified), target)
     return read_published(spark, target)
 
 
@@ -141,6 +147,11 @@ def site_outlier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.site_outlier_rates(production_zscores_own_group(spark, data_dir))
 
 
+def site_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meter-health counts per product and site over the validated readings."""
+    return dashboards.site_data_quality(production_zscores_own_group(spark, data_dir))
+
+
 def daily_production_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.daily_production_totals(production_stages(spark, data_dir).dated)
 

@@ -184,3 +184,14 @@ SELECT CAST(production_date AS DATE) AS production_date, location, product_type,
 FROM imputed
 GROUP BY 1, 2, 3
 """
+
+SITE_DATA_QUALITY_SQL = "WITH" + _SCORED_OWN + """
+SELECT product_type, location, COUNT(*) AS readings,
+       COUNT(*) FILTER (WHERE production_level IS NULL) AS missing_levels,
+       COUNT(*) FILTER (WHERE production_level = 0) AS zero_levels,
+       COUNT(*) FILTER (WHERE production_level < 0) AS negative_levels,
+       COUNT(*) FILTER (WHERE is_outlier = 1) AS outliers,
+       MIN(production_date) AS first_reading, MAX(production_date) AS last_reading
+FROM flagged_own
+GROUP BY product_type, location
+"""

@@ -128,16 +128,23 @@ def zscores(df: DataFrame, value: str, by: Sequence[str], match_on: Sequence[str
                     F.when(F.abs(z) > threshold, 1).otherwise(0).cast("int").alias("is_outlier")))
 
 
+def bounds_from_thresholds(stats: DataFrame, by: Sequence[str], match_on: Sequence[str]) -> DataFrame:
+    """Reduces per-group thresholds (``with_thresholds``) to one interval per
+    match key: the tightest ``_lo`` and ``_hi`` over the matched groups."""
+    by = list(by)
+    match_on = list(match_on)
+    if match_on == by:
+        return stats.select(*by, "_lo", "_hi")
+    return stats.groupBy(*match_on).agg(F.max("_lo").alias("_lo"), F.min("_hi").alias("_hi"))
+
+
 def outlier_bounds(df: DataFrame, value: str, by: Sequence[str], match_on: Sequence[str] | None = None,
                    threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """One interval per match key: a row is an outlier against some matched
     baseline exactly when its value is ``>= _hi`` or ``<= _lo``."""
     by = list(by)
-    match_on = list(match_on or by)
     stats = with_thresholds(group_stats(df, value, by), threshold)
-    if match_on == by:
-        return stats.select(*by, "_lo", "_hi")
-    return stats.groupBy(*match_on).agg(F.max("_lo").alias("_lo"), F.min("_hi").alias("_hi"))
+    return bounds_from_thresholds(stats, by, list(match_on or by))
 
 
 def outlier_flag(value: str, by: Sequence[str]):

@@ -47,3 +47,19 @@ def site_outlier_rates(own_group_scores: DataFrame) -> DataFrame:
                  F.count("zscore").alias("scored"),
                  F.count_if(F.col("is_outlier") == 1).alias("outliers"))
             .withColumn("outlier_share", F.col("outliers").cast("double") / F.col("readings")))
+
+
+def site_data_quality(own_group_scores: DataFrame) -> DataFrame:
+    """Meter health per product and site, from own-group z-scores of the
+    validated readings: readings, missing, zero and negative levels,
+    outliers against the site's own statistics, and the first and last
+    reading time. Rows without a site form one group of their own."""
+    level = F.col("production_level")
+    return (own_group_scores.groupBy("product_type", "location")
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.count_if(level.isNull()).alias("missing_levels"),
+                 F.count_if(level == 0).alias("zero_levels"),
+                 F.count_if(level < 0).alias("negative_levels"),
+                 F.count_if(F.col("is_outlier") == 1).alias("outliers"),
+                 F.min("production_date").alias("first_reading"),
+                 F.max("production_date").alias("last_reading")))

@@ -28,15 +28,16 @@ from ledgerwell.operators.cleaning import (
     deduplicate,
     drop_invalid,
     drop_nulls,
+    group_stats,
     impute_group_mean,
     join_on_keys,
     to_date_column,
 )
 from ledgerwell.operators.outliers import (
     DEFAULT_THRESHOLD,
-    flag_outliers,
-    outlier_bounds,
+    bounds_from_thresholds,
     outlier_flag,
+    with_thresholds,
 )
 
 # Product types a production reading may carry, matched exactly.
@@ -48,6 +49,10 @@ GROUP_KEYS = ("product_type", "location")
 PRODUCT_ONLY = ("product_type",)
 OWN_GROUP = GROUP_KEYS
 
+# Largest number of (product, location) groups whose statistics are
+# broadcast to every task; beyond it they are joined by shuffle.
+MAX_BROADCAST_GROUPS = 1_000_000
+
 STAGE_NAMES = ("raw", "deduplicated", "valid_or_null_product", "product_not_null",
                "outliers_removed", "location_not_null", "imputed", "dated")
 
@@ -68,23 +73,42 @@ class ProductionStages:
 
 def production_stages(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PRODUCTS,
                       threshold: float = DEFAULT_THRESHOLD,
-                      match_on: Sequence[str] = PRODUCT_ONLY) -> ProductionStages:
-    """Builds every stage of the cleaning pipeline as one lazy plan.
+                      match_on: Sequence[str] = PRODUCT_ONLY,
+                      materialize: bool = False,
+                      max_broadcast_groups: int = MAX_BROADCAST_GROUPS) -> ProductionStages:
+    """Builds every stage of the cleaning pipeline.
 
     ``match_on`` chooses the outlier baselines: the product alone (every
     location of the reading's product, the default) or the product and
     location (the reading's own group). After validation the product takes
-    at most ``len(allowed)`` values, so per-product bounds are broadcast.
+    at most ``len(allowed)`` values, so per-product bounds are always
+    broadcast.
+
+    Lazily (the default) everything is one plan. With ``materialize`` the
+    validated readings are deduplicated once and checkpointed to the shared
+    checkpoint folder, which cuts the lineage and lets every later stage
+    read them instead of deduplicating again; the per-group statistics are
+    checkpointed too, and their row count decides whether per-group bounds
+    and means are broadcast (at most ``max_broadcast_groups`` groups) or
+    joined by shuffle.
     """
+    keys = list(GROUP_KEYS)
     deduplicated = deduplicate(raw)
     valid_or_null = drop_invalid(deduplicated, "product_type", allowed)
     validated = drop_nulls(valid_or_null, "product_type")
+    stats = with_thresholds(group_stats(validated, VALUE, keys), threshold)
     product_only = list(match_on) == list(PRODUCT_ONLY)
-    flagged = flag_outliers(validated, VALUE, GROUP_KEYS, match_on, threshold,
-                            broadcast_bounds=product_only)
-    outliers_removed = flagged.where(~F.col("_outlier")).drop("_outlier")
+    small_groups = False
+    if materialize:
+        validated = validated.checkpoint(eager=True)
+        stats = with_thresholds(group_stats(validated, VALUE, keys), threshold).checkpoint(eager=True)
+        small_groups = stats.count() <= max_broadcast_groups
+    bounds = bounds_from_thresholds(stats, keys, list(match_on))
+    flagged = join_on_keys(validated, bounds, list(match_on), how="left",
+                           broadcast=product_only or small_groups)
+    outliers_removed = flagged.where(~outlier_flag(VALUE, keys)).select(*validated.columns)
     located = drop_nulls(outliers_removed, "location")
-    imputed = impute_group_mean(located, VALUE, GROUP_KEYS)
+    imputed = impute_group_mean(located, VALUE, keys, broadcast_means=small_groups)
     dated = to_date_column(imputed, DATE)
     return ProductionStages(raw, deduplicated, valid_or_null, validated, outliers_removed,
                             located, imputed, dated)
@@ -92,39 +116,56 @@ def production_stages(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PRODUCTS,
 
 def clean_production(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PRODUCTS,
                      threshold: float = DEFAULT_THRESHOLD,
-                     match_on: Sequence[str] = PRODUCT_ONLY) -> DataFrame:
+                     match_on: Sequence[str] = PRODUCT_ONLY, materialize: bool = False) -> DataFrame:
     """The cleaned, dated production readings."""
-    return production_stages(raw, allowed, threshold, match_on).dated
+    return production_stages(raw, allowed, threshold, match_on, materialize).dated
 
 
 def classify_distinct_rows(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PRODUCTS,
                            threshold: float = DEFAULT_THRESHOLD,
-                           match_on: Sequence[str] = PRODUCT_ONLY) -> DataFrame:
+                           match_on: Sequence[str] = PRODUCT_ONLY,
+                           materialize: bool = False,
+                           max_broadcast_groups: int = MAX_BROADCAST_GROUPS) -> DataFrame:
     """One row per distinct raw row with its number of copies (``_copies``)
     and the first cleaning step that removes it (``reason``, null if kept).
 
     Copies are counted map-side, so a row repeated a very large number of
-    times costs one partial count per input partition.
+    times costs one partial count per input partition. With ``materialize``
+    the counted rows and the group statistics are checkpointed, as in
+    ``production_stages``.
     """
     columns = raw.columns
+    keys = list(GROUP_KEYS)
     counted = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     product = F.col("product_type")
-    validated = counted.where(product.isin(*allowed)).drop("_copies")
-    bounds = outlier_bounds(validated, VALUE, GROUP_KEYS, match_on, threshold)
+    small_groups = False
+    if materialize:
+        counted = counted.checkpoint(eager=True)
+    stats = with_thresholds(group_stats(counted.where(product.isin(*allowed)), VALUE, keys), threshold)
+    if materialize:
+        stats = stats.checkpoint(eager=True)
+        small_groups = stats.count() <= max_broadcast_groups
+    bounds = bounds_from_thresholds(stats, keys, list(match_on))
     marked = join_on_keys(counted, bounds, list(match_on), how="left",
-                          broadcast=list(match_on) == list(PRODUCT_ONLY))
+                          broadcast=list(match_on) == list(PRODUCT_ONLY) or small_groups)
     reason = (F.when(product.isNotNull() & ~product.isin(*allowed), F.lit("invalid_product_type"))
               .when(product.isNull(), F.lit("null_product_type"))
-              .when(outlier_flag(VALUE, GROUP_KEYS), F.lit("outlier"))
+              .when(outlier_flag(VALUE, keys), F.lit("outlier"))
               .when(F.col("location").isNull(), F.lit("null_location")))
     return marked.select(*columns, "_copies", reason.alias("reason"))
 
 
-def production_rejects(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PRODUCTS,
-                       threshold: float = DEFAULT_THRESHOLD,
-                       match_on: Sequence[str] = PRODUCT_ONLY,
-                       copies_per_chunk: int = 100_000) -> DataFrame:
-    """Every raw row occurrence that cleaning removes, with its reason.
+def clean_from_classified(classified: DataFrame, broadcast_means: bool = False) -> DataFrame:
+    """The cleaned, dated readings from ``classify_distinct_rows``: the kept
+    distinct rows, imputed and dated."""
+    located = classified.where(F.col("reason").isNull()).drop("_copies", "reason")
+    return to_date_column(impute_group_mean(located, VALUE, list(GROUP_KEYS), broadcast_means=broadcast_means),
+                          DATE)
+
+
+def rejects_from_classified(classified: DataFrame, copies_per_chunk: int = 100_000) -> DataFrame:
+    """Every removed raw row occurrence with its reason, from
+    ``classify_distinct_rows``.
 
     Surplus copies of a repeated row are 'duplicate'; each distinct row then
     gets the first step that removes it. A row repeated n times yields n - 1
@@ -132,13 +173,13 @@ def production_rejects(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PRODUCTS
     are spread over tasks, so one heavily repeated row never lands in a
     single task.
     """
-    columns = raw.columns
-    classified = classify_distinct_rows(raw, allowed, threshold, match_on)
+    columns = [c for c in classified.columns if c not in ("_copies", "reason")]
     surplus = F.col("_copies") - 1
     chunks = (classified.where(surplus > 0)
               .select(*columns, surplus.alias("_surplus"))
               .select(*columns, "_surplus",
-                      F.explode(F.sequence(F.lit(0), F.floor((F.col("_surplus") - 1) / copies_per_chunk)
+                      F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                           F.floor((F.col("_surplus") - 1) / copies_per_chunk)
                                            .cast("bigint"))).alias("_chunk"))
               .repartition(*columns, "_chunk")
               .select(*columns,
@@ -150,6 +191,14 @@ def production_rejects(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PRODUCTS
     return duplicates.unionByName(removed)
 
 
+def production_rejects(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PRODUCTS,
+                       threshold: float = DEFAULT_THRESHOLD,
+                       match_on: Sequence[str] = PRODUCT_ONLY,
+                       copies_per_chunk: int = 100_000) -> DataFrame:
+    """Every raw row occurrence that cleaning removes, with its reason."""
+    return rejects_from_classified(classify_distinct_rows(raw, allowed, threshold, match_on), copies_per_chunk)
+
+
 def production_cleaning_counts(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PRODUCTS,
                                threshold: float = DEFAULT_THRESHOLD,
                                match_on: Sequence[str] = PRODUCT_ONLY) -> DataFrame:
