@@ -158,4 +158,5 @@ def daily_production_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iterative_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    return outliers.iterative_trim(_validated(spark, data_dir), plan.VALUE, KEYS)
+    return outliers.iterative_trim(_validated(spark, data_dir), plan.VALUE, KEYS,
+                                   max_broadcast_groups=plan.MAX_BROADCAST_GROUPS)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerwell.operators.cleaning import group_stats, join_on_keys
+from ledgerwell.session import checkpointed
 
 DEFAULT_THRESHOLD = 1.96
 
@@ -206,37 +207,58 @@ def outlier_report(df: DataFrame, value: str, by: Sequence[str], match_on: Seque
 
 
 def iterative_trim(df: DataFrame, value: str, by: Sequence[str],
-                   threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+                   threshold: float = DEFAULT_THRESHOLD, max_broadcast_groups: int = 0) -> DataFrame:
     """Repeats own-group outlier removal until a pass removes nothing.
 
-    Rows with a null value or a null key never leave, and a group that loses
-    no row in a pass can never lose one later (its statistics stay the same),
-    so each pass works only on the groups that changed in the previous one.
-    Each pass checkpoints its settled rows and the remaining rows to the
-    session's checkpoint folder, which keeps the lineage short.
+    Groups are independent, and a pass removes only the values beyond its
+    z-score limits, so the values a group keeps are always all of its values
+    between a smallest and a largest one. The rows are therefore never
+    rewritten: the input is checkpointed once, and a one-row-per-group table
+    holds each group's kept range with the statistics of that range. Each
+    pass scans the rows inside the ranges of the groups still changing,
+    scores them with those statistics and aggregates the kept ones (a
+    partial aggregate, so a hot group never lands in one task) into the next
+    range and statistics. A group whose pass removes nothing never changes
+    again. The table is checkpointed after each pass to cut the lineage.
+    Rows with a null value or a null key always stay.
+
+    The table is broadcast when its counted number of groups is at most
+    ``max_broadcast_groups``, and joined by shuffle otherwise.
     """
     by = list(by)
-    keyed = None
+    x = F.col(value)
+    keyed = x.isNotNull()
     for k in by:
-        part = F.col(k).isNotNull()
-        keyed = part if keyed is None else keyed & part
-    # Rows with a null key are never removed and, grouped by themselves,
-    # cannot move the statistics of the groups being trimmed.
-    pieces = [df.where(~keyed)]
-    active = df.where(keyed)
-    while True:
-        stats = with_thresholds(group_stats(active, value, by), threshold)
-        ranges = active.groupBy(*by).agg(F.min(value).alias("_min"), F.max(value).alias("_max"))
-        stats = (stats.join(ranges, by)
-                 .withColumn("_changed", F.coalesce((F.col("_max") >= F.col("_hi"))
-                                                    | (F.col("_min") <= F.col("_lo")), F.lit(False)))
-                 .select(*by, "_lo", "_hi", "_changed")).checkpoint()
-        if stats.where(F.col("_changed")).isEmpty():
-            break
-        scored = active.join(stats, by, "left")
-        pieces.append(scored.where(~F.col("_changed")).select(*df.columns).checkpoint())
-        active = scored.where(F.col("_changed") & ~outlier_flag(value, by)).select(*df.columns).checkpoint()
-    result = active
-    for piece in pieces:
-        result = result.unionByName(piece)
-    return result
+        keyed = keyed & F.col(k).isNotNull()
+    base = checkpointed(df)
+    scored = base.where(keyed)
+
+    def summary(values):
+        return [F.avg(values).alias("_mean"), F.stddev_samp(values).alias("_sd"),
+                F.min(values).alias("_min"), F.max(values).alias("_max")]
+
+    state = checkpointed(scored.groupBy(*by).agg(*summary(x), F.lit(True).alias("_active")))
+    broadcast_groups = state.count() <= max_broadcast_groups
+    while not state.where(F.col("_active")).isEmpty():
+        active = state.where(F.col("_active")).drop("_active")
+        sd = F.col("_sd")
+        flagged = F.coalesce((sd != 0) & (F.abs((x - F.col("_mean")) / sd) > threshold), F.lit(False))
+        in_range = join_on_keys(scored, active, by, how="inner", broadcast=broadcast_groups).where(
+            x.between(F.col("_min"), F.col("_max")))
+        passed = (in_range.groupBy(*by)
+                  .agg(*summary(F.when(~flagged, x)),
+                       F.count_if(flagged).alias("_removed"))
+                  .where(F.col("_removed") > 0))
+        passed = passed.select(*by, *[F.col(c).alias(f"_new{c}") for c in ("_mean", "_sd", "_min", "_max")],
+                               F.lit(True).alias("_changed"))
+        updated = join_on_keys(state, passed, by, how="left", broadcast=broadcast_groups)
+        changed = F.coalesce(F.col("_changed"), F.lit(False))
+        # The next pass joins this table to itself, so it is checkpointed
+        # every pass; otherwise the plan would double with each pass.
+        state = checkpointed(updated.select(
+            *by, *[F.when(changed, F.col(f"_new{c}")).otherwise(F.col(c)).alias(c)
+                   for c in ("_mean", "_sd", "_min", "_max")],
+            changed.alias("_active")))
+    bounds = state.select(*by, "_min", "_max")
+    joined = join_on_keys(base, bounds, by, how="left", broadcast=broadcast_groups)
+    return joined.where(~keyed | x.between(F.col("_min"), F.col("_max"))).select(*df.columns)

@@ -33,6 +33,7 @@ from ledgerwell.operators.cleaning import (
     join_on_keys,
     to_date_column,
 )
+from ledgerwell.session import checkpointed
 from ledgerwell.operators.outliers import (
     DEFAULT_THRESHOLD,
     bounds_from_thresholds,
@@ -100,8 +101,8 @@ def production_stages(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PRODUCTS,
     product_only = list(match_on) == list(PRODUCT_ONLY)
     small_groups = False
     if materialize:
-        validated = validated.checkpoint(eager=True)
-        stats = with_thresholds(group_stats(validated, VALUE, keys), threshold).checkpoint(eager=True)
+        validated = checkpointed(validated)
+        stats = checkpointed(with_thresholds(group_stats(validated, VALUE, keys), threshold))
         small_groups = stats.count() <= max_broadcast_groups
     bounds = bounds_from_thresholds(stats, keys, list(match_on))
     flagged = join_on_keys(validated, bounds, list(match_on), how="left",
@@ -140,10 +141,10 @@ def classify_distinct_rows(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PROD
     product = F.col("product_type")
     small_groups = False
     if materialize:
-        counted = counted.checkpoint(eager=True)
+        counted = checkpointed(counted)
     stats = with_thresholds(group_stats(counted.where(product.isin(*allowed)), VALUE, keys), threshold)
     if materialize:
-        stats = stats.checkpoint(eager=True)
+        stats = checkpointed(stats)
         small_groups = stats.count() <= max_broadcast_groups
     bounds = bounds_from_thresholds(stats, keys, list(match_on))
     marked = join_on_keys(counted, bounds, list(match_on), how="left",

@@ -60,3 +60,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{folder}/rdd-checkpoints")
     return folder
+
+
+def checkpointed(df):
+    """``df`` written to the shared checkpoint folder, with its lineage cut.
+
+    A reliable checkpoint computes its input once for the job and once more
+    to write the files unless the input is cached, so the input is cached
+    for the duration of the write and released afterwards; the returned
+    DataFrame reads the checkpoint files.
+    """
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

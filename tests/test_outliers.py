@@ -87,12 +87,14 @@ def _brute_force_trim(pdf: pd.DataFrame, t: float = 1.96) -> set:
 
 
 def test_iterative_trim_equals_brute_force(spark):
-    rows = _random_readings(7, n=300)
-    df = spark.createDataFrame(rows, PROD_READINGS_SCHEMA)
-    pdf = pd.DataFrame(rows, columns=df.columns)
-    got = outliers.iterative_trim(df, plan.VALUE, plan.GROUP_KEYS).collect()
-    assert len(got) == len({r.production_date for r in got})
-    assert {r.production_date for r in got} == _brute_force_trim(pdf)
+    for seed, max_broadcast_groups in ((7, 0), (8, 100), (9, 0)):
+        rows = _random_readings(seed, n=300)
+        df = spark.createDataFrame(rows, PROD_READINGS_SCHEMA)
+        pdf = pd.DataFrame(rows, columns=df.columns)
+        got = outliers.iterative_trim(df, plan.VALUE, plan.GROUP_KEYS,
+                                      max_broadcast_groups=max_broadcast_groups).collect()
+        assert len(got) == len({r.production_date for r in got})
+        assert {r.production_date for r in got} == _brute_force_trim(pdf)
 
 
 def test_first_trim_pass_equals_own_group_removal(spark):
