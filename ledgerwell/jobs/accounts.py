@@ -69,6 +69,10 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_retention(read_loan_accounts(spark, data_dir))
 
 
+def cohort_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_retention_curve(read_loan_accounts(spark, data_dir))
+
+
 def cohort_active_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_active_share(read_loan_accounts(spark, data_dir))
 

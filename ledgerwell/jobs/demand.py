@@ -9,6 +9,7 @@ from ledgerwell.jobs.production import production_stages
 from ledgerwell.operators import cleaning
 from ledgerwell.plans import dashboards
 from ledgerwell.plans import demand as plan
+from ledgerwell.plans.production import ALLOWED_PRODUCTS
 from ledgerwell.sources import publish_table, read_demand_readings, read_published
 
 
@@ -39,3 +40,10 @@ def daily_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     production = dashboards.daily_production_totals(production_stages(spark, data_dir).dated)
     demand = dashboards.daily_demand_totals(plan.clean_demand(read_demand_readings(spark, data_dir)))
     return dashboards.daily_supply_demand(production, demand)
+
+
+def demand_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct demand records with an unknown product name or a missing
+    product, site or level."""
+    return dashboards.demand_validation_report(
+        cleaning.deduplicate(read_demand_readings(spark, data_dir)), ALLOWED_PRODUCTS)

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the demand-cleaning jobs, over views
 ``demand_readings`` and ``prod_readings``."""
 
-from ledgerwell.jobs.production_sql import DAILY_PRODUCTION_TOTALS_SQL
+from ledgerwell.jobs.production_sql import ALLOWED, DAILY_PRODUCTION_TOTALS_SQL
 
 DEMAND_DUPLICATES_SQL = """
 SELECT demand_date, demand_level, location, product_type, COUNT(*) AS duplicate_count
@@ -39,3 +39,13 @@ FROM (SELECT * FROM p WHERE location IS NOT NULL AND product_type IS NOT NULL) p
 FULL OUTER JOIN (SELECT * FROM d WHERE location IS NOT NULL AND product_type IS NOT NULL) d
   ON p.production_date = d.demand_date AND p.location = d.location AND p.product_type = d.product_type
 """
+
+DEMAND_VALIDATION_REPORT_SQL = f"""
+SELECT *,
+       product_type IS NOT NULL AND product_type NOT IN {ALLOWED} AS invalid_product_type,
+       product_type IS NULL AS missing_product_type,
+       location IS NULL AS missing_location,
+       demand_level IS NULL AS missing_level
+FROM (SELECT DISTINCT * FROM demand_readings)
+WHERE product_type IS NULL OR product_type NOT IN {ALLOWED} OR location IS NULL OR demand_level IS NULL
+"""

@@ -156,6 +156,10 @@ def daily_production_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.daily_production_totals(production_stages(spark, data_dir).dated)
 
 
+def monthly_production_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.monthly_production_summary(production_stages(spark, data_dir).dated)
+
+
 def iterative_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     return outliers.iterative_trim(_validated(spark, data_dir), plan.VALUE, KEYS,

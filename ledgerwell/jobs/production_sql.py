@@ -195,3 +195,12 @@ SELECT product_type, location, COUNT(*) AS readings,
 FROM flagged_own
 GROUP BY product_type, location
 """
+
+MONTHLY_PRODUCTION_SUMMARY_SQL = _CLEAN + """
+SELECT CAST(date_trunc('month', production_date) AS DATE) AS month, location, product_type,
+       COUNT(*) AS readings, COUNT(production_level) AS readings_with_level,
+       SUM(production_level) AS total_level, AVG(production_level) AS mean_level,
+       MIN(production_level) AS min_level, MAX(production_level) AS max_level
+FROM imputed
+GROUP BY 1, 2, 3
+"""

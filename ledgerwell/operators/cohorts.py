@@ -74,6 +74,75 @@ ORDER BY cohort_month, account_category
 """
 
 
+# Horizons of the retention curve, in months after the cohort month.
+RETENTION_HORIZONS = (3, 6, 12, 24)
+
+
+def cohort_retention_curve(accounts: DataFrame, as_of: dt.date = SNAPSHOT_DATE,
+                           horizons: tuple[int, ...] = RETENTION_HORIZONS) -> DataFrame:
+    """Retention of each opening-month cohort and category at several
+    horizons: one row per cohort, category and horizon, for cohorts at least
+    that many months old, with ``cohort_retention``'s definition of an
+    account lasting.
+
+    Each customer's longest-lasting account in the cohort is found in one
+    aggregation, so all horizons come from a single pass over the accounts
+    and a single shuffle; the per-cohort counts are then unpivoted.
+    """
+    as_of_lit = F.lit(as_of)
+    end = F.trunc(F.coalesce(date_column(accounts, "closed_date"), as_of_lit), "month")
+
+    def month_index(c):
+        return F.year(c) * 12 + F.month(c)
+
+    lasted = month_index(end) - month_index(F.col("cohort_month"))
+    per_customer = (_cohort_rows(accounts)
+                    .groupBy("cohort_month", "account_category", "customer_id")
+                    .agg(F.max(lasted).alias("_months_lasted")))
+    has_customer = F.col("customer_id").isNotNull()
+    counts = (per_customer.groupBy("cohort_month", "account_category")
+              .agg(F.count("customer_id").alias("total_customers"),
+                   *[F.count_if(has_customer & (F.col("_months_lasted") >= h)).alias(f"_r{h}")
+                     for h in horizons]))
+    long = counts.select(
+        "cohort_month", "account_category", "total_customers",
+        F.explode(F.array(*[F.struct(F.lit(h).alias("horizon_months"), F.col(f"_r{h}").alias("retained"))
+                            for h in horizons])).alias("_h"))
+    return (long.select("cohort_month", "account_category", F.col("_h.horizon_months").alias("horizon_months"),
+                        "total_customers", F.col("_h.retained").alias("retained_customers"))
+            .where(F.col("cohort_month") <= F.add_months(as_of_lit, -F.col("horizon_months")))
+            .withColumn("retention_rate",
+                        half_up_percent(F.col("retained_customers"), F.col("total_customers")))
+            .orderBy("cohort_month", "account_category", "horizon_months"))
+
+
+COHORT_RETENTION_CURVE_SQL = """
+WITH cohorts AS (
+  SELECT customer_id, account_category,
+         CAST(date_trunc('month', CAST(opening_date AS DATE)) AS DATE) AS cohort_month,
+         CAST(COALESCE(NULLIF(closed_date, ''), '2024-12-31') AS DATE) AS end_date
+  FROM loan_accounts
+  WHERE account_category IS NOT NULL AND opening_date IS NOT NULL AND opening_date <> ''
+), horizons AS (
+  SELECT UNNEST([3, 6, 12, 24]) AS horizon_months
+), sized AS (
+  SELECT cohort_month, account_category, horizon_months,
+         COUNT(DISTINCT customer_id) AS total_customers,
+         COUNT(DISTINCT CASE WHEN CAST(date_trunc('month', end_date) AS DATE)
+                                  >= cohort_month + to_months(horizon_months) THEN customer_id END)
+           AS retained_customers
+  FROM cohorts CROSS JOIN horizons
+  WHERE cohort_month <= DATE '2024-12-31' - to_months(horizon_months)
+  GROUP BY cohort_month, account_category, horizon_months
+)
+SELECT cohort_month, account_category, horizon_months, total_customers, retained_customers,
+       CAST((20000 * retained_customers + total_customers)
+            // NULLIF(2 * total_customers, 0) AS DOUBLE) / 100 AS retention_rate
+FROM sized
+ORDER BY cohort_month, account_category, horizon_months
+"""
+
+
 def cohort_active_share(accounts: DataFrame, year: int = 2004) -> DataFrame:
     """Share of the accounts opened in ``year`` that are active.
 

@@ -13,6 +13,17 @@ def daily_production_totals(cleaned: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("readings"), F.sum("production_level").alias("total_level")))
 
 
+def monthly_production_summary(cleaned: DataFrame) -> DataFrame:
+    """Cleaned production per calendar month, site and product: readings
+    (repeats counted), readings with a level, and the total, mean, smallest
+    and largest level, for equipment-performance trend panels."""
+    level = F.col("production_level")
+    return (cleaned.groupBy(F.trunc("production_date", "month").alias("month"), "location", "product_type")
+            .agg(F.count(F.lit(1)).alias("readings"), F.count(level).alias("readings_with_level"),
+                 F.sum(level).alias("total_level"), F.avg(level).alias("mean_level"),
+                 F.min(level).alias("min_level"), F.max(level).alias("max_level")))
+
+
 def daily_demand_totals(cleaned: DataFrame) -> DataFrame:
     """Cleaned demand per day, site and product, nulls and invalid product
     names forming groups of their own."""
@@ -20,6 +31,22 @@ def daily_demand_totals(cleaned: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records"), F.sum("demand_level").alias("total_level")))
 
 
+def demand_validation_report(deduplicated: DataFrame, allowed) -> DataFrame:
+    """Distinct demand records that demand cleaning passes through but a
+    dashboard cannot place: a product name outside ``allowed``, or a missing
+    product, site or level, each marked by its own flag."""
+    product = F.col("product_type")
+    flags = [
+        (product.isNotNull() & ~product.isin(*allowed)).alias("invalid_product_type"),
+        product.isNull().alias("missing_product_type"),
+        F.col("location").isNull().alias("missing_location"),
+        F.col("demand_level").isNull().alias("missing_level"),
+    ]
+    flagged = deduplicated.select(*deduplicated.columns, *flags)
+    return flagged.where(F.col("invalid_product_type") | F.col("missing_product_type")
+                         | F.col("missing_location") | F.col("missing_level"))
+
+
 def daily_supply_demand(production_daily: DataFrame, demand_daily: DataFrame) -> DataFrame:
     """Daily production against demand per site and product, keys present on
     either side; rows with a null site or product are left out.

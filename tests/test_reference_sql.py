@@ -27,6 +27,7 @@ CASES = {
     "activity_segments": (accounts.activity_segments, segments.ACTIVITY_SEGMENTS_SQL),
     "activity_segment_counts": (accounts.activity_segment_counts, segments.ACTIVITY_SEGMENT_COUNTS_SQL),
     "cohort_retention": (accounts.cohort_retention, cohorts.COHORT_RETENTION_SQL),
+    "cohort_retention_curve": (accounts.cohort_retention_curve, cohorts.COHORT_RETENTION_CURVE_SQL),
     "account_combinations": (accounts.account_combinations, cross_sell.ACCOUNT_COMBINATIONS_SQL),
     "next_products": (accounts.next_products, cross_sell.NEXT_PRODUCTS_SQL),
     "product_affinity": (accounts.product_affinity, cross_sell.PRODUCT_AFFINITY_SQL),
@@ -72,12 +73,15 @@ CASES = {
     "site_outlier_rates": (production.site_outlier_rates, psql.SITE_OUTLIER_RATES_SQL),
     "site_data_quality": (production.site_data_quality, psql.SITE_DATA_QUALITY_SQL),
     "daily_production_totals": (production.daily_production_totals, psql.DAILY_PRODUCTION_TOTALS_SQL),
+    "monthly_production_summary": (production.monthly_production_summary,
+                                   psql.MONTHLY_PRODUCTION_SUMMARY_SQL),
     "demand_duplicates": (demand.demand_duplicates, dsql.DEMAND_DUPLICATES_SQL),
     "demand_dedup": (demand.demand_dedup, dsql.DEMAND_DEDUP_SQL),
     "demand_to_date": (demand.demand_to_date, dsql.DEMAND_TO_DATE_SQL),
     "clean_demand": (demand.clean_demand, dsql.CLEAN_DEMAND_SQL),
     "daily_demand_totals": (demand.daily_demand_totals, dsql.DAILY_DEMAND_TOTALS_SQL),
     "daily_supply_demand": (demand.daily_supply_demand, dsql.DAILY_SUPPLY_DEMAND_SQL),
+    "demand_validation_report": (demand.demand_validation_report, dsql.DEMAND_VALIDATION_REPORT_SQL),
 }
 
 
@@ -109,10 +113,15 @@ def _shape(row):
     return tuple("#" if isinstance(x, float) else repr(x) for x in row)
 
 
+def _pairing_key(row):
+    # Rows differing only in float bits pair up by their other values first.
+    return (_shape(row), tuple(repr(x) for x in row if not isinstance(x, float)), repr(row))
+
+
 def bags_match(got, want) -> bool:
     """Equal as multisets, floats compared with a small tolerance."""
-    extra = sorted((got - want).elements(), key=lambda r: (_shape(r), repr(r)))
-    missing = sorted((want - got).elements(), key=lambda r: (_shape(r), repr(r)))
+    extra = sorted((got - want).elements(), key=_pairing_key)
+    missing = sorted((want - got).elements(), key=_pairing_key)
     return len(extra) == len(missing) and all(_close(a, b) for a, b in zip(extra, missing))
 
 
@@ -139,7 +148,8 @@ def test_matches_reference_sql_small(spark, small_dir, name):
 ODD_CASES = ["status_summary", "category_balances", "closure_rates", "product_mix", "cohort_retention",
              "account_combinations", "next_products", "category_pair_affinity", "production_duplicates",
              "production_drop_outliers", "production_outliers", "clean_production", "production_rejects",
-             "production_cleaning_counts", "clean_demand", "daily_supply_demand"]
+             "production_cleaning_counts", "clean_demand", "daily_supply_demand", "cohort_retention_curve",
+             "monthly_production_summary", "demand_validation_report"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
