@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwell.operators._columns import date_column
+from ledgerwell.session import checkpointed
 
 PROFILE_COLUMNS = ("avg_fico", "log_balance", "max_tenure", "accounts")
 
@@ -115,7 +116,8 @@ def next_product_propensity(accounts: DataFrame, reg_param: float = 0.01) -> Dat
 def customer_segment_clusters(accounts: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """K-means segments of customers over their holdings and credit,
     balance and tenure profile (features scaled to unit variance)."""
-    features = customer_features(accounts)
+    # Fitting reads the features once per stage and per k-means pass.
+    features = checkpointed(customer_features(accounts))
     model = Pipeline(stages=[*_feature_stages("categories"),
                              KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment")]
                      ).fit(features)
