@@ -159,16 +159,20 @@ def outlier_flag(value: str, by: Sequence[str]):
 
 
 def flag_outliers(df: DataFrame, value: str, by: Sequence[str], match_on: Sequence[str] | None = None,
-                  threshold: float = DEFAULT_THRESHOLD, broadcast_bounds: bool = False) -> DataFrame:
+                  threshold: float = DEFAULT_THRESHOLD, broadcast_bounds: bool = False,
+                  stats: DataFrame | None = None) -> DataFrame:
     """The input with a boolean ``_outlier`` column: true for rows with a
-    value and all keys that some matched baseline flags.
+    value and all keys that some matched baseline flags. ``stats`` may be
+    given precomputed (``group_stats`` of ``df``).
 
     Set ``broadcast_bounds`` when the match keys have a known small number of
     values (such as a product validated against an allowed list).
     """
     by = list(by)
     match_on = list(match_on or by)
-    bounds = outlier_bounds(df, value, by, match_on, threshold)
+    if stats is None:
+        stats = group_stats(df, value, by)
+    bounds = bounds_from_thresholds(with_thresholds(stats, threshold), by, match_on)
     joined = join_on_keys(df, bounds, match_on, how="left", broadcast=broadcast_bounds)
     return joined.select(*df.columns, outlier_flag(value, by).alias("_outlier"))
 
@@ -195,10 +199,11 @@ def outlier_report(df: DataFrame, value: str, by: Sequence[str], match_on: Seque
     by = list(by)
     match_on = list(match_on or by)
     baseline_of = list(baseline_of if baseline_of is not None else [k for k in by if k not in match_on])
-    flagged = (flag_outliers(df, value, by, match_on, threshold, broadcast_bounds)
+    # One statistics table serves both the interval test and the scores.
+    group = group_stats(df, value, by)
+    flagged = (flag_outliers(df, value, by, match_on, threshold, broadcast_bounds, stats=group)
                .where(F.col("_outlier")).drop("_outlier"))
-    stats = group_stats(df, value, by)
-    stats = stats.select(*match_on, *[F.col(k).alias(f"baseline_{k}") for k in baseline_of],
+    stats = group.select(*match_on, *[F.col(k).alias(f"baseline_{k}") for k in baseline_of],
                          "mean", "std_dev")
     z = _zscore(value)
     return (join_on_keys(flagged, stats, match_on, how="inner")
