@@ -160,6 +160,10 @@ def monthly_production_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.monthly_production_summary(production_stages(spark, data_dir).dated)
 
 
+def site_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.site_downtime(production_stages(spark, data_dir).dated)
+
+
 def iterative_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     return outliers.iterative_trim(_validated(spark, data_dir), plan.VALUE, KEYS,

@@ -204,3 +204,18 @@ SELECT CAST(date_trunc('month', production_date) AS DATE) AS month, location, pr
 FROM imputed
 GROUP BY 1, 2, 3
 """
+
+SITE_DOWNTIME_SQL = _CLEAN + """
+SELECT location, product_type, first_day, last_day,
+       CAST(date_diff('day', first_day, last_day) + 1 AS INTEGER) AS calendar_days,
+       days_with_reading,
+       CAST(date_diff('day', first_day, last_day) + 1 AS INTEGER) - days_with_reading AS days_without_reading
+FROM (
+  SELECT location, product_type, MIN(CAST(production_date AS DATE)) AS first_day,
+         MAX(CAST(production_date AS DATE)) AS last_day,
+         COUNT(DISTINCT CAST(production_date AS DATE)) AS days_with_reading
+  FROM imputed
+  WHERE location IS NOT NULL AND product_type IS NOT NULL
+  GROUP BY location, product_type
+)
+"""

@@ -24,6 +24,24 @@ def monthly_production_summary(cleaned: DataFrame) -> DataFrame:
                  F.min(level).alias("min_level"), F.max(level).alias("max_level")))
 
 
+def site_downtime(cleaned: DataFrame) -> DataFrame:
+    """Per site and product of the cleaned, dated readings: the first and
+    last reading day, the calendar days between them (inclusive), the days
+    with at least one reading and the days without one, for the
+    equipment-availability panel. Rows without a site or product are left
+    out. Distinct days are counted map-side per group, so no calendar is
+    generated."""
+    day = F.col("production_date")
+    placed = cleaned.where(F.col("location").isNotNull() & F.col("product_type").isNotNull())
+    return (placed.groupBy("location", "product_type")
+            .agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"),
+                 F.count_distinct(day).alias("days_with_reading"))
+            .withColumn("calendar_days", F.datediff("last_day", "first_day") + 1)
+            .withColumn("days_without_reading", F.col("calendar_days") - F.col("days_with_reading"))
+            .select("location", "product_type", "first_day", "last_day", "calendar_days",
+                    "days_with_reading", "days_without_reading"))
+
+
 def daily_demand_totals(cleaned: DataFrame) -> DataFrame:
     """Cleaned demand per day, site and product, nulls and invalid product
     names forming groups of their own."""

@@ -75,6 +75,7 @@ CASES = {
     "daily_production_totals": (production.daily_production_totals, psql.DAILY_PRODUCTION_TOTALS_SQL),
     "monthly_production_summary": (production.monthly_production_summary,
                                    psql.MONTHLY_PRODUCTION_SUMMARY_SQL),
+    "site_downtime": (production.site_downtime, psql.SITE_DOWNTIME_SQL),
     "demand_duplicates": (demand.demand_duplicates, dsql.DEMAND_DUPLICATES_SQL),
     "demand_dedup": (demand.demand_dedup, dsql.DEMAND_DEDUP_SQL),
     "demand_to_date": (demand.demand_to_date, dsql.DEMAND_TO_DATE_SQL),
@@ -149,7 +150,7 @@ ODD_CASES = ["status_summary", "category_balances", "closure_rates", "product_mi
              "account_combinations", "next_products", "category_pair_affinity", "production_duplicates",
              "production_drop_outliers", "production_outliers", "clean_production", "production_rejects",
              "production_cleaning_counts", "clean_demand", "daily_supply_demand", "cohort_retention_curve",
-             "monthly_production_summary", "demand_validation_report"]
+             "monthly_production_summary", "demand_validation_report", "site_downtime"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
