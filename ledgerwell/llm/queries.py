@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwell.llm import contamination, languages, near_duplicates, packing, quality
+from ledgerwell.llm import contamination, languages, licenses, near_duplicates, packing, quality
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,3 +50,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of every document and whether it is accepted."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return quality.classify_quality(docs).select("doc_id", "quality.prose", "quality.abuse", "accepted")
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences named or quoted in each document."""
+    return licenses.find_licenses(_table(spark, data_dir, "documents"))
