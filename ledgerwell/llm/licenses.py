@@ -39,9 +39,9 @@ def _normalised(text: Column) -> Column:
 
 
 def _pairs(words: str) -> Column:
-    """The distinct pairs of neighbours in an array column, hashed."""
+    """The pairs of neighbours in an array column, hashed."""
     count = F.size(words) - 1
-    return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), count), F.slice(words, F.lit(2), count), lambda a, b: F.xxhash64(a, b)))
+    return F.zip_with(F.slice(words, F.lit(1), count), F.slice(words, F.lit(2), count), lambda a, b: F.xxhash64(a, b))
 
 
 def _words(passage: Column) -> Column:
@@ -74,23 +74,24 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", t
     paragraphs = F.filter(F.split("text", r"\n[ \n]*\n"), lambda paragraph: paragraph.contains("\n"))
     passages = F.concat(F.split("text", "\n"), paragraphs, F.filter(F.array("text"), lambda t: t.rlike(r"\n[ \n]*\n")))
     rows = texts.select("id", F.explode(passages).alias("passage"))
-    # Repeated pairs count once, so a long passage may still have few of them.
     sized = (
-        rows.select("id", _words(F.col("passage")).alias("words")).filter(F.size("words") > smallest)
-        .select("id", F.xxhash64("words").alias("passage"), _pairs("words").alias("pairs"))
-        .withColumn("size", F.size("pairs")).filter(F.col("size").between(smallest, largest))
-        .select("id", "passage", "size", F.explode("pairs").alias("pair"))
+        rows.select("id", F.monotonically_increasing_id().alias("number"), _words(F.col("passage")).alias("words")).withColumn("size", F.size("words") - 1)
+        .filter(F.col("size").between(smallest, largest))
+        .select("id", "number", "size", F.explode(_pairs("words")).alias("pair"))
     )
     # The templates are a fixed list, so their pairs may be broadcast.
-    wanted = F.broadcast(known.select("template", "license", "template_size", F.explode("pairs").alias("pair")))
+    wanted = F.broadcast(
+        known.select("template", "license", "template_size", F.explode("pairs").alias("pair"))
+        .groupBy("template", "license", "template_size", "pair").agg(F.count("*").alias("times")))
     fits = (F.col("size") >= F.col("template_size") / most) & (F.col("size") <= F.col("template_size") * most)
+    candidate = ["id", "number", "size", "template", "template_size", "license"]
     shared = (
-        sized.join(wanted, "pair").filter(fits).groupBy("id", "passage", "size", "template", "template_size", "license")
-        .agg(F.size(F.collect_set("pair")).alias("common"))
+        sized.join(wanted, "pair").filter(fits).groupBy(*candidate, "pair", "times").count()
+        .groupBy(*candidate).agg(F.sum(F.least("count", "times")).alias("common"))
     )
     alike = shared.withColumn("dice", 2 * F.col("common") / (F.col("size") + F.col("template_size"))).filter(F.col("dice") >= threshold)
     # Licences whose notices differ in a word are told apart by the closer one.
-    closest = alike.groupBy("id", "passage").agg(F.max(F.struct("dice", "license")).alias("best")).select("id", "best.*")
+    closest = alike.groupBy("id", "number").agg(F.max(F.struct("dice", "license")).alias("best")).select("id", "best.*")
     best = closest.groupBy("id", "license").agg(F.max("dice").alias("dice")).groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("license", "dice"))).alias("licenses"))
     found = docs.select(F.col(doc_id).alias("id")).join(best, "id", "left")
