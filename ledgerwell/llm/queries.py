@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwell.llm import contamination, languages, licenses, near_duplicates, packing, quality
+from ledgerwell.llm import contamination, language_model, languages, licenses, near_duplicates, packing, quality
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +55,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences named or quoted in each document."""
     return licenses.find_licenses(_table(spark, data_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to a model of six sevenths of them."""
+    held_out = _fold("doc_id", 7) == 2
+    scored = language_model.score_texts(_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
