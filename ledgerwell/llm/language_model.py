@@ -27,8 +27,10 @@ from ledgerwell.llm._words import BLANKS, hashed_words
 #: Words with at least this share of all tokens, of which there are 200 at most.
 FREQUENT = 1 / 200
 REST, BEGIN, FIRST_WORD = 0, 1, 2
-CHUNK_BYTES = 4 << 20
-TOKENS_PER_BUCKET = 4_000_000
+CHUNK_BYTES = 2 << 20
+TOKENS_PER_BUCKET = 3_000_000
+#: Tokens scored at once.
+BLOCK = 1 << 18
 _END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -144,6 +146,14 @@ def _cells(words, contexts, trained, size):
 
 def _score(seats: Restaurants, keys, words, contexts, size, known: dict, model: PitmanYor):
     """Base-10 log probabilities of tokens: add-one and Pitman-Yor."""
+    base, score, seen = np.empty(len(words)), np.empty(len(words)), np.empty(len(words), dtype=bool)
+    for start in range(0, len(words), BLOCK):
+        part = slice(start, start + BLOCK)
+        base[part], score[part], seen[part] = _score_block(seats, keys, words[part], contexts[part].astype(np.int64), size, known, model)
+    return base, score, seen
+
+
+def _score_block(seats, keys, words, contexts, size, known, model):
     d, s = model.discount, model.strength
     seen = np.append(seats.customers, 0)[words]
     base = np.log10((seen + 1) / (known["tokens"] + known["types"] + 1))
@@ -163,9 +173,9 @@ def _read(table: pa.Table):
     rows, words, contexts, texts, trained = [], [], [], [], []
     for i, row in enumerate(table.sort_by("chunk").select(["trained", "words", "contexts", "texts"]).to_pylist()):
         own = np.frombuffer(row["texts"], np.uint32)
-        rows.append(np.full(len(own), i))
+        rows.append(np.full(len(own), i, dtype=np.int32))
         words.append(np.frombuffer(row["words"], np.uint64))
-        contexts.append(np.frombuffer(row["contexts"], np.uint16).astype(np.int64))
+        contexts.append(np.frombuffer(row["contexts"], np.uint16))
         texts.append(own)
         trained.append(np.frombuffer(row["trained"], np.uint8)[own] > 0)
     return tuple(np.concatenate(x) for x in (rows, words, contexts, texts, trained))
