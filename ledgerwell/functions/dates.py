@@ -16,8 +16,7 @@ def iso_date(text: Column | str, name: str | None = None) -> Column:
     """
     label = name or (text if isinstance(text, str) else "date")
     text = F.col(text) if isinstance(text, str) else text
-    return (
-        F.when(text.isNull() | (text == F.lit("")), F.lit(None).cast("date"))
-        .when(text.rlike(ISO_DATE_PATTERN), F.to_date(text, "yyyy-MM-dd"))
-        .otherwise(F.raise_error(F.concat(F.lit(f"malformed {label}: '"), text, F.lit("'"))).cast("date"))
-    )
+    # try_to_date gives null for a day outside the calendar whatever the ANSI setting.
+    parsed = F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    failure = F.raise_error(F.concat(F.lit(f"malformed {label}: '"), text, F.lit("'"))).cast("date")
+    return F.when(text != F.lit(""), F.coalesce(parsed, failure))

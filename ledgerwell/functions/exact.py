@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 def floor_div(a: Column, b: Column) -> Column:
     """Integer division rounding toward minus infinity; null when ``b`` is 0 or null."""
     b = F.nullif(b, F.lit(0))
-    return ((a - F.pmod(a, b)) / b).cast("bigint")
+    return F.call_function("div", a - F.pmod(a, b), b)
 
 
 def half_up_percent(n: Column, d: Column) -> Column:

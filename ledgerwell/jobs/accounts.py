@@ -45,6 +45,10 @@ def segment_closure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.segment_closure_rate(read_loan_accounts(spark, data_dir))
 
 
+def customer_balance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.customer_balance_bands(read_loan_accounts(spark, data_dir))
+
+
 def credit_segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.credit_segment_distribution(read_loan_accounts(spark, data_dir))
 

@@ -19,7 +19,7 @@ from ledgerwell.sources import table_path
 from ledgerwell.sources.schemas import DEMAND_READINGS_SCHEMA, PROD_READINGS_SCHEMA
 from ledgerwell.sources.tables import latest_version, new_version_id, publish_table
 from ledgerwell.streaming.readings import (
-    DEFAULT_LATENESS,
+    MOMENTS,
     batch_moments,
     clean_demand_stream,
     distinct_readings,
@@ -40,36 +40,32 @@ def _append(stream: DataFrame, base: str) -> None:
 
 
 def run_production_dedup(spark: SparkSession, source: str, base: str,
-                         max_files_per_trigger: int | None = None,
-                         lateness: str = DEFAULT_LATENESS) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams distinct production readings from ``source`` into ``base``."""
     stream = read_stream(spark, source, PROD_READINGS_SCHEMA, max_files_per_trigger)
-    _append(distinct_readings(stream, "production_date", lateness), base)
+    _append(distinct_readings(stream), base)
     return spark.read.schema(PROD_READINGS_SCHEMA).parquet(f"{base}/output")
 
 
 def run_invalid_product_alerts(spark: SparkSession, source: str, base: str,
-                               max_files_per_trigger: int | None = None,
-                               lateness: str = DEFAULT_LATENESS) -> DataFrame:
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams one alert per distinct reading with a disallowed product type."""
     stream = read_stream(spark, source, PROD_READINGS_SCHEMA, max_files_per_trigger)
-    _append(invalid_product_alerts(stream, "production_date", ALLOWED_PRODUCTS, lateness), base)
+    _append(invalid_product_alerts(stream, ALLOWED_PRODUCTS), base)
     return spark.read.schema(PROD_READINGS_SCHEMA).parquet(f"{base}/output")
 
 
 def run_clean_demand(spark: SparkSession, source: str, base: str,
-                     max_files_per_trigger: int | None = None,
-                     lateness: str = DEFAULT_LATENESS) -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams deduplicated, dated demand records."""
     stream = read_stream(spark, source, DEMAND_READINGS_SCHEMA, max_files_per_trigger)
-    cleaned = clean_demand_stream(stream, lateness)
+    cleaned = clean_demand_stream(stream)
     _append(cleaned, base)
     return spark.read.schema(cleaned.schema).parquet(f"{base}/output")
 
 
 def run_production_group_stats(spark: SparkSession, source: str, base: str,
-                               max_files_per_trigger: int | None = None,
-                               lateness: str = DEFAULT_LATENESS) -> DataFrame:
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Keeps per product and site statistics of distinct validated readings.
 
     Every batch merges its sufficient statistics into the version published
@@ -80,15 +76,14 @@ def run_production_group_stats(spark: SparkSession, source: str, base: str,
     keys = list(GROUP_KEYS)
     table = f"{base}/table"
     stream = read_stream(spark, source, PROD_READINGS_SCHEMA, max_files_per_trigger)
-    validated = distinct_readings(stream.where(F.col("product_type").isin(*ALLOWED_PRODUCTS)),
-                                  "production_date", lateness)
+    validated = distinct_readings(stream.where(F.col("product_type").isin(*ALLOWED_PRODUCTS)))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         moments = batch_moments(batch, VALUE, keys)
         previous = latest_version(batch.sparkSession, table, before=batch_id)
         if previous is not None:
             moments = merge_moments(batch.sparkSession.read.parquet(previous), moments, keys)
-        publish_table(moments.select(*keys, "n", "mean", "m2"), table,
+        publish_table(moments.select(*keys, *MOMENTS), table,
                       version=new_version_id(batch_id))
 
     query = (validated.writeStream.foreachBatch(merge_batch)

@@ -23,6 +23,11 @@ PROFILE_COLUMNS = ("avg_fico", "log_balance", "max_tenure", "accounts")
 
 
 
+def product_name(category: Column) -> Column:
+    """One spelling per product: words in title case with single blanks."""
+    return F.initcap(F.trim(F.regexp_replace(category, r"[^\p{L}\p{N}]+", " ")))
+
+
 def _signed_log(x: Column) -> Column:
     return F.signum(x) * F.log1p(F.abs(x))
 
@@ -108,7 +113,9 @@ def score_next_product(model, customers: DataFrame) -> DataFrame:
 def next_product_propensity(accounts: DataFrame, reg_param: float = 0.01) -> DataFrame:
     """Learns which category customers take next from the order their
     accounts were opened in, then recommends to every customer the missing
-    category with the highest propensity."""
+    category with the highest propensity. Spellings of one product count as
+    that product."""
+    accounts = accounts.withColumn("account_category", product_name(F.col("account_category")))
     model = fit_next_product(next_product_examples(accounts), reg_param)
     return score_next_product(model, customer_features(accounts))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwell.functions.bands import CREDIT_BANDS, credit_band
-from ledgerwell.functions.exact import floor_percent
+from ledgerwell.functions.exact import floor_div, floor_percent
 from ledgerwell.operators.portfolio import ACTIVE, CLOSED
 
 MORE_ACTIVE = "More Active"
@@ -141,3 +141,33 @@ FROM ({ACTIVITY_SEGMENTS_SQL})
 GROUP BY account_activity_segment
 ORDER BY account_activity_segment
 """
+
+
+CUSTOMER_BALANCE_BANDS_SQL = """
+WITH customers AS (
+  SELECT customer_id, sum(account_balance) AS balance,
+         (2 * sum(fico_score) + count(fico_score)) // nullif(2 * count(fico_score), 0) AS score
+  FROM loan_accounts WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT CASE WHEN balance <= 0 THEN 'Zero or less' WHEN balance < 1000 THEN 'Under 1000'
+            WHEN balance < 10000 THEN '1000 to 9999' WHEN balance < 100000 THEN '10000 to 99999'
+            WHEN balance >= 100000 THEN '100000 or more' END AS balance_band,
+       CASE WHEN score BETWEEN 300 AND 549 THEN 'Very Poor' WHEN score BETWEEN 550 AND 649 THEN 'Poor'
+            WHEN score BETWEEN 650 AND 749 THEN 'Fair' WHEN score BETWEEN 750 AND 849 THEN 'Good'
+            WHEN score BETWEEN 850 AND 949 THEN 'Excellent' END AS credit_segment,
+       count(*) AS total_customers, sum(balance) AS total_balance
+FROM customers GROUP BY ALL
+"""
+
+
+def customer_balance_bands(accounts: DataFrame) -> DataFrame:
+    """Customers and their balances per band of total balance and of mean
+    credit score (rounded half-up), for campaign sizing. Customers without any
+    balance or score stand in a null band."""
+    customers = accounts.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.sum("account_balance").alias("balance"), F.sum("fico_score").alias("_sum"), F.count("fico_score").alias("_count"))
+    balance = F.col("balance")
+    band = (F.when(balance <= 0, "Zero or less").when(balance < 1000, "Under 1000").when(balance < 10000, "1000 to 9999")
+            .when(balance < 100000, "10000 to 99999").when(balance >= 100000, "100000 or more"))
+    score = floor_div(2 * F.col("_sum") + F.col("_count"), 2 * F.col("_count"))
+    return (customers.groupBy(band.alias("balance_band"), credit_band(score).alias("credit_segment"))
+            .agg(F.count("*").alias("total_customers"), F.sum("balance").cast("decimal(28,2)").alias("total_balance")))

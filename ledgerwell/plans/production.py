@@ -50,8 +50,8 @@ GROUP_KEYS = ("product_type", "location")
 PRODUCT_ONLY = ("product_type",)
 OWN_GROUP = GROUP_KEYS
 
-# Largest number of (product, location) groups whose statistics are
-# broadcast to every task; beyond it they are joined by shuffle.
+# Largest number of (product, location) groups whose kept ranges the iterative
+# trim broadcasts to every task; beyond it they are joined by shuffle.
 MAX_BROADCAST_GROUPS = 1_000_000
 
 STAGE_NAMES = ("raw", "deduplicated", "valid_or_null_product", "product_not_null",
@@ -75,8 +75,7 @@ class ProductionStages:
 def production_stages(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PRODUCTS,
                       threshold: float = DEFAULT_THRESHOLD,
                       match_on: Sequence[str] = PRODUCT_ONLY,
-                      materialize: bool = False,
-                      max_broadcast_groups: int = MAX_BROADCAST_GROUPS) -> ProductionStages:
+                      materialize: bool = False) -> ProductionStages:
     """Builds every stage of the cleaning pipeline.
 
     ``match_on`` chooses the outlier baselines: the product alone (every
@@ -89,9 +88,8 @@ def production_stages(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PRODUCTS,
     validated readings are deduplicated once and checkpointed to the shared
     checkpoint folder, which cuts the lineage and lets every later stage
     read them instead of deduplicating again; the per-group statistics are
-    checkpointed too, and their row count decides whether per-group bounds
-    and means are broadcast (at most ``max_broadcast_groups`` groups) or
-    joined by shuffle.
+    checkpointed too. Spark picks the joins with per-group bounds and means by
+    their measured size.
     """
     keys = list(GROUP_KEYS)
     deduplicated = deduplicate(raw)
@@ -99,17 +97,15 @@ def production_stages(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PRODUCTS,
     validated = drop_nulls(valid_or_null, "product_type")
     stats = with_thresholds(group_stats(validated, VALUE, keys), threshold)
     product_only = list(match_on) == list(PRODUCT_ONLY)
-    small_groups = False
     if materialize:
         validated = checkpointed(validated)
         stats = checkpointed(with_thresholds(group_stats(validated, VALUE, keys), threshold))
-        small_groups = stats.count() <= max_broadcast_groups
     bounds = bounds_from_thresholds(stats, keys, list(match_on))
     flagged = join_on_keys(validated, bounds, list(match_on), how="left",
-                           broadcast=product_only or small_groups)
+                           broadcast=product_only)
     outliers_removed = flagged.where(~outlier_flag(VALUE, keys)).select(*validated.columns)
     located = drop_nulls(outliers_removed, "location")
-    imputed = impute_group_mean(located, VALUE, keys, broadcast_means=small_groups)
+    imputed = impute_group_mean(located, VALUE, keys)
     dated = to_date_column(imputed, DATE)
     return ProductionStages(raw, deduplicated, valid_or_null, validated, outliers_removed,
                             located, imputed, dated)
@@ -125,8 +121,7 @@ def clean_production(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PRODUCTS,
 def classify_distinct_rows(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PRODUCTS,
                            threshold: float = DEFAULT_THRESHOLD,
                            match_on: Sequence[str] = PRODUCT_ONLY,
-                           materialize: bool = False,
-                           max_broadcast_groups: int = MAX_BROADCAST_GROUPS) -> DataFrame:
+                           materialize: bool = False) -> DataFrame:
     """One row per distinct raw row with its number of copies (``_copies``)
     and the first cleaning step that removes it (``reason``, null if kept).
 
@@ -139,16 +134,14 @@ def classify_distinct_rows(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PROD
     keys = list(GROUP_KEYS)
     counted = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     product = F.col("product_type")
-    small_groups = False
     if materialize:
         counted = checkpointed(counted)
     stats = with_thresholds(group_stats(counted.where(product.isin(*allowed)), VALUE, keys), threshold)
     if materialize:
         stats = checkpointed(stats)
-        small_groups = stats.count() <= max_broadcast_groups
     bounds = bounds_from_thresholds(stats, keys, list(match_on))
     marked = join_on_keys(counted, bounds, list(match_on), how="left",
-                          broadcast=list(match_on) == list(PRODUCT_ONLY) or small_groups)
+                          broadcast=list(match_on) == list(PRODUCT_ONLY))
     reason = (F.when(product.isNotNull() & ~product.isin(*allowed), F.lit("invalid_product_type"))
               .when(product.isNull(), F.lit("null_product_type"))
               .when(outlier_flag(VALUE, keys), F.lit("outlier"))
@@ -215,7 +208,7 @@ def production_cleaning_counts(raw: DataFrame, allowed: Sequence[str] = ALLOWED_
         "location_not_null": reason.isNull(),
     }
     totals = classified.agg(
-        F.sum("_copies").cast("bigint").alias("raw"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("raw"),
         *[F.count_if(cond).alias(name) for name, cond in kept_after.items()])
     stack = ", ".join(f"{i + 1}, '{name}', {name if name in kept_after or name == 'raw' else 'location_not_null'}"
                       for i, name in enumerate(STAGE_NAMES))

@@ -1,11 +1,8 @@
 """Streaming cleaning of arriving readings.
 
-Each distinct reading is emitted once. Deduplication keys include the event
-time, and a watermark on it bounds the state: readings more than
-``lateness`` older than the newest seen reading are treated as already
-handled. Readings arrive at most 45 days late, so the default tolerance
-keeps every first occurrence while state stays proportional to the rate of
-new readings rather than to the whole history.
+Each distinct reading is emitted once, however late it arrives. The state holds
+every distinct reading seen, since a reading can be reloaded at any time; on a
+long stream, keep it in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -17,10 +14,6 @@ from pyspark.sql import functions as F
 
 from ledgerwell.operators.cleaning import to_date_column
 
-# Longest delay of a reading behind the newest reading, plus a margin for the
-# time of day of the readings it arrives among.
-DEFAULT_LATENESS = "50 days"
-
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files at ``path`` as an unbounded stream with a declared schema.
@@ -40,41 +33,36 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def distinct_readings(stream: DataFrame, event_time: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def distinct_readings(stream: DataFrame) -> DataFrame:
     """Each distinct row (all columns equal, nulls equal) once, as soon as
-    its first copy arrives.
-
-    Watermarks need a time-zone aware timestamp, so a copy of the local
-    reading time is taken as event time; it is a function of the reading
-    time, so adding it to the key does not change which rows are equal.
-    """
-    columns = stream.columns
-    watermarked = (stream.withColumn("_event_time", F.col(event_time).cast("timestamp"))
-                   .withWatermark("_event_time", lateness))
-    return watermarked.dropDuplicates([*columns, "_event_time"]).select(*columns)
+    its first copy arrives."""
+    return stream.dropDuplicates(stream.columns)
 
 
-def invalid_product_alerts(stream: DataFrame, event_time: str, allowed: Sequence[str],
-                           lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def invalid_product_alerts(stream: DataFrame, allowed: Sequence[str]) -> DataFrame:
     """Distinct readings whose product type is not null and not allowed."""
     product = F.col("product_type")
-    return distinct_readings(stream.where(product.isNotNull() & ~product.isin(*allowed)),
-                             event_time, lateness)
+    return distinct_readings(stream.where(product.isNotNull() & ~product.isin(*allowed)))
 
 
-def clean_demand_stream(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def clean_demand_stream(stream: DataFrame) -> DataFrame:
     """Deduplicates raw demand records, then replaces the time by its date."""
-    return to_date_column(distinct_readings(stream, "demand_date", lateness), "demand_date")
+    return to_date_column(distinct_readings(stream), "demand_date")
+
+
+#: Columns of a table of sufficient statistics.
+MOMENTS = ("n", "mean", "m2", "low", "high")
 
 
 def batch_moments(batch: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     """Sufficient statistics per group: the count ``n`` of non-null values,
-    their ``mean`` (null without values) and the sum of squared deviations
-    ``m2``."""
+    their ``mean`` (null without values), the sum of squared deviations ``m2`` and
+    the smallest and largest value."""
     n = F.count(value)
     return (batch.groupBy(*keys)
             .agg(n.alias("n"), F.avg(value).alias("mean"),
-                 F.coalesce(F.var_pop(value) * n, F.lit(0.0)).alias("m2")))
+                 F.coalesce(F.var_pop(value) * n, F.lit(0.0)).alias("m2"),
+                 F.min(value).alias("low"), F.max(value).alias("high")))
 
 
 def _combine(acc, x):
@@ -91,19 +79,21 @@ def merge_moments(previous: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     parallel-variance formula. Grouping treats null keys as equal, and each
     group folds at most one row from each side."""
     keys = list(keys)
-    parts = previous.select(*keys, "n", "mean", "m2").unionByName(batch.select(*keys, "n", "mean", "m2"))
+    parts = previous.select(*keys, *MOMENTS).unionByName(batch.select(*keys, *MOMENTS))
     zero = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2"))
     item = F.struct(F.col("n").cast("bigint").alias("n"),
                     F.coalesce(F.col("mean"), F.lit(0.0)).alias("mean"),
                     F.col("m2").cast("double").alias("m2"))
-    folded = parts.groupBy(*keys).agg(F.aggregate(F.collect_list(item), zero, _combine).alias("_s"))
+    folded = parts.groupBy(*keys).agg(F.aggregate(F.collect_list(item), zero, _combine).alias("_s"),
+                                      F.min("low").alias("low"), F.max("high").alias("high"))
     return folded.select(*keys, F.col("_s.n").alias("n"),
                          F.when(F.col("_s.n") > 0, F.col("_s.mean")).alias("mean"),
-                         F.col("_s.m2").alias("m2"))
+                         F.col("_s.m2").alias("m2"), "low", "high")
 
 
 def moments_to_stats(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Mean and sample standard deviation (null with fewer than two values)."""
-    n = F.col("n")
-    return moments.select(*keys, F.when(n > 0, F.col("mean")).alias("mean"),
-                          F.when(n > 1, F.sqrt(F.greatest(F.col("m2"), F.lit(0.0)) / (n - 1))).alias("std_dev"))
+    """Mean and sample standard deviation (null with fewer than two values).
+    When all values are equal they are exactly that value and 0."""
+    n, constant = F.col("n"), F.col("low") == F.col("high")
+    return moments.select(*keys, F.when(constant, F.col("low")).when(n > 0, F.col("mean")).alias("mean"),
+                          F.when(constant & (n > 1), 0.0).when(n > 1, F.sqrt(F.greatest(F.col("m2"), F.lit(0.0)) / (n - 1))).alias("std_dev"))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwell.functions import credit_band, floor_percent, half_up_mean2, half_up_percent, iso_date
+from ledgerwell.operators.learning import product_name
 
 
 def test_percent_rounds_half_up_on_exact_quotient(spark):
@@ -42,3 +43,24 @@ def test_iso_date_fails_on_malformed_text(spark, text):
     df = spark.createDataFrame([(text,)], "d string")
     with pytest.raises(Exception):
         df.select(iso_date("d")).collect()
+
+
+def test_percentages_of_large_counts_are_exact(spark):
+    row = spark.range(1).select(half_up_percent(F.lit(945833954654), F.lit(972136219397)).alias("p")).first()
+    assert row.p == 97.29
+
+
+def test_impossible_date_fails_without_ansi_mode(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="malformed"):
+            spark.range(1).select(iso_date(F.lit("2023-02-30"), "opening_date")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_spellings_of_a_product_have_one_name(spark):
+    spellings = ["Two-Wheeler Loan", "Two Wheeler Loan", "two  wheeler loan "]
+    rows = spark.createDataFrame([(s,) for s in spellings], "c string").select(product_name(F.col("c")))
+    assert {r[0] for r in rows.collect()} == {"Two Wheeler Loan"}

@@ -23,6 +23,7 @@ CASES = {
     "closure_rates": (accounts.closure_rates, portfolio.CLOSURE_RATES_SQL),
     "credit_segment_distribution": (accounts.credit_segment_distribution,
                                     segments.CREDIT_SEGMENT_DISTRIBUTION_SQL),
+    "customer_balance_bands": (accounts.customer_balance_bands, segments.CUSTOMER_BALANCE_BANDS_SQL),
     "product_mix": (accounts.product_mix, segments.PRODUCT_MIX_SQL),
     "activity_segments": (accounts.activity_segments, segments.ACTIVITY_SEGMENTS_SQL),
     "activity_segment_counts": (accounts.activity_segment_counts, segments.ACTIVITY_SEGMENT_COUNTS_SQL),

@@ -102,17 +102,28 @@ def test_group_stats_stream_counts_late_repeats_once(spark, small_dir, prod_sour
         assert got[key][1] == pytest.approx(sd, rel=1e-7, abs=1e-9) if sd is not None else got[key][1] is None
 
 
-def test_copy_arriving_long_after_is_not_emitted_again(spark, scratch_dir):
-    incoming = os.path.join(scratch_dir, "incoming")
-    os.makedirs(incoming)
+def _stream_of(batches, folder):
+    """One file per batch, in order."""
+    os.makedirs(folder)
     schema = pa.schema([("production_date", pa.timestamp("us")), ("production_level", pa.float64()),
                         ("location", pa.string()), ("product_type", pa.string())])
-    first = (dt.datetime(2020, 1, 1), 5.0, "A", "Crude Oil")
-    batches = [[first], [(dt.datetime(2020, 6, 1), 6.0, "A", "Crude Oil")], [first, first]]
     for i, rows in enumerate(batches):
-        path = os.path.join(incoming, f"part-{i:03d}.parquet")
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
         pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path)
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
-    out = streams.run_production_dedup(spark, incoming, os.path.join(scratch_dir, "job"),
-                                       max_files_per_trigger=1)
-    assert sorted(tuple(r) for r in out.collect()) == [first, (dt.datetime(2020, 6, 1), 6.0, "A", "Crude Oil")]
+    return folder
+
+
+def test_every_reading_is_emitted_once_however_late(spark, scratch_dir):
+    dates = [dt.datetime(2024, 1, 1), dt.datetime(2031, 1, 1), dt.datetime(2024, 1, 2), dt.datetime(2022, 11, 1)]
+    rows = [(date, 5.0, "A", "Crude Oil") for date in dates]
+    incoming = _stream_of([[rows[0]], [rows[1]], [rows[2], rows[0]], [rows[3], rows[0]]], os.path.join(scratch_dir, "incoming"))
+    out = streams.run_production_dedup(spark, incoming, os.path.join(scratch_dir, "job"), max_files_per_trigger=1)
+    assert sorted(tuple(r) for r in out.collect()) == sorted(rows)
+
+
+def test_equal_levels_have_no_deviation_over_batches(spark, scratch_dir):
+    rows = [(dt.datetime(2024, 1, day), 0.1, "A", "Crude Oil") for day in range(1, 11)]
+    incoming = _stream_of([rows[:3], rows[3:7], rows[7:]], os.path.join(scratch_dir, "incoming"))
+    out = streams.run_production_group_stats(spark, incoming, os.path.join(scratch_dir, "job"), max_files_per_trigger=1)
+    assert [tuple(r) for r in out.collect()] == [("Crude Oil", "A", 0.1, 0.0)]
