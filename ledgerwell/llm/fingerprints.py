@@ -71,11 +71,15 @@ def _fingerprint(texts: pa.Array) -> pa.Array:
     ], pa.string())
 
 
-def _pairwise(compare):
-    def each(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([compare(a, b) for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True)])
-
-    return each
+def _compared(text: pa.Array, *others: pa.Array) -> pa.Array:
+    own = _fingerprint(text)
+    names, columns = ["fingerprint"], [own]
+    for number, other in enumerate(others, 1):
+        marks = _fingerprint(other)
+        alike = [resemblance(a, b) for a, b in zip(own.to_pylist(), marks.to_pylist(), strict=True)]
+        names += [f"other_{number}", f"resemblance_{number}"]
+        columns += [marks, pa.array(alike, pa.float64())]
+    return pa.StructArray.from_arrays(columns, names=names)
 
 
 def fingerprint_of(text: Column) -> Column:
@@ -83,9 +87,9 @@ def fingerprint_of(text: Column) -> Column:
     return F.arrow_udf(_fingerprint, "string")(F.coalesce(text, F.lit("")))
 
 
-def resemblance_of(left: Column, right: Column) -> Column:
-    return F.arrow_udf(_pairwise(resemblance), "double")(left, right)
-
-
-def containment_of(part: Column, whole: Column) -> Column:
-    return F.arrow_udf(_pairwise(containment), "double")(part, whole)
+def compared_texts(text: Column, *others: Column) -> Column:
+    """Struct of a text's ``fingerprint`` and, for each other text in turn, its
+    fingerprint ``other_1`` and their ``resemblance_1``, and so on."""
+    fields = "".join(f", other_{n}: string, resemblance_{n}: double" for n in range(1, len(others) + 1))
+    texts = [F.coalesce(column, F.lit("")) for column in (text, *others)]
+    return F.arrow_udf(_compared, f"struct<fingerprint: string{fields}>")(*texts)
