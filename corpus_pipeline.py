@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerwell.llm import contamination, languages, near_duplicates, packing, quality
 from ledgerwell.llm._shared import saved
+from ledgerwell.llm.queries import people_verdicts
 
 #: Documents whose most likely language is less probable than this are rejected.
 LEAST_LANGUAGE_SCORE = 0.5
@@ -20,7 +21,8 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Well-formed documents without abuse."""
-    return quality.classify_quality(docs).filter("accepted").select(*docs.columns)
+    judged = quality.classify_quality(docs, labels=people_verdicts(spark, sf_dir))
+    return judged.filter("accepted").select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

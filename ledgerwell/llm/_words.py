@@ -40,11 +40,13 @@ PUNCTUATION = _separators([(0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F
 
 class Words(NamedTuple):
     """Word hashes of texts ``first_row`` onwards; text i has the words
-    ``hashes[offsets[i]:offsets[i + 1]]``."""
+    ``hashes[offsets[i]:offsets[i + 1]]``. ``stems`` holds, for each stem length
+    asked for, the hashes of the words cut to that many bytes."""
 
     first_row: int
     hashes: np.ndarray
     offsets: np.ndarray
+    stems: list[np.ndarray]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -101,7 +103,8 @@ def text_bytes(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tupl
         row = last
 
 
-def hashed_words(texts: pa.Array, separators: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
+def hashed_words(texts: pa.Array, separators: np.ndarray, chunk_bytes: int = CHUNK_BYTES,
+                 stem_bytes: tuple[int, ...] = ()) -> Iterator[Words]:
     """Hash every word of every text, in order."""
     for row, content, offsets in text_bytes(texts, chunk_bytes):
         inside = ~separators[content]
@@ -115,8 +118,10 @@ def hashed_words(texts: pa.Array, separators: np.ndarray, chunk_bytes: int = CHU
         up, down = _POWERS.upto(len(content) + 1)
         sums = np.zeros(len(content) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_VALUES[content] * up[: len(content)], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * down[starts])
-        yield Words(row, hashes, np.searchsorted(starts, offsets))
+        hashes, *stems = (
+            mix((sums[stops] - sums[starts]) * down[starts])
+            for stops in (ends, *(np.minimum(ends, starts + size) for size in stem_bytes)))
+        yield Words(row, hashes, np.searchsorted(starts, offsets), stems)
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:

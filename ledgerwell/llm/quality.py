@@ -4,7 +4,9 @@ Several overlapping heuristic labellers vote on every document: accept,
 reject or no opinion. Expectation-maximisation over the votes of the whole
 corpus estimates how reliable each labeller is, which turns votes into
 posterior labels. A linear scorer over hashed features then learns from the
-posterior labels of a bounded sample and scores every document.
+posterior labels of a bounded sample and scores every document. Where people
+have judged some documents, their verdicts stand in place of the estimates, so
+the scorer also learns abuse in words that no list holds.
 
 Two questions are judged this way, each with its own labellers: is the text
 well-formed prose, and is it free of abuse.
@@ -20,22 +22,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwell.llm._linear import FtrlSettings, softmax, train_ftrl
+from ledgerwell.llm._shared import saved
 from ledgerwell.llm._words import BLANKS, PUNCTUATION, distinct, hashed_words, text_bytes
 
-ABUSIVE_NOUNS = ["idiot", "moron", "scum", "loser", "trash", "clown", "imbecile", "vermin", "creep", "cretin"]
-ABUSIVE_ADJECTIVES = ["stupid", "pathetic", "worthless", "disgusting", "brainless", "repulsive", "vile"]
+#: Common insults in English, German, French and Spanish.
+ABUSIVE_NOUNS = [
+    "idiot", "idiots", "moron", "morons", "scum", "loser", "losers", "trash", "clown", "imbecile", "vermin", "creep", "cretin", "bastard", "dimwit",
+    "idioten", "vollidiot", "trottel", "dummkopf", "schwachkopf", "depp", "blödmann", "abschaum", "versager", "mistkerl", "drecksack", "arschloch", "ungeziefer",
+    "idiote", "imbécile", "imbéciles", "crétin", "crétins", "abruti", "abrutis", "connard", "salaud", "ordure", "raclure", "vermine", "minable",
+    "idiota", "idiotas", "imbécil", "imbéciles", "cretino", "escoria", "payaso", "tarado", "gilipollas", "cabrón", "sabandija", "perdedor",
+]
+ABUSIVE_ADJECTIVES = [
+    "stupid", "pathetic", "worthless", "disgusting", "brainless", "repulsive",
+    "dumm", "dumme", "dummer", "blöde", "blöder", "erbärmlich", "erbärmliche", "erbärmlicher", "widerlich", "widerliche", "widerlicher",
+    "hirnlos", "hirnlose", "hirnloser", "ekelhaft", "ekelhafte", "ekelhafter", "wertlose", "wertloser",
+    "stupide", "pathétique", "pitoyable", "répugnant", "répugnante", "dégoûtant", "dégoûtante", "méprisable",
+    "estúpido", "estúpida", "patético", "patética", "asqueroso", "asquerosa", "repugnante", "despreciable", "inútil",
+]
 
 ACCEPT, REJECT, ABSTAIN = 1, 0, 2
 #: Questions and the labellers (columns of the vote matrix) that answer them.
 QUESTIONS = {"prose": range(7), "abuse": range(7, 10)}
-FEATURES = 1 << 18
+FEATURES = 1 << 19
+#: Beside whole words, the scorer sees their first bytes, which inflected and
+#: compound forms have in common.
+STEM_BYTES = (4, 6)
 _FIRST_WORD_FEATURE = 1024
 
 
 @dataclass(frozen=True)
 class QualitySettings:
-    #: Most documents the linear scorer is fitted on; all documents are scored.
-    sample_rows: int = 6000
+    #: Most documents the linear scorer is fitted on, those that people have
+    #: labelled first; all documents are scored.
+    sample_rows: int = 4000
     #: A document is accepted when each question's score reaches this.
     threshold: float = 0.5
     iterations: int = 50
@@ -67,7 +86,7 @@ _CLASSES = _byte_classes()
 def _profiles(texts: pa.Array):
     """Per chunk of texts: a (texts, 10) array of shares and counts that both
     the labellers and the scorer use, and the hashed words."""
-    chunks = zip(text_bytes(texts), hashed_words(texts, PUNCTUATION), strict=True)
+    chunks = zip(text_bytes(texts), hashed_words(texts, PUNCTUATION, stem_bytes=STEM_BYTES), strict=True)
     for (_, content, ends), words in chunks:
         kinds = _CLASSES[content]
         profile = np.zeros((len(ends) - 1, 10))
@@ -119,17 +138,21 @@ def _labeller_votes(text: pa.Array) -> pa.Array:
     return pa.array([row.tobytes().decode() for row in rows], pa.string())
 
 
-def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, iterations: int) -> tuple[np.ndarray, np.ndarray]:
+def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, iterations: int,
+                        verdicts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Expectation-maximisation for one question.
 
     ``votes`` are the distinct vote patterns and ``counts`` how many documents
-    cast each. Having no opinion says nothing about a document. Returns the
+    cast each; ``verdicts``, where not ABSTAIN, are their known answers. Having
+    no opinion says nothing about a document. Returns the
     posterior probability of "accept" per pattern, and P(vote | truth) per
     labeller, truth and vote (each reject, then accept).
     """
     # Starting from "one objection is enough" keeps kinds of defects that only
     # a single labeller knows from being explained away as its mistakes.
-    posterior = np.where((votes == REJECT).any(axis=1), 0.001, 0.999)
+    known = np.full(len(votes), ABSTAIN) if verdicts is None else verdicts
+    settle = lambda estimate: np.where(known == ABSTAIN, estimate, np.where(known == ACCEPT, 0.999, 0.001))
+    posterior = settle(np.where((votes == REJECT).any(axis=1), 0.001, 0.999))
     table = np.zeros((votes.shape[1], 2, 2))
     for _ in range(iterations):
         likelihood = np.zeros((len(votes), 2))
@@ -139,17 +162,18 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, iterations: int)
                 cast = np.bincount(votes[:, k], weights=weight, minlength=3)[:2] + 0.5
                 table[k, truth] = cast / cast.sum()
                 likelihood[:, truth] += np.log(np.append(table[k, truth], 1.0))[votes[:, k]]
-        posterior = softmax(likelihood)[:, 1]
+        posterior = settle(softmax(likelihood)[:, 1])
     return posterior, table
 
 
 def _features(profile: np.ndarray, words) -> list[np.ndarray]:
     """Per text the sorted distinct feature numbers: one bucket for each
-    share, and every distinct word hashed."""
+    share, and every distinct word and stem hashed."""
     buckets = np.minimum((np.sqrt(profile[:, :7]) * 16).astype(np.int64), 31) + np.arange(7) * 32
-    numbers = _FIRST_WORD_FEATURE + (words.hashes % np.uint64(FEATURES - _FIRST_WORD_FEATURE)).astype(np.int64)
+    hashes = np.stack([words.hashes, *(stems + np.uint64(size) for stems, size in zip(words.stems, STEM_BYTES, strict=True))], axis=1)
+    numbers = _FIRST_WORD_FEATURE + (hashes % np.uint64(FEATURES - _FIRST_WORD_FEATURE)).astype(np.int32)
     return [
-        np.concatenate([bucket, distinct(numbers[a:b])])
+        np.concatenate([bucket, distinct(numbers[a:b].ravel())])
         for bucket, a, b in zip(buckets, words.offsets[:-1], words.offsets[1:], strict=True)
     ]
 
@@ -179,31 +203,66 @@ class QualityModel:
         return score(text)
 
 
-def fit_quality_model(docs: DataFrame, text: str = "text", settings: QualitySettings = QualitySettings()) -> QualityModel:
+def _voted(docs: DataFrame, doc_id: str, text: str, labels: DataFrame | None) -> DataFrame:
+    """(id, place, votes, judged) per document: a hash of its text, the
+    labellers' votes followed by a person's verdict on each question, and
+    whether there is one. No text is shuffled."""
+    content = F.coalesce(text, F.lit(""))
+    own = docs.select(
+        F.col(doc_id).cast("long").alias("id"), F.xxhash64(content, F.length(content)).alias("place"),
+        F.arrow_udf(_labeller_votes, "string")(content).alias("votes"))
+    if labels is None:
+        verdicts = own.withColumn("verdict", F.lit(None).cast("string"))
+    else:
+        digit = lambda question: F.coalesce(F.min(F.col(question).cast("int")), F.lit(ABSTAIN)).cast("string")
+        judged = labels.groupBy(F.col("doc_id").cast("long").alias("id")).agg(F.concat(*map(digit, QUESTIONS)).alias("verdict"))
+        verdicts = own.join(judged, "id", "left")
+    none = str(ABSTAIN) * len(QUESTIONS)
+    verdict = F.coalesce("verdict", F.lit(none))
+    return saved(verdicts.select("id", "place", F.concat("votes", verdict).alias("votes"), (verdict != none).alias("judged")), "votes")
+
+
+def _sampled(voted: DataFrame, judged: int, others: int, size: int) -> DataFrame:
+    """At most ``size`` documents of different texts, judged ones first, chosen
+    by the hash of their text."""
+    def within(wanted: int, rows: int) -> Column:
+        share = min(1.0, 1.5 * wanted / max(rows, 1))
+        return F.col("place").between(-(2**63), int(share * (2**64 - 2**12)) - 2**63)
+
+    chosen = voted.filter(F.when(F.col("judged"), within(size, judged)).otherwise(within(max(size - judged, 0), others)))
+    rows = chosen.groupBy("place").agg(F.min(F.struct((~F.col("judged")).alias("late"), "id", "votes")).alias("first"))
+    return rows.orderBy("first.late", "place").limit(size).select("place", "first.id", "first.votes")
+
+
+def fit_quality_model(docs: DataFrame, text: str = "text", settings: QualitySettings = QualitySettings(),
+                      labels: DataFrame | None = None, doc_id: str = "doc_id") -> QualityModel:
     """Learn labeller accuracies from all documents and the scorer from a
     sample of at most ``settings.sample_rows`` of them."""
-    labeller_votes = F.arrow_udf(_labeller_votes, "string")
-    sample_features = F.arrow_udf(_sample_features, "binary")
-    voted = docs.select(F.coalesce(text, F.lit("")).alias("text")).withColumn("votes", labeller_votes("text"))
-    patterns = voted.groupBy("votes").count().collect()
+    voted = _voted(docs, doc_id, text, labels)
+    patterns = voted.groupBy("votes", "judged").count().collect()
     if not patterns:
         return QualityModel(np.zeros((FEATURES, 2), np.float32), settings.threshold)
     votes = np.array([[int(c) for c in row.votes] for row in patterns])
     counts = np.array([row["count"] for row in patterns], dtype=float)
-    posteriors = np.stack(
-        [estimate_accuracies(votes[:, list(k)], counts, settings.iterations)[0] for k in QUESTIONS.values()], axis=1)
+    posteriors = np.stack([
+        estimate_accuracies(votes[:, list(labellers)], counts, settings.iterations, votes[:, question - len(QUESTIONS)])[0]
+        for question, labellers in enumerate(QUESTIONS.values())], axis=1)
     known = {row.votes: posteriors[i] for i, row in enumerate(patterns)}
 
-    place = F.pmod(F.xxhash64("text", F.length("text")), F.lit(1 << 30))
-    share = settings.sample_rows / counts.sum()
+    judged = sum(row["count"] for row in patterns if row.judged)
+    chosen = _sampled(voted, judged, int(counts.sum()) - judged, settings.sample_rows)
+    content = F.coalesce(text, F.lit(""))
+    texts = docs.select(F.col(doc_id).cast("long").alias("own_id"), F.xxhash64(content, F.length(content)).alias("own_place"), content.alias("text"))
+    # The sample has settings.sample_rows rows at most.
+    found = texts.join(F.broadcast(chosen), (F.col("own_place") == F.col("place")) & F.col("own_id").eqNullSafe(F.col("id")))
     sample = (
-        voted.select("text").withColumn("place", place).filter(F.col("place") < int(min(1.0, 1.5 * share) * (1 << 30)))
-        .dropDuplicates(["place"])
-        .select("place", labeller_votes("text").alias("votes"), sample_features("text").alias("features"))
-        .orderBy("place").limit(settings.sample_rows).collect()
+        found.select("place", "votes", F.arrow_udf(_sample_features, "binary")("text").alias("features"))
+        .dropDuplicates(["place"]).orderBy("place").collect()
     )
-    found = [np.frombuffer(row.features, dtype=np.int32) for row in sample]
-    examples = [(features, np.ones(len(features))) for features in found]
+    examples = []
+    for row in sample:
+        features = np.frombuffer(row.features, dtype=np.int32)
+        examples.append((features, np.broadcast_to(1.0, len(features))))
     columns = []
     for question in range(len(QUESTIONS)):
         accept = np.array([known[row.votes][question] for row in sample])
@@ -213,14 +272,20 @@ def fit_quality_model(docs: DataFrame, text: str = "text", settings: QualitySett
     return QualityModel(np.stack(columns, axis=1).astype(np.float32), settings.threshold)
 
 
-def classify_quality(docs: DataFrame, text: str = "text", settings: QualitySettings = QualitySettings()) -> DataFrame:
+def classify_quality(docs: DataFrame, text: str = "text", settings: QualitySettings = QualitySettings(),
+                     labels: DataFrame | None = None, doc_id: str = "doc_id") -> DataFrame:
     """``docs`` with ``quality`` (scores from 0 to 1: ``prose``, and ``abuse``,
     where 1 means free of abuse) and ``accepted``.
 
+    ``labels`` may hold people's verdicts on some documents: ``doc_id`` and,
+    named like the scores, 1 to accept, 0 to reject or null. They only serve to
+    learn; every document is scored by its text alone. Of several verdicts on
+    one document the harshest counts.
+
     Null and empty texts are judged like any other: no labeller objects to
     them, so they are accepted. Repeated rows get equal results; an empty
     table stays empty. Existing columns named like the new ones are replaced.
     """
-    model = fit_quality_model(docs, text, settings)
+    model = fit_quality_model(docs, text, settings, labels, doc_id)
     scored = docs.withColumn("quality", model.scores(F.coalesce(F.col(text), F.lit(""))))
     return scored.withColumn("accepted", F.least("quality.prose", "quality.abuse") >= model.threshold)

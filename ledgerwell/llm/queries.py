@@ -46,10 +46,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return languages.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def people_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What people said of some documents, 1 to accept and 0 to reject."""
+    labels = _table(spark, data_dir, "labels")
+    return labels.select("doc_id", F.col("quality").alias("prose"), (1 - F.col("toxic")).alias("abuse"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of every document and whether it is accepted."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    return quality.classify_quality(docs).select("doc_id", "quality.prose", "quality.abuse", "accepted")
+    return quality.classify_quality(docs, labels=people_verdicts(spark, data_dir)).select("doc_id", "quality.prose", "quality.abuse", "accepted")
 
 
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,3 +165,16 @@ def test_quality_agrees_with_held_out_labels(spark, documents):
     clean = [r.accepted for r in rows if r.label == 1 and r.toxic == 0]
     assert sum(clean) >= 0.97 * len(clean)
     assert quality.classify_quality(_empty(spark)).count() == 0
+
+
+def test_quality_learns_words_that_people_reject(spark):
+    # Invented words; "grumpf" and its compounds stand for abuse no list holds.
+    texts = _texts(300, 8)
+    texts = [f"{text} grumpf{text[:3].strip()}" if i % 3 == 0 else text for i, text in enumerate(texts)]
+    verdicts = [(i, 1, int(i % 3 > 0)) for i in range(200)] + [(0, None, 1), (None, 0, 0), (999, 0, 0)]
+    labels = spark.createDataFrame(verdicts, "doc_id long, prose int, abuse int")
+    docs = spark.createDataFrame([*enumerate(texts), (None, None), (7, texts[7]), (7, texts[7])], SCHEMA).withColumn("votes", F.lit("other"))
+    rows = quality.classify_quality(docs, labels=labels, settings=quality.QualitySettings(sample_rows=200)).collect()
+    assert len(rows) == len(texts) + 3 and {r.votes for r in rows} == {"other"}
+    assert all((r.quality.abuse >= 0.5) == (r.doc_id % 3 > 0) for r in rows if r.doc_id is not None and r.doc_id >= 200)
+    assert quality.classify_quality(_empty(spark), labels=labels).count() == 0
