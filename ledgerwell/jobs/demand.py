@@ -37,7 +37,7 @@ def daily_demand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    production = dashboards.daily_production_totals(production_stages(spark, data_dir).dated)
+    production = dashboards.daily_production_totals(production_stages(spark, data_dir, materialize=True).dated)
     demand = dashboards.daily_demand_totals(plan.clean_demand(read_demand_readings(spark, data_dir)))
     return dashboards.daily_supply_demand(production, demand)
 

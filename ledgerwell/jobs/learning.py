@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwell.operators import learning
-from ledgerwell.session import ensure_checkpoint_dir
 from ledgerwell.sources import read_loan_accounts
 
 
 def next_product_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, the missing category most likely to be taken next."""
-    ensure_checkpoint_dir(spark)
     return learning.next_product_propensity(read_loan_accounts(spark, data_dir))
 
 
 def customer_segment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, a k-means segment over holdings and credit profile."""
-    ensure_checkpoint_dir(spark)
     return learning.customer_segment_clusters(read_loan_accounts(spark, data_dir))

@@ -12,7 +12,6 @@ from ledgerwell.jobs._paths import table_dir
 from ledgerwell.operators import cleaning, outliers
 from ledgerwell.plans import dashboards
 from ledgerwell.plans import production as plan
-from ledgerwell.session import ensure_checkpoint_dir
 from ledgerwell.sources import publish_table, read_prod_readings, read_published
 
 KEYS = list(plan.GROUP_KEYS)
@@ -20,8 +19,8 @@ KEYS = list(plan.GROUP_KEYS)
 
 def production_stages(spark: SparkSession, data_dir: str, match_on=plan.PRODUCT_ONLY,
                       materialize: bool = False) -> plan.ProductionStages:
-    if materialize:
-        ensure_checkpoint_dir(spark)
+    """The cleaning stages of the readings. Jobs that use the validated
+    readings more than once ask for them to be written first."""
     return plan.production_stages(read_prod_readings(spark, data_dir), match_on=match_on,
                                   materialize=materialize)
 
@@ -92,16 +91,18 @@ def production_drop_null_locations(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def production_impute(spark: SparkSession, data_dir: str) -> DataFrame:
-    return production_stages(spark, data_dir).imputed
+    return production_stages(spark, data_dir, materialize=True).imputed
 
 
 def production_imputation_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    checked = cleaning.imputation_check(production_stages(spark, data_dir).location_not_null, plan.VALUE, KEYS)
+    checked = cleaning.imputation_check(production_stages(spark, data_dir, materialize=True).location_not_null,
+                                        plan.VALUE, KEYS)
     return checked.select("location", "product_type", plan.VALUE, "imputed_value")
 
 
 def production_imputation_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    checked = cleaning.imputation_check(production_stages(spark, data_dir).imputed, plan.VALUE, KEYS)
+    checked = cleaning.imputation_check(production_stages(spark, data_dir, materialize=True).imputed,
+                                        plan.VALUE, KEYS)
     return checked.select("location", "product_type", plan.VALUE, "imputed_value")
 
 
@@ -131,7 +132,6 @@ def production_rejects(spark: SparkSession, data_dir: str, out_root: str | None
     """Publishes the cleaned table and the quarantine table of removed rows
     with their reasons in one run; returns the quarantine table. Both come
     from one checkpointed classification of the distinct raw rows."""
-    ensure_checkpoint_dir(spark)
     classified = plan.classify_distinct_rows(read_prod_readings(spark, data_dir), materialize=True)
     publish_table(plan.clean_from_classified(classified), table_dir(spark, "prod_readings_clean", out_root))
     target = table_dir(spark, "prod_readings_rejects", out_root)
@@ -153,18 +153,17 @@ def site_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_production_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboards.daily_production_totals(production_stages(spark, data_dir).dated)
+    return dashboards.daily_production_totals(production_stages(spark, data_dir, materialize=True).dated)
 
 
 def monthly_production_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboards.monthly_production_summary(production_stages(spark, data_dir).dated)
+    return dashboards.monthly_production_summary(production_stages(spark, data_dir, materialize=True).dated)
 
 
 def site_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboards.site_downtime(production_stages(spark, data_dir).dated)
+    return dashboards.site_downtime(production_stages(spark, data_dir, materialize=True).dated)
 
 
 def iterative_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     return outliers.iterative_trim(_validated(spark, data_dir), plan.VALUE, KEYS,
                                    max_broadcast_groups=plan.MAX_BROADCAST_GROUPS)

@@ -86,8 +86,8 @@ def production_stages(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PRODUCTS,
     broadcast.
 
     Lazily (the default) everything is one plan. With ``materialize`` the
-    validated readings are deduplicated once and checkpointed to the shared
-    checkpoint folder, which cuts the lineage and lets every later stage
+    validated readings are deduplicated once and written to the shared
+    working folder, which cuts the lineage and lets every later stage
     read them instead of deduplicating again; the per-group statistics are
     checkpointed too, and their row count decides whether per-group bounds
     and means are broadcast (at most ``max_broadcast_groups`` groups) or

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing and skew-join
 # splitting), UTC session time and no web UI.
@@ -54,24 +55,12 @@ def work_dir(spark: SparkSession) -> str:
     return local
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write into the shared working folder."""
-    folder = work_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{folder}/rdd-checkpoints")
-    return folder
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to the shared working folder and read back.
 
-
-def checkpointed(df):
-    """``df`` written to the shared checkpoint folder, with its lineage cut.
-
-    A reliable checkpoint computes its input once for the job and once more
-    to write the files unless the input is cached, so the input is cached
-    for the duration of the write and released afterwards; the returned
-    DataFrame reads the checkpoint files.
+    Cuts the lineage: later steps, and tasks rerun after an executor is lost,
+    read only the columns they need from the files.
     """
-    cached = df.persist()
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    path = f"{work_dir(df.sparkSession)}/intermediate/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -60,17 +60,14 @@ def latest_version(spark: SparkSession, table_dir: str, before: int | None = Non
     fs, jpath, jvm = _fs(spark, table_dir.rstrip("/"))
     if not fs.exists(jpath):
         return None
-    names = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)
-            ordinal = int(name[len(VERSION_PREFIX):].split("-", 1)[0])
-            if fs.exists(marker) and (before is None or ordinal < before):
-                names.append(name)
-    if not names:
-        return None
-    return f"{table_dir.rstrip('/')}/{max(names)}"
+    names = [status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()]
+    # Newest first, so that old versions cost no look at their marker.
+    for name in sorted((n for n in names if n.startswith(VERSION_PREFIX)), reverse=True):
+        ordinal = int(name[len(VERSION_PREFIX):].split("-", 1)[0])
+        if before is None or ordinal < before:
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{name}/{COMMIT_MARKER}")):
+                return f"{table_dir.rstrip('/')}/{name}"
+    return None
 
 
 def read_published(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:

@@ -3,9 +3,8 @@ and no full-table shuffle after the deduplication checkpoint."""
 
 import pytest
 
-from ledgerwell.jobs import accounts
+from ledgerwell.jobs import accounts, production
 from ledgerwell.plans import production as plan
-from ledgerwell.session import ensure_checkpoint_dir
 from ledgerwell.sources import read_prod_readings
 
 
@@ -34,10 +33,17 @@ def test_category_filter_reaches_the_scan(spark, small_dir):
 
 
 def test_cleaning_after_checkpoint_has_no_full_shuffle(spark, small_dir):
-    ensure_checkpoint_dir(spark)
     stages = plan.production_stages(read_prod_readings(spark, small_dir), materialize=True)
     text = _plan(stages.dated)
-    assert "FileScan" not in text
+    assert "prod_readings" not in text
     # Only the small statistics aggregates are shuffled; no exchange keys on the reading time.
     assert "hashpartitioning(production_date" not in text
     assert "SortMergeJoin" not in text
+
+
+@pytest.mark.parametrize("name", ["production_impute", "production_imputation_preview", "production_imputation_check",
+                                  "daily_production_totals", "monthly_production_summary", "site_downtime"])
+def test_readings_are_deduplicated_once(spark, small_dir, name):
+    """The deduplicated readings come from files, not from a second pass over the source."""
+    text = _plan(getattr(production, name)(spark, small_dir))
+    assert "prod_readings" not in text and "/intermediate/" in text

@@ -157,3 +157,19 @@ ODD_CASES = ["status_summary", "category_balances", "closure_rates", "product_mi
 @pytest.mark.parametrize("name", ODD_CASES)
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     _check(spark, odd_dir, name)
+
+
+@pytest.mark.parametrize(("job", "sql"), [
+    (accounts.approx_cohort_sizes, cohorts.EXACT_COHORT_SIZES_SQL),
+    (accounts.approx_unique_customers, """
+        SELECT account_category, COUNT(DISTINCT customer_id) FROM loan_accounts
+        WHERE account_category IN (SELECT unnest(?)) GROUP BY 1"""),
+])
+def test_approximate_counts_are_near_exact_ones(spark, small_dir, job, sql):
+    connection = duckdb.connect()
+    connection.execute(f"CREATE VIEW loan_accounts AS SELECT * FROM '{small_dir}/loan_accounts.parquet'")
+    values = [list(cross_sell.UNIQUE_CUSTOMER_CATEGORIES)] if "?" in sql else []
+    exact = {row[:-1]: row[-1] for row in connection.execute(sql, values).fetchall()}
+    found = {tuple(row)[:-1]: row[-1] for row in job(spark, small_dir).collect()}
+    assert exact and found.keys() == exact.keys()
+    assert all(found[key] == pytest.approx(count, rel=0.05, abs=1) for key, count in exact.items())
