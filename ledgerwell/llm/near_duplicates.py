@@ -6,6 +6,9 @@ order, signatures with a long common prefix stand next to each other and become
 candidates. A crowded region is cut where its signatures first differ further
 down, so it is compared at a greater depth. Candidates are confirmed on their
 full shingle sets.
+
+That joins most documents of a crowded region. Then all its pairs of documents
+that are still in different components are compared, in cells spread over tasks.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ BLOCK = 1024
 #: In a region with more members than this, each gets its nearest neighbours
 #: and the region's most central members as candidates, not all others. One
 #: with few close neighbours gets MARGINAL of them, as it may have but one link.
+#: Pairs left out are compared later, where their components are still apart.
 SMALL = 8
 NEAREST, MARGINAL, CENTRES = 3, 24, 4
 
@@ -67,7 +71,7 @@ def _forest(batches):
     hash, by which neighbours are compared."""
     shifts = np.arange(0, 64, 2, dtype=np.uint64)
     for batch in batches:
-        ids = batch.column(0).to_numpy()
+        ids, components = batch.column(0).to_numpy(), batch.column(2)
         values = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint16).reshape(-1, HASHES)
         bits = (values & np.uint16(3)).astype(np.uint64).reshape(len(ids), -1, 32) << shifts
         packed = np.bitwise_or.reduce(bits, axis=2).tobytes()
@@ -81,7 +85,8 @@ def _forest(batches):
             )
             place = mix(prefix ^ _ORDER_SALTS[tree]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(place), pa.array(rest.view(np.int64)), pa.array(ids), sketches], names=["prefix", "rest", "id", "sketch"])
+                [pa.array(place), pa.array(rest.view(np.int64)), pa.array(ids), sketches, components],
+                names=["prefix", "rest", "id", "sketch", "component"])
 
 
 def _different(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -158,6 +163,72 @@ def _neighbours(limit: int, usual: int):
     return compare
 
 
+def _cells(batches):
+    """Ids, components, guest marks and sketches of each cell of a sorted partition."""
+    carried = None
+    for batch in batches:
+        rows = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(4)]
+        rows.append(np.frombuffer(b"".join(batch.column(4).to_pylist()), dtype=np.uint64).reshape(len(rows[0]), -1))
+        if carried is not None:
+            rows = [np.concatenate(x) for x in zip(carried, rows, strict=True)]
+        heads = np.flatnonzero(np.concatenate([[True], rows[0][1:] != rows[0][:-1]]))
+        for a, b in zip(heads[:-1], heads[1:], strict=True):
+            yield [x[a:b] for x in rows[1:]]
+        carried = [x[heads[-1] :] for x in rows]
+    if carried is not None:
+        yield carried[1:]
+
+
+def _across(limit: int):
+    """Pairs of a guest and another row of its cell that may be linked and are
+    in different components."""
+    def compare(batches):
+        for ids, components, guests, sketches in _cells(batches):
+            left, right = np.flatnonzero(guests), np.flatnonzero(~guests)
+            differ = np.zeros((len(left), len(right)), dtype=np.int64)
+            for word in range(sketches.shape[1]):
+                differ += _different(sketches[left, None, word, None], sketches[None, right, word, None])
+            i, j = np.nonzero((differ <= limit) & (components[left, None] != components[None, right]))
+            if len(i):
+                a, b = ids[left[i]], ids[right[j]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(differ[i, j])], names=["a", "b", "apart"])
+
+    return compare
+
+
+def _forest_of(classes: DataFrame) -> DataFrame:
+    return classes.select("id", "signature", "component").mapInArrow(_forest, "prefix long, rest long, id long, sketch binary, component long")
+
+
+def _still_apart(classes: DataFrame, components: DataFrame, limit: int) -> DataFrame:
+    """All candidate pairs of crowded regions between different components.
+
+    A region's guests are its members outside its largest component. Each pair
+    that matters has a guest, so guests are compared with all members, and a
+    region of one component costs nothing. Guests and members are both dealt
+    into blocks, and each pair of blocks is a cell of its own.
+    """
+    of = components.select(F.col("node").alias("id"), "component")
+    placed = _forest_of(classes.join(of, "id", "left").withColumn("component", F.coalesce("component", "id"))).drop("rest")
+    mixed = (
+        placed.groupBy("prefix").agg(F.count("*").alias("size"), F.min("component").alias("least"), F.max("component").alias("most"))
+        .filter((F.col("size") > SMALL) & (F.col("least") != F.col("most"))).select("prefix", "size")
+    )
+    members = saved(placed.join(mixed, "prefix"), "crowded")
+    largest = members.groupBy("prefix", "component").count().groupBy("prefix").agg(F.max(F.struct("count", "component")).alias("largest"))
+    members = members.join(largest, "prefix").select(
+        "prefix", "id", "component", "sketch", (F.col("component") != F.col("largest.component")).alias("guest"),
+        F.ceil(F.col("size") / BLOCK).alias("blocks"), F.ceil((F.col("size") - F.col("largest.count")) / BLOCK).alias("guest_blocks"))
+    block = lambda count: F.pmod(F.xxhash64("id"), count)
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    row = [F.xxhash64("prefix", "guest_block", "block").alias("cell"), "id", "component", "guest", "sketch"]
+    hosts = members.withColumn("guest", F.lit(False)).withColumn("block", block("blocks")).withColumn("guest_block", every("guest_blocks"))
+    guests = members.filter("guest").withColumn("guest_block", block("guest_blocks")).withColumn("block", every("blocks"))
+    cells = hosts.select(*row).unionByName(guests.select(*row)).repartition("cell").sortWithinPartitions("cell")
+    return cells.mapInArrow(_across(limit), "a long, b long, apart long")
+
+
 def _linked(percent: int):
     """Whether two shingle sets have at least this Jaccard similarity."""
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -191,8 +262,13 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return both.filter(F.arrow_udf(_linked(percent), "boolean")("left", "right")).select(F.col("a").alias("u"), F.col("b").alias("v"))
 
 
-def _components_of(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(node, component) of the confirmed links among ``candidates``.
+def _tree(components: DataFrame) -> DataFrame:
+    return components.filter("node != component").select(F.col("node").alias("u"), F.col("component").alias("v"))
+
+
+def _components_of(candidates: DataFrame, sets: DataFrame, percent: int, known: DataFrame | None = None) -> DataFrame:
+    """(node, component) of the confirmed links among ``candidates``, added to
+    the ``known`` components.
 
     First each document's closest candidates are confirmed. Then only pairs
     whose documents are still apart need a look, which spares large groups of
@@ -200,14 +276,14 @@ def _components_of(candidates: DataFrame, sets: DataFrame, percent: int) -> Data
     """
     ends = candidates.select("a", "b", F.explode(F.array("a", "b")).alias("end"), "apart")
     closest = ends.groupBy("end").agg(F.min(F.struct("apart", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
-    first = saved(connected_components(_confirmed(closest, sets, percent)), "components")
+    links = _confirmed(closest, sets, percent)
+    first = saved(connected_components(links if known is None else links.unionByName(_tree(known))), "components")
     of = lambda column: first.select(F.col("node").alias(column), F.col("component").alias(f"of_{column}"))
     apart = (
         candidates.join(of("a"), "a", "left").join(of("b"), "b", "left")
         .filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
     )
-    tree = first.filter("node != component").select(F.col("node").alias("u"), F.col("component").alias("v"))
-    return connected_components(_confirmed(apart, sets, percent).unionByName(tree))
+    return connected_components(_confirmed(apart, sets, percent).unionByName(_tree(first)))
 
 
 def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5,
@@ -228,15 +304,23 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     full = sketched.filter("n_shingles > 0 and id is not null")
     classes = full.groupBy("digest").agg(F.min(F.struct("id", "signature")).alias("first")).select("digest", "first.*")
     classes = saved(classes, "classes")
-    forest = classes.select("id", "signature").mapInArrow(_forest, "prefix long, rest long, id long, sketch binary")
+    forest = _forest_of(classes.withColumn("component", F.col("id"))).drop("component")
+    limit, usual = _differences(percent / 100)
     ordered = forest.repartitionByRange("prefix", "rest").sortWithinPartitions("prefix", "rest")
-    found = ordered.mapInArrow(_neighbours(*_differences(percent / 100)), "a long, b long, apart long")
-    candidates = saved(found.groupBy("a", "b").agg(F.min("apart").alias("apart")), "candidates")
-
-    involved = candidates.select(F.explode(F.array("a", "b")).alias(doc_id)).distinct()
-    texts = docs.select(F.col(doc_id).cast("long").alias(doc_id), F.coalesce(F.col(text), F.lit("")).alias("text")).join(involved, doc_id, "left_semi")
-    sets = saved(texts.select(F.col(doc_id).alias("id"), F.arrow_udf(_shingle_sets(words), "binary")("text").alias("shingles")).distinct(), "shingles")
-    components = saved(_components_of(candidates, sets, percent), "components")
+    found = ordered.mapInArrow(_neighbours(limit, usual), "a long, b long, apart long")
+    nearest = lambda pairs: pairs.groupBy("a", "b").agg(F.min("apart").alias("apart"))
+    candidates = saved(nearest(found), "candidates")
+
+    def shingle_sets(pairs: DataFrame) -> DataFrame:
+        involved = pairs.select(F.explode(F.array("a", "b")).alias(doc_id)).distinct()
+        texts = docs.select(F.col(doc_id).cast("long").alias(doc_id), F.coalesce(F.col(text), F.lit("")).alias("text")).join(involved, doc_id, "left_semi")
+        return saved(texts.select(F.col(doc_id).alias("id"), F.arrow_udf(_shingle_sets(words), "binary")("text").alias("shingles")).distinct(), "shingles")
+
+    components = saved(_components_of(candidates, shingle_sets(candidates), percent), "components")
+    # Candidates whose documents are still apart were compared and are no links.
+    others = saved(nearest(_still_apart(classes, components, limit)).join(candidates, ["a", "b"], "left_anti"), "candidates")
+    if not others.isEmpty():
+        components = saved(_components_of(others, shingle_sets(others), percent, components), "components")
 
     named = classes.select("digest", F.col("id").alias("node")).join(components, "node", "left")
     smallest = named.select("digest", F.coalesce("component", "node").alias("component"))

@@ -56,6 +56,17 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
         i: (len(sets[i]), group[i], group[i] == i) for i in range(len(texts))}
 
 
+def test_near_duplicates_find_the_only_link_of_two_families(spark):
+    # Of all pairs between the families only the two bridging texts reach 0.8,
+    # and each has nearer neighbours in its own family.
+    base = [f"w11x{i}" for i in range(400)]
+    changed = lambda places, own=None: " ".join("new" + w if i in places else "own" + w if i == own else w for i, w in enumerate(base))
+    other = set(range(5, 385, 30))
+    texts = [changed(set(), 10 + 9 * i) for i in range(40)] + [changed(other, 12 + 9 * i) for i in range(40)]
+    rows = near_duplicates.find_near_duplicates(_frame(spark, [*texts, changed({5}), changed(other - {35})]), words=4).collect()
+    assert {r.component_id for r in rows} == {0}
+
+
 def test_packing_keeps_every_token_once(spark):
     texts = [*ODD, *_texts(30, 2), "word " * 500]
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
