@@ -6,7 +6,8 @@ corpus estimates how reliable each labeller is, which turns votes into
 posterior labels. A linear scorer over hashed features then learns from the
 posterior labels of a bounded sample and scores every document. Where people
 have judged some documents, their verdicts stand in place of the estimates, so
-the scorer also learns abuse in words that no list holds.
+the scorer also learns abuse in words that no list holds. A fixed share of the
+sample is kept for documents that nobody has judged, however many are.
 
 Two questions are judged this way, each with its own labellers: is the text
 well-formed prose, and is it free of abuse.
@@ -47,13 +48,15 @@ FEATURES = 1 << 19
 #: Beside whole words, the scorer sees their first bytes, which inflected and
 #: compound forms have in common.
 STEM_BYTES = (4, 6)
+#: Share of the sample kept for documents without a verdict, if there are enough.
+UNJUDGED_SHARE = 0.25
 _FIRST_WORD_FEATURE = 1024
 
 
 @dataclass(frozen=True)
 class QualitySettings:
-    #: Most documents the linear scorer is fitted on, those that people have
-    #: labelled first; all documents are scored.
+    #: Most documents the linear scorer is fitted on. Those that people have
+    #: judged come first, up to the share kept for others; all are scored.
     sample_rows: int = 4000
     #: A document is accepted when each question's score reaches this.
     threshold: float = 0.5
@@ -223,15 +226,19 @@ def _voted(docs: DataFrame, doc_id: str, text: str, labels: DataFrame | None) ->
 
 
 def _sampled(voted: DataFrame, judged: int, others: int, size: int) -> DataFrame:
-    """At most ``size`` documents of different texts, judged ones first, chosen
-    by the hash of their text."""
+    """At most ``size`` documents of different texts, chosen by the hash of
+    their text: judged ones first, but UNJUDGED_SHARE of them are others."""
+    kept = min(int(size * UNJUDGED_SHARE), others)
+    wanted_judged, wanted_others = size - kept, max(size - judged, kept)
+
     def within(wanted: int, rows: int) -> Column:
         share = min(1.0, 1.5 * wanted / max(rows, 1))
         return F.col("place").between(-(2**63), int(share * (2**64 - 2**12)) - 2**63)
 
-    chosen = voted.filter(F.when(F.col("judged"), within(size, judged)).otherwise(within(max(size - judged, 0), others)))
+    chosen = voted.filter(F.when(F.col("judged"), within(wanted_judged, judged)).otherwise(within(wanted_others, others)))
     rows = chosen.groupBy("place").agg(F.min(F.struct((~F.col("judged")).alias("late"), "id", "votes")).alias("first"))
-    return rows.orderBy("first.late", "place").limit(size).select("place", "first.id", "first.votes")
+    first = lambda late, count: rows.filter(F.col("first.late") == late).orderBy("place").limit(count)
+    return first(False, wanted_judged).unionByName(first(True, wanted_others)).select("place", "first.id", "first.votes")
 
 
 def fit_quality_model(docs: DataFrame, text: str = "text", settings: QualitySettings = QualitySettings(),

@@ -178,6 +178,13 @@ def test_quality_agrees_with_held_out_labels(spark, documents):
     assert quality.classify_quality(_empty(spark)).count() == 0
 
 
+def test_quality_sample_keeps_unjudged_documents(spark):
+    rows = [(i, (i * 0x9E3779B97F4A7C15 + 2**63) % 2**64 - 2**63, "judged" if i < 900 else "estimated", i < 900) for i in range(1800)]
+    voted = spark.createDataFrame(rows, "id long, place long, votes string, judged boolean")
+    sample = Counter(row.votes for row in quality._sampled(voted, 900, 900, 200).collect())
+    assert sample == {"judged": 150, "estimated": 50}
+
+
 def test_quality_learns_words_that_people_reject(spark):
     # Invented words; "grumpf" and its compounds stand for abuse no list holds.
     texts = _texts(300, 8)
