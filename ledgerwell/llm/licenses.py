@@ -3,6 +3,7 @@
 Every line, paragraph and whole text is compared with licence templates by the
 Dice coefficient of their word pairs. A coefficient of at least ``threshold``
 is only possible between sizes of a bounded ratio, which prunes most templates.
+Notices inside longer passages are found in windows of each template's length.
 """
 
 from __future__ import annotations
@@ -55,6 +56,36 @@ def _templates(spark, templates: list[tuple[str, str]]) -> DataFrame:
     return pairs.withColumn("template_size", F.size("pairs"))
 
 
+def _within(texts: DataFrame, wanted: DataFrame, threshold: float) -> DataFrame:
+    """(id, dice, license) of notices anywhere in a text.
+
+    The best window of a template's length starts at one of its pairs. Only
+    starts followed closely enough by others can reach the threshold. Of
+    overlapping windows the closest one counts.
+    """
+    numbered = texts.select("id", F.monotonically_increasing_id().alias("number"), _words(F.col("text")).alias("words"))
+    pairs = numbered.filter(F.size("words") > 1).select("id", "number", F.posexplode(_pairs("words")).alias("position", "pair"))
+    of = ["id", "number", "template", "license", "template_size"]
+    need = F.ceil(F.col("template_size") * threshold - 1e-9).cast("int")
+    hits = (
+        pairs.join(wanted, "pair").groupBy(*of).agg(F.collect_list(F.struct("position", "pair", "times")).alias("hits"))
+        .withColumn("need", need).filter(F.size("hits") >= F.col("need")).withColumn("hits", F.array_sort("hits"))
+    )
+    starts = F.expr("filter(sequence(0, size(hits) - need), i -> hits[i + need - 1].position < hits[i].position + template_size)")
+    windows = hits.withColumn("start", F.explode(starts)).select(
+        *of, F.expr("hits[start].position").alias("first"), F.explode(F.expr("slice(hits, start + 1, template_size)")).alias("hit"))
+    inside = windows.filter("hit.position < first + template_size").groupBy(*of, "first", "hit.pair", "hit.times").count()
+    alike = (
+        inside.groupBy(*of, "first").agg(F.sum(F.least("count", "times")).alias("common"))
+        .withColumn("dice", F.col("common") / F.col("template_size")).filter(F.col("dice") >= threshold)
+    )
+    found = alike.groupBy("id", "number").agg(
+        F.sort_array(F.collect_list(F.struct("dice", "license", "first", (F.col("first") + F.col("template_size")).alias("end"))), asc=False).alias("found"))
+    apart = F.expr("""aggregate(found, slice(found, 1, 0), (kept, x) ->
+        if(exists(kept, y -> y.first < x.end and x.first < y.end), kept, concat(kept, array(x))))""")
+    return found.select("id", F.explode(apart).alias("best")).select("id", "best.dice", "best.license")
+
+
 def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", templates: list[tuple[str, str]] | None = None,
                   threshold: float = THRESHOLD) -> DataFrame:
     """One row per document: its id, ``licenses`` (an array of ``license`` and
@@ -92,6 +123,7 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", t
     alike = shared.withColumn("dice", 2 * F.col("common") / (F.col("size") + F.col("template_size"))).filter(F.col("dice") >= threshold)
     # Licences whose notices differ in a word are told apart by the closer one.
     closest = alike.groupBy("id", "number").agg(F.max(F.struct("dice", "license")).alias("best")).select("id", "best.*")
+    closest = closest.unionByName(_within(texts, wanted, threshold))
     best = closest.groupBy("id", "license").agg(F.max("dice").alias("dice")).groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("license", "dice"))).alias("licenses"))
     found = docs.select(F.col(doc_id).alias("id")).join(best, "id", "left")

@@ -128,6 +128,13 @@ def test_licenses_are_found_by_notice(spark):
     assert {r.doc_id: [x.license for x in r.licenses] for r in rows} == {0: ["MIT"], 1: ["GPL-2.0"], 2: [], 3: [], 4: []}
 
 
+def test_licenses_are_found_inside_longer_lines(spark):
+    notice = "This work is licensed under the GNU General Public License, version 2."
+    texts = ["Copyright 2020 Foo. Released under the MIT License.", f"{'some prose ' * 50}{notice} {'more prose ' * 50}", "some prose " * 50]
+    rows = licenses.find_licenses(_frame(spark, texts)).collect()
+    assert {r.doc_id: [(x.license, x.dice) for x in r.licenses] for r in rows} == {0: [("MIT", 1.0)], 1: [("GPL-2.0", 1.0)], 2: []}
+
+
 def test_fingerprints_estimate_overlap():
     import pyarrow as pa
 
