@@ -20,3 +20,19 @@ def iso_date(text: Column | str, name: str | None = None) -> Column:
     parsed = F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
     failure = F.raise_error(F.concat(F.lit(f"malformed {label}: '"), text, F.lit("'"))).cast("date")
     return F.when(text != F.lit(""), F.coalesce(parsed, failure))
+
+
+DAY_FIRST_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
+
+
+def day_first_date(text: Column | str) -> Column:
+    """Parse ``DD-MM-YYYY`` text into a date; null for null, ``''`` and any
+    other text, which ``is_no_day_first_date`` tells apart."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(DAY_FIRST_PATTERN), F.try_to_date(text, "dd-MM-yyyy"))
+
+
+def is_no_day_first_date(text: Column | str) -> Column:
+    """True for text that is neither empty nor a calendar date ``DD-MM-YYYY``."""
+    text = F.col(text) if isinstance(text, str) else text
+    return text.isNotNull() & (text != F.lit("")) & day_first_date(text).isNull()

@@ -6,9 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwell.jobs._paths import table_dir
-from ledgerwell.operators import cohorts, cross_sell, portfolio, segments
+from ledgerwell.operators import campaigns, cohorts, cross_sell, portfolio, segments
+from ledgerwell.plans import accounts as plan
 from ledgerwell.plans.ingest import type_accounts
-from ledgerwell.sources import publish_table, read_loan_accounts, read_published
+from ledgerwell.session import checkpointed
+from ledgerwell.sources import (
+    Release,
+    publish_table,
+    read_account_updates,
+    read_loan_accounts,
+    read_published,
+    read_released,
+)
 from ledgerwell.sources.schemas import TYPED_ACCOUNTS_SCHEMA
 
 
@@ -21,6 +30,44 @@ def ingest_loan_accounts(spark: SparkSession, data_dir: str, out_root: str | Non
     return read_published(spark, target, TYPED_ACCOUNTS_SCHEMA)
 
 
+def _release_with_rejects(spark: SparkSession, accepted: DataFrame, rejected: DataFrame, target: str) -> DataFrame:
+    """Publishes an account table and its quarantine table together and
+    returns the account table."""
+    with Release(spark, target) as release:
+        release.write("rejects", rejected)
+        release.write("accounts", accepted)
+    return read_released(spark, target, "accounts")
+
+
+def clean_accounts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Publishes the cleaned accounts together with a quarantine table of the
+    rejected ones and their reasons; returns the cleaned accounts. A failed
+    run leaves both previous tables current."""
+    classified = checkpointed(plan.classify_accounts(read_loan_accounts(spark, data_dir)))
+    accepted = classified.where(F.col("reason").isNull()).drop("reason")
+    rejected = classified.where(F.col("reason").isNotNull())
+    return _release_with_rejects(spark, accepted, rejected, table_dir(spark, "accounts_clean", out_root))
+
+
+def apply_account_updates(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Publishes the account table brought up to date by a delivery of changed
+    and new accounts, together with a quarantine table of the rejected updates
+    and their reasons; returns the account table."""
+    accounts = type_accounts(read_loan_accounts(spark, data_dir))
+    updates = plan.classify_updates(read_account_updates(spark, data_dir))
+    valid = updates.where(F.col("reason").isNull()).drop("reason")
+    return _release_with_rejects(spark, plan.apply_updates(accounts, valid), updates.where(F.col("reason").isNotNull()),
+                                 table_dir(spark, "accounts_updated", out_root))
+
+
+def campaign_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaigns.campaign_offers(plan.clean_accounts(read_loan_accounts(spark, data_dir)))
+
+
+def product_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaigns.product_transitions(plan.clean_accounts(read_loan_accounts(spark, data_dir)))
+
+
 def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.status_summary(read_loan_accounts(spark, data_dir))
 

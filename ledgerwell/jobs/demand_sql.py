@@ -40,6 +40,31 @@ FULL OUTER JOIN (SELECT * FROM d WHERE location IS NOT NULL AND product_type IS
   ON p.production_date = d.demand_date AND p.location = d.location AND p.product_type = d.product_type
 """
 
+SUPPLY_SHORTFALL_PERIODS_SQL = f"""
+WITH short AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY location, product_type ORDER BY day) AS INTEGER) AS run
+  FROM ({DAILY_SUPPLY_DEMAND_SQL}) WHERE net < 0
+)
+SELECT location, product_type, MIN(day) AS start_day, MAX(day) AS end_day, COUNT(*) AS days,
+       SUM(demand_total - production_total) AS total_shortfall, arg_min(day, (net, day)) AS worst_day
+FROM short GROUP BY location, product_type, run
+"""
+
+CONFORMED_READINGS_SQL = f"""
+WITH readings AS (
+  SELECT 'production' AS kind, production_date AS reading_time, production_level AS level, location, product_type
+  FROM prod_readings
+  UNION ALL SELECT 'demand', demand_date, demand_level, location, product_type FROM demand_readings
+), spellings AS (
+  SELECT lower(rtrim(location, ' ')) AS site, location AS spelling
+  FROM readings WHERE location IS NOT NULL GROUP BY location
+  QUALIFY row_number() OVER (PARTITION BY site ORDER BY COUNT(*) DESC, location) = 1
+)
+SELECT DISTINCT kind, reading_time, level, spelling AS location, name AS product_type
+FROM readings JOIN (SELECT unnest([{ALLOWED.strip("()")}]) AS name) ON lower(rtrim(product_type, ' ')) = lower(name)
+LEFT JOIN spellings ON lower(rtrim(location, ' ')) = site
+"""
+
 DEMAND_VALIDATION_REPORT_SQL = f"""
 SELECT *,
        product_type IS NOT NULL AND product_type NOT IN {ALLOWED} AS invalid_product_type,

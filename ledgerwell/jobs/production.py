@@ -139,6 +139,11 @@ def production_rejects(spark: SparkSession, data_dir: str, out_root: str | None
     return read_published(spark, target)
 
 
+def production_removed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings removed as outliers, each once, with the limit it broke."""
+    return plan.removed_outliers(production_stages(spark, data_dir, materialize=True).product_not_null)
+
+
 def production_cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.production_cleaning_counts(read_prod_readings(spark, data_dir))
 

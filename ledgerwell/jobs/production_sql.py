@@ -157,6 +157,20 @@ UNION ALL
 SELECT *, 'null_location' FROM kept WHERE location IS NULL
 """
 
+PRODUCTION_REMOVED_OUTLIERS_SQL = "WITH" + _VALIDATED + """,
+limits AS (
+  SELECT product_type, MIN(mean + 1.96 * std_dev) AS upper_limit, MAX(mean - 1.96 * std_dev) AS lower_limit
+  FROM stats WHERE std_dev > 0 GROUP BY product_type
+)
+SELECT v.production_date, v.production_level, v.location, v.product_type,
+       CASE WHEN v.production_level > upper_limit THEN upper_limit END AS broken_upper_limit,
+       CASE WHEN v.production_level < lower_limit THEN lower_limit END AS broken_lower_limit,
+       CASE WHEN s.std_dev > 0 THEN (v.production_level - s.mean) / s.std_dev END AS own_zscore
+FROM validated v JOIN limits l USING (product_type)
+JOIN stats s ON s.product_type = v.product_type AND s.location = v.location
+WHERE v.production_level > upper_limit OR v.production_level < lower_limit
+"""
+
 PRODUCTION_CLEANING_COUNTS_SQL = _CLEAN + f"""
 SELECT CAST(1 AS INTEGER) AS stage_order, 'raw' AS stage, (SELECT COUNT(*) FROM prod_readings) AS row_count
 UNION ALL SELECT 2, 'deduplicated', (SELECT COUNT(*) FROM dedup)

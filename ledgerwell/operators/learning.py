@@ -122,7 +122,9 @@ def next_product_propensity(accounts: DataFrame, reg_param: float = 0.01) -> Dat
 
 def customer_segment_clusters(accounts: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """K-means segments of customers over their holdings and credit,
-    balance and tenure profile (features scaled to unit variance)."""
+    balance and tenure profile (features scaled to unit variance). Spellings
+    of one product count as that product."""
+    accounts = accounts.withColumn("account_category", product_name(F.col("account_category")))
     # Fitting reads the features once per stage and per k-means pass.
     features = checkpointed(customer_features(accounts))
     model = Pipeline(stages=[*_feature_stages("categories"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -83,6 +83,27 @@ def daily_supply_demand(production_daily: DataFrame, demand_daily: DataFrame) ->
             .withColumn("net", F.col("production_total") - F.col("demand_total")))
 
 
+def supply_shortfall_periods(supply_demand: DataFrame) -> DataFrame:
+    """Unbroken runs of days on which a site's demand for a product exceeded
+    its production, from ``daily_supply_demand``.
+
+    Days of one run are consecutive calendar dates; a date without a row, or
+    one whose net is null or not negative, ends it. ``worst_day`` is the date
+    with the largest shortfall, the earliest of equal ones. The window orders
+    one row per calendar day, site and product, so no group grows with the
+    number of readings.
+    """
+    keys = ["location", "product_type"]
+    short = supply_demand.where(F.col("net") < 0)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("day"))
+    # Consecutive dates less their consecutive places give one date per run.
+    runs = short.withColumn("_run", F.date_sub("day", place)).groupBy(*keys, "_run")
+    return runs.agg(
+        F.min("day").alias("start_day"), F.max("day").alias("end_day"), F.count(F.lit(1)).alias("days"),
+        F.sum(F.col("demand_total") - F.col("production_total")).alias("total_shortfall"),
+        F.min(F.struct("net", "day"))["day"].alias("worst_day")).drop("_run")
+
+
 def site_outlier_rates(own_group_scores: DataFrame) -> DataFrame:
     """Per product and site: readings, readings with a z-score, outliers and
     the outlier share, from own-group z-scores."""

@@ -200,6 +200,33 @@ def production_rejects(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PRODUCTS
     return rejects_from_classified(classify_distinct_rows(raw, allowed, threshold, match_on), copies_per_chunk)
 
 
+def removed_outliers(validated: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Each reading that outlier removal takes from the validated readings,
+    once, with the limits it broke and its z-score at its own site.
+
+    A product's limits are the tightest ``mean +- threshold * std_dev`` among
+    its sites. ``broken_upper_limit`` and ``broken_lower_limit`` hold the limit
+    the level is beyond, else null. ``own_zscore`` is null at a site without a
+    positive deviation. Which readings are removed is decided as in
+    ``production_stages``, so these rows and the ones kept there are all
+    validated readings. Only removed readings are joined to site statistics.
+    """
+    keys = list(GROUP_KEYS)
+    stats = checkpointed(with_thresholds(group_stats(validated, VALUE, keys), threshold))
+    spread = F.when(F.col("std_dev") > 0, F.col("std_dev")) * threshold
+    limits = stats.groupBy(*PRODUCT_ONLY).agg(
+        F.max("_lo").alias("_lo"), F.min("_hi").alias("_hi"),
+        F.min(F.col("mean") + spread).alias("_upper"), F.max(F.col("mean") - spread).alias("_lower"))
+    x = F.col(VALUE)
+    # One row per product, of which there are few after validation.
+    removed = validated.join(F.broadcast(limits), list(PRODUCT_ONLY)).where(outlier_flag(VALUE, keys))
+    scored = removed.join(stats.select(*keys, "mean", "std_dev"), keys, "left")
+    return scored.select(
+        *validated.columns, F.when(x >= F.col("_hi"), F.col("_upper")).alias("broken_upper_limit"),
+        F.when(x <= F.col("_lo"), F.col("_lower")).alias("broken_lower_limit"),
+        F.when(F.col("std_dev") > 0, (x - F.col("mean")) / F.col("std_dev")).alias("own_zscore"))
+
+
 def production_cleaning_counts(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PRODUCTS,
                                threshold: float = DEFAULT_THRESHOLD,
                                match_on: Sequence[str] = PRODUCT_ONLY) -> DataFrame:

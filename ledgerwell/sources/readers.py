@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwell.sources.schemas import (
+    ACCOUNT_UPDATES_SCHEMA,
     DEMAND_READINGS_SCHEMA,
     LOAN_ACCOUNTS_SCHEMA,
     PROD_READINGS_SCHEMA,
@@ -27,6 +28,11 @@ def read_loan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, table_path(data_dir, "loan_accounts"), LOAN_ACCOUNTS_SCHEMA)
 
 
+def read_account_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery of changed and new accounts ``account_updates``."""
+    return _read(spark, table_path(data_dir, "account_updates"), ACCOUNT_UPDATES_SCHEMA)
+
+
 def read_prod_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw production readings ``prod_readings``."""
     return _read(spark, table_path(data_dir, "prod_readings"), PROD_READINGS_SCHEMA)

@@ -29,6 +29,11 @@ TYPED_ACCOUNTS_SCHEMA = T.StructType(
     + [T.StructField("opening_date", T.DateType()), T.StructField("closed_date", T.DateType())]
 )
 
+# Changed and new account records, in arrival order; dates are DD-MM-YYYY text.
+ACCOUNT_UPDATES_SCHEMA = T.StructType(
+    [T.StructField("update_no", T.LongType()), T.StructField("account_id", T.LongType())]
+    + LOAN_ACCOUNTS_SCHEMA.fields[1:])
+
 # Production meter readings, in arrival order; no key.
 PROD_READINGS_SCHEMA = T.StructType([
     T.StructField("production_date", T.TimestampNTZType()),

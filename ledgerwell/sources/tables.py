@@ -47,13 +47,18 @@ def publish_table(df: DataFrame, table_dir: str, version: str | None = None,
     try:
         writer.parquet(path)
     except Exception:
-        fs, jpath, _ = _fs(spark, path)
-        if fs.exists(jpath):
-            fs.delete(jpath, True)
+        delete_version(spark, path)
         raise
     return path
 
 
+def delete_version(spark: SparkSession, path: str) -> None:
+    """Remove a version that the calling run wrote itself."""
+    fs, jpath, _ = _fs(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
+
+
 def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
     """Path of the newest committed version of a table, or None. With
     ``before``, only versions whose ordinal is smaller count."""

@@ -10,10 +10,11 @@ from collections import Counter
 import duckdb
 import pytest
 
-from ledgerwell.jobs import accounts, demand, production
+from ledgerwell.jobs import accounts, dashboard, demand, production
 from ledgerwell.jobs import demand_sql as dsql
 from ledgerwell.jobs import production_sql as psql
-from ledgerwell.operators import cohorts, cross_sell, portfolio, segments
+from ledgerwell.operators import campaigns, cohorts, cross_sell, portfolio, segments
+from ledgerwell.plans import accounts as account_plan
 
 CASES = {
     "ingest_loan_accounts": (accounts.ingest_loan_accounts, accounts.INGEST_LOAN_ACCOUNTS_SQL),
@@ -40,6 +41,13 @@ CASES = {
                                    cross_sell.FEWEST_EXCELLENT_CUSTOMERS_SQL),
     "segment_closure_rate": (accounts.segment_closure_rate, portfolio.SEGMENT_CLOSURE_RATE_SQL),
     "category_pair_affinity": (accounts.category_pair_affinity, cross_sell.CATEGORY_PAIR_AFFINITY_SQL),
+    "clean_accounts": (accounts.clean_accounts, account_plan.CLEAN_ACCOUNTS_SQL),
+    "apply_account_updates": (accounts.apply_account_updates, account_plan.APPLY_ACCOUNT_UPDATES_SQL),
+    "campaign_offers": (accounts.campaign_offers, campaigns.CAMPAIGN_OFFERS_SQL),
+    "product_transitions": (accounts.product_transitions, campaigns.PRODUCT_TRANSITIONS_SQL),
+    "production_removed_outliers": (production.production_removed_outliers, psql.PRODUCTION_REMOVED_OUTLIERS_SQL),
+    "supply_shortfall_periods": (dashboard.supply_shortfall_periods, dsql.SUPPLY_SHORTFALL_PERIODS_SQL),
+    "conformed_readings": (dashboard.conformed_readings, dsql.CONFORMED_READINGS_SQL),
     "production_duplicates": (production.production_duplicates, psql.PRODUCTION_DUPLICATES_SQL),
     "production_dedup": (production.production_dedup, psql.PRODUCTION_DEDUP_SQL),
     "production_invalid_types": (production.production_invalid_types, psql.PRODUCTION_INVALID_TYPES_SQL),
@@ -129,7 +137,7 @@ def bags_match(got, want) -> bool:
 
 def _duck(data_dir):
     con = duckdb.connect()
-    for t in ("loan_accounts", "prod_readings", "demand_readings"):
+    for t in ("loan_accounts", "account_updates", "prod_readings", "demand_readings"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con
 
@@ -147,7 +155,9 @@ def test_matches_reference_sql_small(spark, small_dir, name):
     _check(spark, small_dir, name)
 
 
-ODD_CASES = ["status_summary", "category_balances", "closure_rates", "product_mix", "cohort_retention",
+ODD_CASES = ["clean_accounts", "apply_account_updates", "campaign_offers", "product_transitions",
+             "production_removed_outliers", "supply_shortfall_periods", "conformed_readings",
+             "status_summary", "category_balances", "closure_rates", "product_mix", "cohort_retention",
              "account_combinations", "next_products", "category_pair_affinity", "production_duplicates",
              "production_drop_outliers", "production_outliers", "clean_production", "production_rejects",
              "production_cleaning_counts", "clean_demand", "daily_supply_demand", "cohort_retention_curve",
