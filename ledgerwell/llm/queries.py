@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwell.llm import contamination, language_model, languages, licenses, near_duplicates, packing, quality
+from ledgerwell.llm import (
+    byte_pairs, contamination, language_model, languages, licenses, near_duplicates, packing, quality, search,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +70,16 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _fold("doc_id", 7) == 2
     scored = language_model.score_texts(_table(spark, data_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    ids = byte_pairs.encode_documents(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return ids.select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that share most rare terms with each benchmark item."""
+    return search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
