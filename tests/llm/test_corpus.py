@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -67,6 +68,45 @@ def test_near_duplicates_find_the_only_link_of_two_families(spark):
     assert {r.component_id for r in rows} == {0}
 
 
+def test_large_unlinked_families_stay_apart(spark, monkeypatch):
+    # Texts of different families have up to three quarters of their shingles
+    # in common, which their signatures can't tell from a link.
+    base = [f"w11x{i}" for i in range(600)]
+    other = set(range(5, 600, 32))
+    texts = []
+    for family in (set(), other):
+        for i in range(700):
+            texts.append(" ".join("new" + w if k in family else f"own{i}{w}" if k == (7 * i) % 600 else w for k, w in enumerate(base)))
+    rows = near_duplicates.find_near_duplicates(_frame(spark, texts), words=4).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: 0 if i < 700 else 700 for i in range(1400)}
+
+
+def test_joining_returns_a_link_per_joined_component():
+    linked = lambda row: np.arange(60) % 3 == row % 3
+    edges = near_duplicates._joining(np.arange(60) + 100, linked).to_pylist()
+    assert sorted((e["u"], e["v"]) for e in edges) == [(100 + i, 100 + i % 3) for i in range(3, 60)]
+    # A guest joins two components, links between others don't count.
+    guests = np.arange(60) == 4
+    assert near_duplicates._joining(np.arange(60) // 30, lambda row: np.arange(60) == 40, guests).to_pylist() == [{"u": 1, "v": 0}]
+
+
+def test_sets_in_several_parts_link_as_in_one(spark, monkeypatch):
+    # Pairs alone are similar, so nearly every link crosses two parts.
+    monkeypatch.setattr(near_duplicates, "CELL_SHINGLES", 2000)
+    base = [f"w{i}" for i in range(100)]
+    changed = lambda i: " ".join(f"own{i}{w}" if k % 10 == i % 10 and k // 10 < 4 else w for k, w in enumerate(base))
+    texts = [changed(i // 2) + (" end" if i % 2 else "") for i in range(120)]
+    sets = [_shingles(text, 4) for text in texts]
+    group = list(range(len(texts)))
+    for _ in range(5):
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if 100 * len(a & b) >= 80 * len(a | b):
+                    group[i] = group[j] = min(group[i], group[j])
+    rows = near_duplicates.find_near_duplicates(_frame(spark, texts), words=4).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(group)) and len(set(group)) == 60
+
+
 def test_packing_keeps_every_token_once(spark):
     texts = [*ODD, *_texts(30, 2), "word " * 500]
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
