@@ -1,14 +1,18 @@
 """Scores texts with a hierarchical Pitman-Yor language model of the corpus.
 
-A word's probability depends on the word before it. Each frequent word has a
-context restaurant, all other words share one, and so do text starts; all of
-them have the restaurant of single words as parent, whose own parent is the
-uniform distribution. Gibbs sampling seats the customers of each restaurant,
-and predictive probabilities are averaged over several seatings.
-
-Words are dealt to buckets by hash. Each bucket seats and scores its own words,
-so no task holds the vocabulary. Words frequent enough to crowd a bucket are
-few by arithmetic: their counts form one small table, scored where texts lie.
+A word's probability depends on the word before it. Every preceding word, and
+the start of a text, has a context restaurant of its own. All of them have the
+restaurant of single words as parent, whose own parent is the uniform
+distribution. Gibbs sampling seats the customers of each restaurant, and
+predictive probabilities are averaged over several seatings.
+
+Pairs of words are dealt to buckets by the hash of their second word, so that a
+bucket holds all of its words' customers. Pairs with a very frequent second
+word are dealt by both words; the few sums that then span buckets go through
+the driver. A first pass seats every bucket's customers and adds up each
+context's customers and tables over the buckets. They are joined back to the
+buckets that need them, which in a second pass seat the same customers in the
+same way and score the tokens. No task holds the vocabulary or a whole context.
 """
 
 from __future__ import annotations
@@ -22,16 +26,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwell.llm._shared import saved
-from ledgerwell.llm._words import BLANKS, hashed_words
+from ledgerwell.llm._words import BLANKS, hashed_words, mix
 
-#: Words with at least this share of all tokens, of which there are 200 at most.
+#: Words with at least this share of all tokens, of which there are 200 at most,
+#: are dealt by the word before them too.
 FREQUENT = 1 / 200
-REST, BEGIN, FIRST_WORD = 0, 1, 2
-CHUNK_BYTES = 2 << 20
-TOKENS_PER_BUCKET = 3_000_000
-#: Tokens scored at once.
-BLOCK = 1 << 18
+CHUNK_BYTES = 4 << 20
+TOKENS_PER_BUCKET = 2_000_000
 _END = np.uint64(0x5851F42D4C957F2D)
+_BEGIN = np.uint32(0)
 
 
 @dataclass(frozen=True)
@@ -66,33 +69,45 @@ def _positions(known: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where(known[places] == words, places, -1)
 
 
-_DEALT = "bucket int, chunk long, ids binary, trained binary, words binary, contexts binary, texts binary"
+_DEALT = "bucket int, chunk long, ids binary, words binary, contexts binary, texts binary, times binary, learnt binary"
 
 
-def _deal(frequent: np.ndarray, buckets: int):
-    """Tokens by bucket. Bucket -1 has a chunk's texts and frequent words."""
+def _deal(frequent: np.ndarray, buckets: int, by_text: bool):
+    """The pairs of words of each chunk of texts, by bucket, with the times they
+    occur and occur in texts to learn from. ``by_text`` counts each text apart
+    and adds a row with the chunk's ids, in buckets below 0."""
     def deal(batches):
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             ids, trained = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_numpy(zero_copy_only=False)
             for row, words, offsets in _tokens(batch.column(2)):
-                texts = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint32), np.diff(offsets))
-                places = _positions(frequent, words)
-                contexts = np.where(places >= 0, places + FIRST_WORD, REST).astype(np.uint16)
-                contexts = np.concatenate([[BEGIN], contexts[:-1]]).astype(np.uint16)
-                contexts[offsets[:-1]] = BEGIN
-                bucket = np.where(places >= 0, -1, (words >> np.uint64(33)).astype(np.int64) % buckets)
-                order = np.lexsort((words, bucket))
-                edges = np.searchsorted(bucket[order], np.arange(-1, buckets + 1))
                 own = slice(row, row + len(offsets) - 1)
-                rows = []
+                texts = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint32), np.diff(offsets))
+                contexts = np.empty(len(words), dtype=np.uint32)
+                contexts[1:] = mix(words[:-1]) >> np.uint64(32)
+                contexts[offsets[:-1]] = _BEGIN
+                spread = np.where(_positions(frequent, words) >= 0, mix(words ^ contexts.astype(np.uint64)), words)
+                bucket = ((spread >> np.uint64(33)) % np.uint64(buckets)).astype(np.int32)
+                keys = (texts, contexts, words, bucket) if by_text else (contexts, words, bucket)
+                order = np.lexsort(keys)
+                new = np.zeros(len(order), dtype=bool)
+                new[:1] = True
+                for key in keys:
+                    key = key[order]
+                    new[1:] |= key[1:] != key[:-1]
+                heads = np.flatnonzero(new)
+                times = np.diff(np.append(heads, len(order))).astype(np.uint32)
+                learnt = np.add.reduceat(trained[own][texts[order]].astype(np.uint32), heads).astype(np.uint32)
+                first = order[heads]
+                edges = np.searchsorted(bucket[first], np.arange(buckets + 1))
+                rows = [(-1 - number % buckets, number, ids[own].tobytes(), *[None] * 5)] if by_text else []
                 for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-                    if b > a or k == 0:
-                        part = order[a:b]
-                        rows.append((k - 1, number, ids[own].tobytes() if k == 0 else b"", trained[own].astype(np.uint8).tobytes(),
-                                     words[part].tobytes(), contexts[part].tobytes(), texts[part].tobytes()))
+                    if b > a:
+                        part = first[a:b]
+                        rows.append((k, number, None, words[part].tobytes(), contexts[part].tobytes(),
+                                     texts[part].tobytes() if by_text else None, times[a:b].tobytes(), learnt[a:b].tobytes()))
+                kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 6]
                 names = [field.split()[0] for field in _DEALT.split(", ")]
-                kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 5]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
                 number += 1
 
@@ -112,95 +127,153 @@ def _seat(counts: np.ndarray, weight: np.ndarray, discount: float, random) -> np
     return tables
 
 
-class Restaurants:
-    """Seatings of a set of words: per sample the tables of each (word,
-    context) cell and of each word in the parent restaurant."""
+def _column(table: pa.Table, name: str, kind) -> np.ndarray:
+    return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+
 
-    def __init__(self, word: np.ndarray, context: np.ndarray, counts: np.ndarray, share: float, contexts: int, model: PitmanYor) -> None:
-        self.word, self.context, self.counts = word, context, counts
-        size = int(word.max()) + 1 if len(word) else 0
-        self.customers = np.bincount(word, weights=counts, minlength=size).astype(np.int64)
-        random, d = np.random.default_rng(len(word)), model.discount
-        tables, self.samples = np.minimum(counts, 1), []
+class Bucket:
+    """The pairs of a bucket and several seatings of their customers.
+
+    ``cell`` numbers each row's pair, and ``word`` and ``context`` each pair's
+    parts among the bucket's sorted ``words`` and ``contexts``. A seating has
+    the tables of each pair, the customers that each word has in the parent
+    restaurant, and their tables there.
+    """
+
+    def __init__(self, number: int, table: pa.Table, frequent: np.ndarray, buckets: int, model: PitmanYor) -> None:
+        self.words, word = np.unique(_column(table, "words", np.uint64), return_inverse=True)
+        self.contexts, context = np.unique(_column(table, "contexts", np.uint32), return_inverse=True)
+        keys, self.cell = np.unique(word * len(self.contexts) + context, return_inverse=True)
+        self.word, self.context = keys // len(self.contexts), keys % len(self.contexts)
+        self.counts = np.bincount(self.cell, weights=_column(table, "learnt", np.uint32), minlength=len(keys)).astype(np.int64)
+        self.frequent = _positions(frequent, self.words)
+        self.customers = self._per_word(self.counts)
+        random, d, s = np.random.default_rng(number), model.discount, model.strength
+        # Until all buckets are counted, this one stands for the others: its
+        # words are a fair draw, and so is its part of a frequent word.
+        share = np.where(self.frequent >= 0, buckets, 1)
+        types = max(np.count_nonzero(self.customers) * buckets, 1)
+        tables, self.samples = np.minimum(self.counts, 1), []
         for sweep in range(model.burn_in + model.samples):
-            served = np.bincount(word, weights=tables, minlength=size).astype(np.int64)
-            base = 1 / max(size * share, 1)
-            total = max(served.sum() * share, 1)
-            parents = _seat(served, np.full(size, (model.strength + d * size * share) * base), d, random)
-            likely = (served - d * parents + (model.strength + d * parents.sum() * share) * base) / (model.strength + total)
-            open_tables = np.bincount(context, weights=tables, minlength=contexts) * share
+            served = self._per_word(tables)
+            parents = _seat(served * share, np.full(len(served), (s + d * types) / types), d, random)
+            total, opened = served.sum() * buckets, (parents / share).sum() * buckets
+            likely = (served * share - d * parents + (s + d * opened) / types) / (s + total)
             if sweep >= model.burn_in:
                 self.samples.append((tables, served, parents))
-            tables = _seat(counts, (model.strength + d * open_tables[context]) * likely[word], d, random)
-
-    def totals(self, contexts: int) -> np.ndarray:
-        """Per sample: tables per context, then all customers and tables of the parent."""
-        return np.array([[*np.bincount(self.context, weights=t, minlength=contexts), s.sum(), p.sum()] for t, s, p in self.samples])
-
-
-def _cells(words, contexts, trained, size):
-    """Distinct (word, context) pairs of trained tokens with their counts."""
-    keys, counts = np.unique(words[trained] * size + contexts[trained], return_counts=True)
-    return keys, keys // size, keys % size, counts
-
-
-def _score(seats: Restaurants, keys, words, contexts, size, known: dict, model: PitmanYor):
-    """Base-10 log probabilities of tokens: add-one and Pitman-Yor."""
-    base, score, seen = np.empty(len(words)), np.empty(len(words)), np.empty(len(words), dtype=bool)
-    for start in range(0, len(words), BLOCK):
-        part = slice(start, start + BLOCK)
-        base[part], score[part], seen[part] = _score_block(seats, keys, words[part], contexts[part].astype(np.int64), size, known, model)
-    return base, score, seen
-
-
-def _score_block(seats, keys, words, contexts, size, known, model):
-    d, s = model.discount, model.strength
-    seen = np.append(seats.customers, 0)[words]
-    base = np.log10((seen + 1) / (known["tokens"] + known["types"] + 1))
-    cell = _positions(keys, words * size + contexts)
-    count = np.append(seats.counts, 0)[cell]
-    average = np.zeros(len(words))
-    for (tables, served, parents), total in zip(seats.samples, known["totals"], strict=True):
-        uniform = 1 / (known["types"] + 1)
-        parent = (np.append(served, 0)[words] - d * np.append(parents, 0)[words] + (s + d * total[-1]) * uniform) / (s + total[-2])
-        own = count - d * np.append(tables, 0)[cell]
-        average += (own + (s + d * total[contexts]) * parent) / (s + known["contexts"][contexts])
-    return base, np.log10(average / len(seats.samples)), seen > 0
-
-
-def _read(table: pa.Table):
-    """The tokens of a group of dealt rows: chunk rows, words, contexts, texts, trained."""
-    rows, words, contexts, texts, trained = [], [], [], [], []
-    for i, row in enumerate(table.sort_by("chunk").select(["trained", "words", "contexts", "texts"]).to_pylist()):
-        own = np.frombuffer(row["texts"], np.uint32)
-        rows.append(np.full(len(own), i, dtype=np.int32))
-        words.append(np.frombuffer(row["words"], np.uint64))
-        contexts.append(np.frombuffer(row["contexts"], np.uint16))
-        texts.append(own)
-        trained.append(np.frombuffer(row["trained"], np.uint8)[own] > 0)
-    return tuple(np.concatenate(x) for x in (rows, words, contexts, texts, trained))
-
-
-def _bucket(table: pa.Table, buckets: int, size: int, model: PitmanYor):
-    rows, words, contexts, texts, trained = _read(table)
-    known = np.unique(words[trained])
-    places = _positions(known, words)
-    numbers = np.where(places >= 0, places, len(known))
-    keys, word, context, counts = _cells(numbers, contexts, trained, size)
-    return rows, texts, numbers, contexts, keys, Restaurants(word, context, counts, buckets, size, model)
-
-
-_SUMS = "chunk long, texts binary, sums binary"
-
-
-def _sums(chunks, rows, texts, base, score, seen) -> pa.Table:
-    out = []
-    edges = np.searchsorted(rows, np.arange(len(chunks) + 1))
-    for chunk, a, b in zip(chunks, edges[:-1], edges[1:], strict=True):
-        own, place = np.unique(texts[a:b], return_inverse=True)
-        sums = np.stack([np.bincount(place, weights=x[a:b], minlength=len(own)) for x in (base, score, seen, np.ones(len(seen)))])
-        out.append({"chunk": chunk, "texts": own.astype(np.uint32).tobytes(), "sums": sums.tobytes()})
-    return pa.Table.from_pylist(out, pa.schema([("chunk", pa.int64()), ("texts", pa.binary()), ("sums", pa.binary())]))
+            open_tables = self._per_context(tables) * buckets
+            tables = _seat(self.counts, (s + d * open_tables[self.context]) * likely[self.word], d, random)
+
+    def _per_word(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.word, weights=values, minlength=len(self.words)).astype(np.int64)
+
+    def _per_context(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.context, weights=values, minlength=len(self.contexts)).astype(np.int64)
+
+    def context_totals(self) -> np.ndarray:
+        """Customers, and tables per seating, of each context within the bucket."""
+        return np.stack([self._per_context(self.counts), *[self._per_context(tables) for tables, *_ in self.samples]], axis=1)
+
+    def sums(self, size: int) -> np.ndarray:
+        """What the driver adds up: seen words; per seating customers and tables
+        of the parent; and customers, in all and per seating in the parent, of
+        each of ``size`` frequent words. Words are seen and have tables here
+        unless they are frequent."""
+        own = self.frequent < 0
+        often = np.zeros((size, 1 + len(self.samples)))
+        often[self.frequent[~own]] = np.stack([self.customers, *[served for _, served, _ in self.samples]], axis=1)[~own]
+        return np.concatenate([
+            [np.count_nonzero(self.customers[own])], [served.sum() for _, served, _ in self.samples],
+            [parents[own].sum() for *_, parents in self.samples], often.ravel()])
+
+
+@dataclass(frozen=True)
+class Corpus:
+    """Sums over all buckets: tokens, known words, customers and tables of the
+    parent restaurant per seating, and the frequent words' shares of them."""
+
+    tokens: int
+    types: int
+    served: np.ndarray
+    parents: np.ndarray
+    often: np.ndarray
+    often_parents: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: int, sums: np.ndarray, model: PitmanYor) -> Corpus:
+        n, d = model.samples, model.discount
+        often = sums[1 + 2 * n :].reshape(-1, 1 + n).astype(np.int64)
+        types = int(sums[0]) + np.count_nonzero(often[:, 0])
+        random, pull = np.random.default_rng(0), (model.strength + d * types) / max(types, 1)
+        tables = [_seat(often[:, 1 + i], np.full(len(often), pull), d, random) for i in range(n)]
+        own = np.stack(tables, axis=1)
+        return cls(tokens, types, sums[1 : 1 + n], sums[1 + n : 1 + 2 * n] + own.sum(axis=0), often, own)
+
+
+def _scores(bucket: Bucket, totals: np.ndarray, known: Corpus, model: PitmanYor) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per pair of the bucket: base-10 log probabilities by single words with
+    one added and by this model, and whether the word is known."""
+    d, s, uniform = model.discount, model.strength, 1 / (known.types + 1)
+    shared = bucket.frequent >= 0
+    at = bucket.frequent[shared]
+    customers = bucket.customers.copy()
+    customers[shared] = known.often[at, 0]
+    base = np.log10((customers + 1) / (known.tokens + known.types + 1))
+    average = np.zeros(len(bucket.word))
+    for i, (tables, served, parents) in enumerate(bucket.samples):
+        served, parents = served.copy(), parents.copy()
+        served[shared], parents[shared] = known.often[at, 1 + i], known.often_parents[at, i]
+        parent = (served - d * parents + (s + d * known.parents[i]) * uniform) / (s + known.served[i])
+        pull = (s + d * totals[:, 1 + i]) / (s + totals[:, 0])
+        average += (bucket.counts - d * tables) / (s + totals[bucket.context, 0]) + pull[bucket.context] * parent[bucket.word]
+    return base[bucket.word], np.log10(average / len(bucket.samples)), customers[bucket.word] > 0
+
+
+_MEASURED = "part int, bucket int, contexts binary, totals binary, sums array<double>"
+_SUMS = "chunk long, ids binary, texts binary, sums binary"
+
+
+def _parts(contexts: np.ndarray, count: int) -> np.ndarray:
+    """Edges that cut sorted contexts into ``count`` ranges of their values."""
+    return np.searchsorted(contexts, np.arange(count + 1) * (2**32 / count))
+
+
+def _added(table: pa.Table) -> pa.Table:
+    """The totals that buckets have of a range of contexts, added up over all
+    buckets and returned to each of them."""
+    contexts = [np.frombuffer(x, np.uint32) for x in table["contexts"].to_pylist()]
+    _, place = np.unique(np.concatenate(contexts), return_inverse=True)
+    values = _column(table, "totals", np.int64).reshape(len(place), -1)
+    sums = np.stack([np.bincount(place, weights=column) for column in values.T], axis=1).astype(np.int64)[place]
+    ends = np.cumsum([len(x) for x in contexts])
+    return pa.table({"bucket": table["bucket"], "part": table["part"],
+                     "totals": pa.array([part.tobytes() for part in np.split(sums, ends[:-1])], pa.binary())})
+
+
+def _text_sums(table: pa.Table, bucket: Bucket, base, score, seen) -> pa.Table:
+    """Sums of a bucket's scores per text, one row per chunk."""
+    rows, place = [], 0
+    for row in table.select(["chunk", "texts", "times"]).to_pylist():
+        own, text = np.unique(np.frombuffer(row["texts"], np.uint32), return_inverse=True)
+        times, cell = np.frombuffer(row["times"], np.uint32), bucket.cell[place : place + len(text)]
+        sums = [np.bincount(text, weights=times * values[cell]) for values in (base, score, seen, np.ones(len(seen)))]
+        rows.append({"chunk": row["chunk"], "texts": own.tobytes(), "sums": np.stack(sums).tobytes()})
+        place += len(text)
+    return pa.Table.from_pylist(rows, _SUMS_SCHEMA)
+
+
+_SUMS_SCHEMA = pa.schema([("chunk", pa.int64()), ("ids", pa.binary()), ("texts", pa.binary()), ("sums", pa.binary())])
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    """The sums of a chunk's texts over all buckets."""
+    rows = table.to_pylist()
+    ids = np.frombuffer(next(row["ids"] for row in rows if row["ids"] is not None), np.int64)
+    sums = np.zeros((4, len(ids)))
+    for row in rows:
+        if row["texts"]:
+            sums[:, np.frombuffer(row["texts"], np.uint32)] += np.frombuffer(row["sums"], np.float64).reshape(4, -1)
+    return pa.table({"id": ids, "n_tokens": sums[3].astype(np.int64), "n_known": sums[2].astype(np.int64), "base_score": sums[0], "score": sums[1]})
 
 
 def score_texts(docs: DataFrame, trained: Column, doc_id: str = "doc_id", text: str = "text", model: PitmanYor = PitmanYor()) -> DataFrame:
@@ -211,71 +284,43 @@ def score_texts(docs: DataFrame, trained: Column, doc_id: str = "doc_id", text:
 
     The model learns from the rows where ``trained`` holds. Words are runs of
     non-blanks with A-Z lower-cased. A null or empty text has its end only;
-    repeated rows count and are scored as often as they occur. Without training
-    rows all words are unknown.
+    repeated rows count and are scored as often as they occur; a null id comes
+    back as 0. Without training rows all words are unknown. An empty table
+    gives no rows.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(0)).alias("id"), F.coalesce(trained, F.lit(False)).alias("trained"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     common = rows.filter("trained").select("text").mapInArrow(_common, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
     total = common.filter("word = 0").agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
     often = common.filter((F.col("word") != 0) & (F.col("count") >= max(total * FREQUENT, 1))).select("word").collect()
     frequent = np.sort(np.array([row.word for row in often], dtype=np.int64).view(np.uint64))
-    buckets, size = max(8, total // TOKENS_PER_BUCKET), len(frequent) + FIRST_WORD
-    dealt = saved(rows.mapInArrow(_deal(frequent, buckets), _DEALT), "tokens")
-
-    # Frequent words: at most 200 x 202 cells, counted everywhere and seated once.
-    def count_frequent(batches):
-        cells = np.zeros(len(frequent) * size, dtype=np.int64)
-        for batch in batches:
-            _, words, contexts, _, learnt = _read(pa.Table.from_batches([batch]))
-            cells += np.bincount((_positions(frequent, words) * size + contexts)[learnt], minlength=len(cells))
-        used = np.flatnonzero(cells)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(cells[used])], names=["cell", "count"])
-
-    local = dealt.filter("bucket = -1")
-    counted = local.mapInArrow(count_frequent, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count")).orderBy("cell").collect()
-    keys = np.array([row.cell for row in counted], dtype=np.int64)
-    counts = np.array([row["count"] for row in counted], dtype=np.int64)
-    top = Restaurants(keys // size, keys % size, counts, 1, size, model)
+    buckets = max(8, total // TOKENS_PER_BUCKET)
 
     def measure(table: pa.Table) -> pa.Table:
-        *_, seats = _bucket(table, buckets, size, model)
-        customers = np.bincount(seats.context, weights=seats.counts, minlength=size)
-        values = np.concatenate([[len(seats.customers)], customers, seats.totals(size).ravel()])
-        return pa.table({"place": pa.array(range(len(values)), pa.int32()), "value": pa.array(values, pa.float64())})
-
-    grouped = dealt.filter("bucket >= 0").groupBy("bucket")
-    values = np.zeros(1 + size + model.samples * (size + 2))
-    for row in grouped.applyInArrow(measure, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).collect():
-        values[row.place] = row.value
-    customers = values[1 : size + 1] + np.bincount(top.context, weights=counts, minlength=size)
-    known = {
-        "tokens": total, "types": values[0] + np.count_nonzero(top.customers), "contexts": customers,
-        "totals": values[size + 1 :].reshape(model.samples, -1) + top.totals(size),
-    }
-
-    def score_bucket(table: pa.Table) -> pa.Table:
-        rows, texts, numbers, contexts, keys, seats = _bucket(table, buckets, size, model)
-        return _sums(table.sort_by("chunk")["chunk"].to_pylist(), rows, texts, *_score(seats, keys, numbers, contexts, size, known, model))
-
-    def score_frequent(batches):
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            rows, words, contexts, texts, _ = _read(table)
-            scored = _score(top, keys, _positions(frequent, words), contexts, size, known, model)
-            yield from _sums(table.sort_by("chunk")["chunk"].to_pylist(), rows, texts, *scored).to_batches()
-
-    def gather(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        ids = np.frombuffer(next(row["ids"] for row in rows if row["ids"] is not None), np.int64)
-        sums = np.zeros((4, len(ids)))
-        for row in rows:
-            if row["texts"]:
-                own = np.frombuffer(row["texts"], np.uint32)
-                sums[:, own] += np.frombuffer(row["sums"], np.float64).reshape(4, -1)
-        return pa.table({"id": ids, "n_tokens": sums[3].astype(np.int64), "n_known": sums[2].astype(np.int64), "base_score": sums[0], "score": sums[1]})
-
-    parts = grouped.applyInArrow(score_bucket, _SUMS).unionByName(local.mapInArrow(score_frequent, _SUMS))
-    parts = parts.unionByName(local.select("chunk", "ids"), allowMissingColumns=True)
-    result = parts.groupBy("chunk").applyInArrow(gather, "id long, n_tokens long, n_known long, base_score double, score double")
+        number = table["bucket"][0].as_py()
+        bucket = Bucket(number, table, frequent, buckets, model)
+        totals, edges = bucket.context_totals(), _parts(bucket.contexts, buckets)
+        found = [{"part": i, "bucket": number, "contexts": bucket.contexts[a:b].tobytes(), "totals": totals[a:b].tobytes()}
+                 for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if b > a]
+        found.append({"part": -1, "bucket": number, "sums": bucket.sums(len(frequent)).tolist()})
+        return pa.Table.from_pylist(found, pa.schema([("part", pa.int32()), ("bucket", pa.int32()), ("contexts", pa.binary()), ("totals", pa.binary()), ("sums", pa.list_(pa.float64()))]))
+
+    pairs = rows.mapInArrow(_deal(frequent, buckets, by_text=False), _DEALT).select("bucket", "words", "contexts", "learnt")
+    measured = saved(pairs.groupBy("bucket").applyInArrow(measure, _MEASURED), "contexts")
+    sums = np.zeros(1 + 2 * model.samples + len(frequent) * (1 + model.samples))
+    for row in measured.filter("part = -1").select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("value")).collect():
+        sums[row.pos] = row.value
+    known = Corpus.of(total, sums, model)
+
+    def score(table: pa.Table, totals: pa.Table) -> pa.Table:
+        number = table["bucket"][0].as_py()
+        if number < 0:
+            return pa.Table.from_pylist(table.select(["chunk", "ids"]).to_pylist(), _SUMS_SCHEMA)
+        bucket = Bucket(number, table, frequent, buckets, model)
+        context = _column(totals.sort_by("part"), "totals", np.int64).reshape(len(bucket.contexts), -1)
+        return _text_sums(table, bucket, *_scores(bucket, context, known, model))
+
+    contexts = measured.filter("part >= 0").select("part", "bucket", "contexts", "totals").groupBy("part").applyInArrow(_added, "bucket int, part int, totals binary")
+    dealt = rows.mapInArrow(_deal(frequent, buckets, by_text=True), _DEALT)
+    scored = dealt.groupBy("bucket").cogroup(contexts.groupBy("bucket")).applyInArrow(score, _SUMS)
+    result = scored.groupBy("chunk").applyInArrow(_gather, "id long, n_tokens long, n_known long, base_score double, score double")
     return result.select(F.col("id").alias(doc_id), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

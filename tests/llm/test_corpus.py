@@ -1,5 +1,6 @@
 """Corpus operators against brute force, round trips and held-out rows. All texts are made up."""
 
+import itertools
 import math
 import os
 import random
@@ -187,7 +188,7 @@ def test_fingerprints_estimate_overlap():
     assert fingerprints.resemblance(fingerprints.merge(a, b), both) > 0.9
 
 
-def test_language_model_counts_and_beats_unigrams(spark):
+def test_language_model_counts_tokens_exactly(spark):
     texts = [*ODD, *_texts(60, 7)]
     docs = _frame(spark, texts)
     tokens = {i: [*filter(None, re.split(r"[ \t-\r]+", (text or "").lower())), None] for i, text in enumerate(texts)}
@@ -200,6 +201,34 @@ def test_language_model_counts_and_beats_unigrams(spark):
         assert (row.n_tokens, row.n_known) == (len(own), sum(token in seen for token in own))
         assert row.base_score == pytest.approx(sum(math.log10((seen[t] + 1) / (total + types + 1)) for t in own))
         assert row.score < 0
+    assert language_model.score_texts(_empty(spark), F.lit(True)).count() == 0
+    assert all(r.n_known == 0 for r in language_model.score_texts(docs, F.lit(False)).collect())
+
+
+def test_every_word_is_a_context(spark):
+    # Rare words, each of which has one usual follower.
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(500)]
+    texts = []
+    for _ in range(300):
+        own = [rng.choice(words)]
+        while len(own) < 40:
+            own.append(words[(7 * words.index(own[-1]) + 3) % 500] if rng.random() < 0.9 else rng.choice(words))
+        texts.append(" ".join(own))
+    rows = language_model.score_texts(_frame(spark, texts), F.col("doc_id") % 5 != 0).filter("doc_id % 5 = 0").collect()
+    per_token = lambda column: sum(r[column] for r in rows) / sum(r.n_tokens for r in rows)
+    assert per_token("base_score") < -2.6 and per_token("score") > -1.1
+
+
+def test_probabilities_of_all_texts_add_up_to_one(spark):
+    learnt = ["a b", "a", "b a", "c", "a", "b", "a b", "c a", "", "b"] * 3
+    every = [" ".join(text) for length in range(7) for text in itertools.product(["a", "b", "c", "unseen"], repeat=length)]
+    docs = _frame(spark, learnt + every)
+    rows = language_model.score_texts(docs, F.col("doc_id") < len(learnt)).filter(F.col("doc_id") >= len(learnt)).collect()
+    shares = [sum(10**r.score for r in rows if r.n_tokens == length + 1) for length in range(7)]
+    # Longer texts go on falling by the same factor.
+    factor = shares[6] / shares[5]
+    assert sum(shares) + shares[6] * factor / (1 - factor) == pytest.approx(1, abs=1e-4)
 
 
 @pytest.fixture(scope="module")
