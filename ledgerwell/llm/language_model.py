@@ -32,7 +32,7 @@ from ledgerwell.llm._words import BLANKS, hashed_words, mix
 #: are dealt by the word before them too.
 FREQUENT = 1 / 200
 CHUNK_BYTES = 4 << 20
-TOKENS_PER_BUCKET = 2_000_000
+TOKENS_PER_BUCKET = 1_000_000
 _END = np.uint64(0x5851F42D4C957F2D)
 _BEGIN = np.uint32(0)
 
