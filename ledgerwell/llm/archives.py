@@ -1,8 +1,11 @@
 """Web archives packaged as ZIP files (WACZ).
 
-A package holds a gzipped WARC file and its index, both stored uncompressed in
-the ZIP, so a reader finds them through the (ZIP64) central directory and reads
-single records by byte range, without unpacking anything.
+A package holds gzipped WARC files and an index of their records, stored
+uncompressed in the ZIP, so a reader finds them through the (ZIP64) central
+directory and reads single records by byte range, without unpacking anything.
+
+Index lines consist of a sort key, a time and a JSON object with the record's
+``offset``, ``length`` and, in packages of several archives, its ``filename``.
 """
 
 from __future__ import annotations
@@ -16,14 +19,17 @@ from hashlib import sha1
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwell.llm._shared import new_folder, saved
 
-ARCHIVE, INDEX, MANIFEST = "archive/data.warc.gz", "indexes/index.cdxj", "datapackage.json"
+ARCHIVES, INDEXES = "archive/", "indexes/"
+ARCHIVE, INDEX, MANIFEST = ARCHIVES + "data.warc.gz", INDEXES + "index.cdxj", "datapackage.json"
 #: Records of one package that a task reads together.
 RANGE_BYTES = 8 << 20
+#: Ranges that a task reads where there are more than tasks to spread them over.
+RANGES_PER_TASK = 16
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _LOCAL_HEADER = 30
 
@@ -33,6 +39,12 @@ def payload_digest(payload: bytes) -> str:
     return b32encode(sha1(payload).digest()).decode()
 
 
+def _sort_key(url: str) -> str:
+    """A URL with its host reversed, by which indexes are ordered."""
+    host, slash, path = url.split("://", 1)[-1].partition("/")
+    return ",".join(reversed(host.lower().split("."))) + ")" + slash + "".join(path.split())
+
+
 def _record(page_id: str, url: str, payload: bytes, refers_to: str | None) -> tuple[bytes, str]:
     digest = payload_digest(payload)
     answer = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -63,11 +75,12 @@ def _package(folder: str):
             for page_id, url, payload, refers_to in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 record, digest = _record(page_id, url, payload, refers_to)
                 archive.write(record)
-                index.append(json.dumps({"url": url, "digest": f"sha1:{digest}", "offset": at, "length": len(record)}))
+                entry = {"url": url, "digest": f"sha1:{digest}", "offset": at, "length": len(record), "filename": ARCHIVE.removeprefix(ARCHIVES)}
+                index.append(f"{_sort_key(url)} 19700101000000 {json.dumps(entry)}")
                 at += len(record)
         if stream is not None:
             archive.close()
-            package.writestr(zipfile.ZipInfo(INDEX), "\n".join(index))
+            package.writestr(zipfile.ZipInfo(INDEX), "\n".join(sorted(index)))
             package.writestr(zipfile.ZipInfo(MANIFEST), json.dumps({"profile": "data-package", "wacz_version": "1.1.1"}))
             package.close()
             stream.close()
@@ -76,6 +89,13 @@ def _package(folder: str):
     return write
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host of the file system that Spark takes it to be on."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    uri = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toString()
+    return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file://") else uri
+
+
 def write_packages(pages: DataFrame, page_id: str = "page_id", url: str = "url", payload: str = "payload",
                    revisit_bytes: int = 0) -> DataFrame:
     """Write a record per page into packages in the shared folder; returns
@@ -87,10 +107,8 @@ def write_packages(pages: DataFrame, page_id: str = "page_id", url: str = "url",
     id are all stored as responses.
     """
     spark = pages.sparkSession
-    folder = new_folder(spark, "packages")
+    folder = _qualified(spark, new_folder(spark, "packages"))
     spark.createDataFrame([], "path string").write.parquet(folder)
-    if "://" not in folder and not folder.startswith("file:"):
-        folder = f"file://{folder}"
     body = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(page_id).alias("id"), F.coalesce(url, F.lit("")).alias("url"), body.alias("payload"))
     first = (
@@ -103,39 +121,71 @@ def write_packages(pages: DataFrame, page_id: str = "page_id", url: str = "url",
     return saved(records.mapInArrow(_package(folder), "path string, records long"), "packages")
 
 
+def _member_start(source, member: zipfile.ZipInfo) -> int:
+    """Where the content of a stored member begins in the package."""
+    if member.compress_type != zipfile.ZIP_STORED:
+        raise ValueError(f"{member.filename} is compressed in its package, so its records can't be read by range")
+    source.seek(member.header_offset + _LOCAL_HEADER - 4)
+    name, extra = (int.from_bytes(source.read(2), "little") for _ in range(2))
+    return member.header_offset + _LOCAL_HEADER + name + extra
+
+
+def _index_entries(package: zipfile.ZipFile) -> list[tuple[str, int, int]]:
+    """(archive member, offset, length) of every indexed record, in stored order."""
+    names = package.namelist()
+    archives = [name for name in names if name.startswith(ARCHIVES)]
+    entries = []
+    for name in names:
+        if name.startswith(INDEXES) and ".cdx" in name:
+            content = package.read(name)
+            for line in (gzip.decompress(content) if name.endswith(".gz") else content).splitlines():
+                if b"{" in line:
+                    entry = json.loads(line[line.index(b"{") :])
+                    archive = ARCHIVES + entry["filename"].rpartition("/")[2] if "filename" in entry else archives[0]
+                    entries.append((archive, int(entry["offset"]), int(entry["length"])))
+    return sorted(entries)
+
+
+_RANGE = pa.schema([("path", pa.string()), ("starts", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64()))])
+
+
 def _ranges(batches):
-    """The byte ranges of each package's records, several records each."""
+    """The places of each package's records, grouped to be read together."""
     for batch in batches:
         for uri in batch.column(0).to_pylist():
             files, path = FileSystem.from_uri(uri)
             with files.open_input_file(path) as source, zipfile.ZipFile(source) as package:
-                member = package.getinfo(ARCHIVE)
-                source.seek(member.header_offset + _LOCAL_HEADER - 4)
-                name, extra = (int.from_bytes(source.read(2), "little") for _ in range(2))
-                start = member.header_offset + _LOCAL_HEADER + name + extra
-                lines = [json.loads(line) for line in package.read(INDEX).splitlines()]
-            group: list[int] = []
-            rows = []
-            for place, line in enumerate(lines):
-                group.append(line["length"])
-                if sum(group) >= RANGE_BYTES or place == len(lines) - 1:
-                    first = line["offset"] + line["length"] - sum(group)
-                    rows.append({"path": uri, "start": start + first, "lengths": group})
-                    group = []
-            yield pa.RecordBatch.from_pylist(rows, pa.schema(
-                [("path", pa.string()), ("start", pa.int64()), ("lengths", pa.list_(pa.int64()))]))
+                entries = _index_entries(package)
+                begins = {name: _member_start(source, package.getinfo(name)) for name in {archive for archive, *_ in entries}}
+            rows, size = [], RANGE_BYTES
+            for archive, offset, length in entries:
+                if size >= RANGE_BYTES:
+                    rows.append({"path": uri, "starts": [], "lengths": []})
+                    size = 0
+                rows[-1]["starts"].append(begins[archive] + offset)
+                rows[-1]["lengths"].append(length)
+                size += length
+            yield pa.RecordBatch.from_pylist(rows, _RANGE)
+
+
+def _fields(head: bytes) -> dict[str, str]:
+    """Header fields by lower-case name, without the first line."""
+    pairs = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
 def _parse(record: bytes) -> dict:
     head, _, rest = gzip.decompress(record).partition(b"\r\n\r\n")
-    headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    answer, _, payload = rest[: int(headers["Content-Length"])].partition(b"\r\n\r\n")
-    http = dict(line.split(": ", 1) for line in answer.decode().split("\r\n")[1:])
-    page = lambda name: headers[name][len("<urn:page:") : -1] if name in headers else None
+    headers = _fields(head)
+    answer, _, payload = rest[: int(headers["content-length"])].partition(b"\r\n\r\n")
+    stored = headers["warc-type"] == "response"
+    size = len(payload) if stored else _fields(answer).get("content-length")
+    # Records of pages are named by page id, others keep their whole id.
+    name = lambda field: headers[field].strip("<>").removeprefix("urn:page:") if field in headers else None
     return {
-        "page_id": page("WARC-Record-ID"), "url": headers["WARC-Target-URI"], "record_type": headers["WARC-Type"],
-        "refers_to": page("WARC-Refers-To"), "payload_digest": headers["WARC-Payload-Digest"].removeprefix("sha1:"),
-        "payload_bytes": int(http["Content-Length"]), "payload": payload if headers["WARC-Type"] == "response" else None,
+        "page_id": name("warc-record-id"), "url": headers.get("warc-target-uri"), "record_type": headers["warc-type"],
+        "refers_to": name("warc-refers-to"), "payload_digest": headers.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+        "payload_bytes": None if size is None else int(size), "payload": payload if stored else None,
     }
 
 
@@ -150,17 +200,25 @@ def _records(batches):
         for row in batch.to_pylist():
             files, path = FileSystem.from_uri(row["path"])
             with files.open_input_file(path) as source:
-                source.seek(row["start"])
-                rows = [_parse(source.read(length)) for length in row["lengths"]]
-            damaged = [r["page_id"] for r in rows if r["payload"] is not None and payload_digest(r["payload"]) != r["payload_digest"]]
+                rows = [_parse(source.read_at(length, start)) for start, length in zip(row["starts"], row["lengths"], strict=True)]
+            damaged = [r["page_id"] for r in rows if None not in (r["payload"], r["payload_digest"]) and payload_digest(r["payload"]) != r["payload_digest"]]
             if damaged:
                 raise ValueError(f"payload and digest differ in {row['path']}: {damaged[:5]}")
             yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def read_packages(packages: DataFrame) -> DataFrame:
-    """The records of the packages in column ``path``: ``page_id``, ``url``,
-    ``record_type``, ``refers_to``, ``payload_digest``, ``payload_bytes`` and
-    ``payload`` (null for revisits). A damaged payload fails the job."""
-    ranges = packages.select("path").mapInArrow(_ranges, "path string, start long, lengths array<long>")
-    return ranges.repartition("path", "start").mapInArrow(_records, ", ".join(f"{name} {kind}" for name, kind in _FIELDS))
+    """The indexed records of the packages in column ``path``: ``page_id``,
+    ``url``, ``record_type``, ``refers_to``, ``payload_digest``,
+    ``payload_bytes`` and ``payload`` (null for revisits).
+
+    Packages may come from other writers, with several archives each. Ids that
+    don't name a page are returned whole, and fields that a record lacks as
+    null. A damaged payload fails the job. Long archives are read by several
+    tasks; without packages there are no rows.
+    """
+    ranges = saved(packages.select("path").mapInArrow(_ranges, "path string, starts array<long>, lengths array<long>"), "ranges")
+    count = ranges.count()
+    tasks = min(count, max(count // RANGES_PER_TASK, 4 * packages.sparkSession.sparkContext.defaultParallelism))
+    spread = ranges.repartition(max(tasks, 1), F.col("path"), F.col("starts")[0])
+    return spread.mapInArrow(_records, ", ".join(f"{name} {kind}" for name, kind in _FIELDS))

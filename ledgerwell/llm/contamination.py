@@ -189,8 +189,8 @@ def _searcher(blocks: list[str], size: int):
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
-                       item_text: str = "text", window: int = WINDOW) -> DataFrame:
-    """``docs`` with ``contamination``: ``n_words``, ``n_hit`` (words inside an
+                       item_text: str = "text", window: int = WINDOW, output: str = "contamination") -> DataFrame:
+    """``docs`` with the struct ``output``: ``n_words``, ``n_hit`` (words inside an
     occurrence of ``window`` consecutive item words, or of a whole shorter
     item) and ``matches``, the longest verbatim match with each item found.
 
@@ -198,17 +198,19 @@ def find_contamination(docs: DataFrame, items: DataFrame, text: str = "text", it
     lower-cased. A null text, or one without words, has no words and matches
     nothing, in documents and items alike. Repeated documents get equal
     results; items that share a text are all reported. A column already named
-    ``contamination`` is replaced.
+    like ``output`` is replaced.
     """
     folder = new_folder(docs.sparkSession, "benchmark")
     (items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item_id"), F.coalesce(item_text, F.lit("")).alias("text"))
         .write.option("maxRecordsPerFile", ITEMS_PER_BLOCK).parquet(folder))
     blocks = sorted(docs.sparkSession.read.schema("item_id string, text string").parquet(folder).inputFiles())
     search = F.arrow_udf(_searcher(blocks, window), _RESULT)
-    return docs.withColumn("contamination", search(F.coalesce(F.col(text), F.lit(""))))
+    return docs.withColumn(output, search(F.coalesce(F.col(text), F.lit(""))))
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", **options) -> DataFrame:
-    """The documents that share no window of words with any item."""
-    found = find_contamination(docs, items, text, **options)
-    return found.filter("contamination.n_hit = 0").select(*docs.columns)
+    """The documents that share no window of words with any item, with all
+    their columns as they were."""
+    output = "_".join(["found", *docs.columns])  # no column has this name
+    found = find_contamination(docs, items, text, output=output, **options)
+    return found.filter(F.col(f"`{output}`.n_hit") == 0).drop(output)

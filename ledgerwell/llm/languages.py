@@ -136,7 +136,9 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
     bound = int(min(1.0, 1.5 * settings.sample_rows / total) * (1 << 30))
     rows = (
-        known.withColumn("place", place).filter(F.col("place") < bound).dropDuplicates(["place"])
+        # Of several languages given to one text the first by name counts.
+        known.withColumn("place", place).filter(F.col("place") < bound)
+        .groupBy("place").agg(F.min(F.struct("lang", "text")).alias("first")).select("place", "first.*")
         .select("place", "lang", F.arrow_udf(_frequencies, "struct<buckets: binary, shares: binary>")("text").alias("terms"))
         .orderBy("place").limit(settings.sample_rows).collect()
     )

@@ -205,6 +205,10 @@ class QualityModel:
 
         return score(text)
 
+    def accepts(self, scores: Column) -> Column:
+        """Whether every one of a text's ``scores`` reaches the threshold."""
+        return F.least(*[scores[question] for question in QUESTIONS]) >= self.threshold
+
 
 def _voted(docs: DataFrame, doc_id: str, text: str, labels: DataFrame | None) -> DataFrame:
     """(id, place, votes, judged) per document: a hash of its text, the
@@ -295,4 +299,12 @@ def classify_quality(docs: DataFrame, text: str = "text", settings: QualitySetti
     """
     model = fit_quality_model(docs, text, settings, labels, doc_id)
     scored = docs.withColumn("quality", model.scores(F.coalesce(F.col(text), F.lit(""))))
-    return scored.withColumn("accepted", F.least("quality.prose", "quality.abuse") >= model.threshold)
+    return scored.withColumn("accepted", model.accepts(F.col("quality")))
+
+
+def keep_accepted(docs: DataFrame, text: str = "text", settings: QualitySettings = QualitySettings(),
+                  labels: DataFrame | None = None, doc_id: str = "doc_id") -> DataFrame:
+    """The documents that ``classify_quality`` accepts, with all their columns
+    as they were."""
+    model = fit_quality_model(docs, text, settings, labels, doc_id)
+    return docs.filter(model.accepts(model.scores(F.coalesce(F.col(text), F.lit("")))))

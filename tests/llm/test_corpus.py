@@ -1,10 +1,13 @@
 """Corpus operators against brute force, round trips and held-out rows. All texts are made up."""
 
+import gzip
 import itertools
+import json
 import math
 import os
 import random
 import re
+import zipfile
 from collections import Counter
 
 import numpy as np
@@ -163,6 +166,43 @@ def test_archives_give_back_pages(spark):
     assert rows[2].payload_bytes == 4 and rows[2].payload_digest == archives.payload_digest(b"same")
 
 
+def test_packages_of_other_writers_are_read(spark, scratch_dir):
+    # A made-up package with two archives, an index ordered by key and ids of another kind.
+    def record(kind, number, body, extra=()):
+        content = b"HTTP/1.1 200 OK\r\ncontent-type:text/html\r\n\r\n" + body
+        lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{number}>", "WARC-Target-URI: http://b.example/", *extra]
+        head = "\r\n".join([*lines, f"Content-Length: {len(content)}"]).encode()
+        return gzip.compress(head + b"\r\n\r\n" + content + b"\r\n\r\n")
+
+    archives_of = {
+        "one.warc.gz": [record("warcinfo", 0, b""), record("response", 1, b"first"), record("response", 2, b"x" * 70_000)],
+        "two.warc.gz": [record("revisit", 3, b"", ["WARC-Refers-To: <urn:uuid:1>"]), record("response", 4, b"")],
+    }
+    index = []
+    with zipfile.ZipFile(f"{scratch_dir}/other.wacz", "w") as package:
+        package.writestr("pages/pages.jsonl", "{}")
+        for name, records in archives_of.items():
+            package.writestr(f"archive/{name}", b"".join(records))
+            at = 0
+            for stored in records:
+                if b"warcinfo" not in gzip.decompress(stored):
+                    index.append(f'example,b)/ 2020010100000{len(index)} ' + json.dumps({"offset": str(at), "length": str(len(stored)), "filename": name}))
+                at += len(stored)
+        package.writestr("indexes/index.cdx.gz", gzip.compress("\n".join(list(reversed(index))).encode()))
+    rows = archives.read_packages(spark.createDataFrame([(f"file://{scratch_dir}/other.wacz",)], "path string")).collect()
+    assert sorted((r.page_id, r.record_type, r.refers_to, r.payload and len(r.payload), r.payload_bytes) for r in rows) == [
+        ("urn:uuid:1", "response", None, 5, 5), ("urn:uuid:2", "response", None, 70_000, 70_000),
+        ("urn:uuid:3", "revisit", "urn:uuid:1", None, None), ("urn:uuid:4", "response", None, b"", 0)]
+    assert archives.read_packages(spark.createDataFrame([], "path string")).count() == 0
+
+
+def test_filters_keep_columns_with_the_names_of_results(spark):
+    docs = spark.createDataFrame([(1, "some ordinary words in a row", 5, "a", "b")], SCHEMA + ", contamination int, quality string, accepted string")
+    items = spark.createDataFrame([("x", "entirely other words")], "item_id string, text string")
+    assert contamination.remove_contaminated(docs, items).collect() == docs.collect()
+    assert quality.keep_accepted(docs).collect() == docs.collect()
+
+
 def test_licenses_are_found_by_notice(spark):
     texts = ["prose here\nReleased under the MIT licence.", "This work is licensed under the GNU General Public License, version 2.", "under the license", None, ""]
     rows = licenses.find_licenses(_frame(spark, texts), threshold=0.5).collect()
