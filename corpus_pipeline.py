@@ -21,8 +21,7 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Well-formed documents without abuse."""
-    judged = quality.classify_quality(docs, labels=people_verdicts(spark, sf_dir))
-    return judged.filter("accepted").select(*docs.columns)
+    return quality.keep_accepted(docs, labels=people_verdicts(spark, sf_dir))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
