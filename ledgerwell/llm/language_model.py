@@ -31,7 +31,7 @@ from ledgerwell.llm._words import BLANKS, hashed_words, mix
 #: Words with at least this share of all tokens, of which there are 200 at most,
 #: are dealt by the word before them too.
 FREQUENT = 1 / 200
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 3 << 20
 TOKENS_PER_BUCKET = 1_000_000
 _END = np.uint64(0x5851F42D4C957F2D)
 _BEGIN = np.uint32(0)
@@ -69,13 +69,24 @@ def _positions(known: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where(known[places] == words, places, -1)
 
 
-_DEALT = "bucket int, chunk long, ids binary, words binary, contexts binary, texts binary, times binary, learnt binary"
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 on in as few bytes each as the largest one needs."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
+
+
+def _unpacked(content: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(content, f"u{len(content) // count}") if count else np.zeros(0, np.uint8)
+
+
+_DEALT = "bucket int, chunk long, ids binary, tokens binary, words binary, runs binary, contexts binary, texts binary, times binary, learnt binary"
 
 
 def _deal(frequent: np.ndarray, buckets: int, by_text: bool):
     """The pairs of words of each chunk of texts, by bucket, with the times they
-    occur and occur in texts to learn from. ``by_text`` counts each text apart
-    and adds a row with the chunk's ids, in buckets below 0."""
+    occur and occur in texts to learn from. They are ordered by their second
+    word, which is given once for a run of pairs. ``by_text`` counts each text
+    apart and adds a row with the chunk's ids and numbers of tokens, in buckets
+    below 0."""
     def deal(batches):
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
@@ -100,13 +111,16 @@ def _deal(frequent: np.ndarray, buckets: int, by_text: bool):
                 learnt = np.add.reduceat(trained[own][texts[order]].astype(np.uint32), heads).astype(np.uint32)
                 first = order[heads]
                 edges = np.searchsorted(bucket[first], np.arange(buckets + 1))
-                rows = [(-1 - number % buckets, number, ids[own].tobytes(), *[None] * 5)] if by_text else []
+                rows = [(-1 - number % buckets, number, ids[own].tobytes(), np.diff(offsets).tobytes(), *[None] * 6)] if by_text else []
                 for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
                     if b > a:
                         part = first[a:b]
-                        rows.append((k, number, None, words[part].tobytes(), contexts[part].tobytes(),
-                                     texts[part].tobytes() if by_text else None, times[a:b].tobytes(), learnt[a:b].tobytes()))
-                kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 6]
+                        second = words[part]
+                        starts = np.flatnonzero(np.concatenate([[True], second[1:] != second[:-1]]))
+                        rows.append((k, number, None, None, second[starts].tobytes(), _packed(np.diff(np.append(starts, b - a))),
+                                     contexts[part].tobytes(), _packed(texts[part]) if by_text else None,
+                                     _packed(times[a:b]), _packed(learnt[a:b])))
+                kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 8]
                 names = [field.split()[0] for field in _DEALT.split(", ")]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
                 number += 1
@@ -131,6 +145,11 @@ def _column(table: pa.Table, name: str, kind) -> np.ndarray:
     return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
 
+def _numbers(table: pa.Table, name: str, counts: list[int]) -> np.ndarray:
+    """A packed column of rows with so many numbers each."""
+    return np.concatenate([_unpacked(x, n) for x, n in zip(table[name].to_pylist(), counts, strict=True)])
+
+
 class Bucket:
     """The pairs of a bucket and several seatings of their customers.
 
@@ -141,11 +160,17 @@ class Bucket:
     """
 
     def __init__(self, number: int, table: pa.Table, frequent: np.ndarray, buckets: int, model: PitmanYor) -> None:
+        sizes = [len(x) // 4 for x in table["contexts"].to_pylist()]
         self.words, word = np.unique(_column(table, "words", np.uint64), return_inverse=True)
+        word = np.repeat(word, _numbers(table, "runs", [len(x) // 8 for x in table["words"].to_pylist()]))
         self.contexts, context = np.unique(_column(table, "contexts", np.uint32), return_inverse=True)
-        keys, self.cell = np.unique(word * len(self.contexts) + context, return_inverse=True)
+        word *= len(self.contexts)
+        word += context
+        del context
+        keys, self.cell = np.unique(word, return_inverse=True)
+        del word
         self.word, self.context = keys // len(self.contexts), keys % len(self.contexts)
-        self.counts = np.bincount(self.cell, weights=_column(table, "learnt", np.uint32), minlength=len(keys)).astype(np.int64)
+        self.counts = np.bincount(self.cell, weights=_numbers(table, "learnt", sizes), minlength=len(keys)).astype(np.int64)
         self.frequent = _positions(frequent, self.words)
         self.customers = self._per_word(self.counts)
         random, d, s = np.random.default_rng(number), model.discount, model.strength
@@ -230,7 +255,7 @@ def _scores(bucket: Bucket, totals: np.ndarray, known: Corpus, model: PitmanYor)
 
 
 _MEASURED = "part int, bucket int, contexts binary, totals binary, sums array<double>"
-_SUMS = "chunk long, ids binary, texts binary, sums binary"
+_SUMS = "chunk long, ids binary, tokens binary, texts binary, base binary, score binary, known binary"
 
 
 def _parts(contexts: np.ndarray, count: int) -> np.ndarray:
@@ -250,30 +275,37 @@ def _added(table: pa.Table) -> pa.Table:
                      "totals": pa.array([part.tobytes() for part in np.split(sums, ends[:-1])], pa.binary())})
 
 
-def _text_sums(table: pa.Table, bucket: Bucket, base, score, seen) -> pa.Table:
+_SUMS_SCHEMA = pa.schema([(field.split()[0], pa.int64() if field.endswith("long") else pa.binary()) for field in _SUMS.split(", ")])
+
+
+def _text_sums(table: pa.Table, bucket: Bucket, base: np.ndarray, score: np.ndarray, seen: np.ndarray) -> pa.Table:
     """Sums of a bucket's scores per text, one row per chunk."""
     rows, place = [], 0
-    for row in table.select(["chunk", "texts", "times"]).to_pylist():
-        own, text = np.unique(np.frombuffer(row["texts"], np.uint32), return_inverse=True)
-        times, cell = np.frombuffer(row["times"], np.uint32), bucket.cell[place : place + len(text)]
-        sums = [np.bincount(text, weights=times * values[cell]) for values in (base, score, seen, np.ones(len(seen)))]
-        rows.append({"chunk": row["chunk"], "texts": own.tobytes(), "sums": np.stack(sums).tobytes()})
-        place += len(text)
+    for row in table.select(["chunk", "contexts", "texts", "times"]).to_pylist():
+        size = len(row["contexts"]) // 4
+        own, text = np.unique(_unpacked(row["texts"], size), return_inverse=True)
+        times, cell = _unpacked(row["times"], size), bucket.cell[place : place + size]
+        add = lambda values: np.bincount(text, weights=times * values[cell])
+        rows.append({"chunk": row["chunk"], "texts": _packed(own), "base": add(base).tobytes(),
+                     "score": add(score).astype(np.float32).tobytes(), "known": _packed(add(seen))})
+        place += size
     return pa.Table.from_pylist(rows, _SUMS_SCHEMA)
 
 
-_SUMS_SCHEMA = pa.schema([("chunk", pa.int64()), ("ids", pa.binary()), ("texts", pa.binary()), ("sums", pa.binary())])
-
-
 def _gather(table: pa.Table) -> pa.Table:
     """The sums of a chunk's texts over all buckets."""
     rows = table.to_pylist()
-    ids = np.frombuffer(next(row["ids"] for row in rows if row["ids"] is not None), np.int64)
-    sums = np.zeros((4, len(ids)))
+    head = next(row for row in rows if row["ids"] is not None)
+    ids, tokens = (np.frombuffer(head[name], np.int64) for name in ("ids", "tokens"))
+    base, score, known = (np.zeros(len(ids)) for _ in range(3))
     for row in rows:
-        if row["texts"]:
-            sums[:, np.frombuffer(row["texts"], np.uint32)] += np.frombuffer(row["sums"], np.float64).reshape(4, -1)
-    return pa.table({"id": ids, "n_tokens": sums[3].astype(np.int64), "n_known": sums[2].astype(np.int64), "base_score": sums[0], "score": sums[1]})
+        if row["base"]:
+            size = len(row["base"]) // 8
+            own = _unpacked(row["texts"], size)
+            base[own] += np.frombuffer(row["base"], np.float64)
+            score[own] += np.frombuffer(row["score"], np.float32)
+            known[own] += _unpacked(row["known"], size)
+    return pa.table({"id": ids, "n_tokens": tokens, "n_known": known.astype(np.int64), "base_score": base, "score": score})
 
 
 def score_texts(docs: DataFrame, trained: Column, doc_id: str = "doc_id", text: str = "text", model: PitmanYor = PitmanYor()) -> DataFrame:
@@ -304,7 +336,7 @@ def score_texts(docs: DataFrame, trained: Column, doc_id: str = "doc_id", text:
         found.append({"part": -1, "bucket": number, "sums": bucket.sums(len(frequent)).tolist()})
         return pa.Table.from_pylist(found, pa.schema([("part", pa.int32()), ("bucket", pa.int32()), ("contexts", pa.binary()), ("totals", pa.binary()), ("sums", pa.list_(pa.float64()))]))
 
-    pairs = rows.mapInArrow(_deal(frequent, buckets, by_text=False), _DEALT).select("bucket", "words", "contexts", "learnt")
+    pairs = rows.mapInArrow(_deal(frequent, buckets, by_text=False), _DEALT).select("bucket", "words", "runs", "contexts", "learnt")
     measured = saved(pairs.groupBy("bucket").applyInArrow(measure, _MEASURED), "contexts")
     sums = np.zeros(1 + 2 * model.samples + len(frequent) * (1 + model.samples))
     for row in measured.filter("part = -1").select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("value")).collect():
@@ -314,7 +346,7 @@ def score_texts(docs: DataFrame, trained: Column, doc_id: str = "doc_id", text:
     def score(table: pa.Table, totals: pa.Table) -> pa.Table:
         number = table["bucket"][0].as_py()
         if number < 0:
-            return pa.Table.from_pylist(table.select(["chunk", "ids"]).to_pylist(), _SUMS_SCHEMA)
+            return pa.Table.from_pylist(table.select(["chunk", "ids", "tokens"]).to_pylist(), _SUMS_SCHEMA)
         bucket = Bucket(number, table, frequent, buckets, model)
         context = _column(totals.sort_by("part"), "totals", np.int64).reshape(len(bucket.contexts), -1)
         return _text_sums(table, bucket, *_scores(bucket, context, known, model))
