@@ -68,6 +68,14 @@ def product_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.product_transitions(plan.clean_accounts(read_loan_accounts(spark, data_dir)))
 
 
+def segment_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaigns.segment_conversion(plan.clean_accounts(read_loan_accounts(spark, data_dir)))
+
+
+def portfolio_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaigns.portfolio_movements(plan.clean_accounts(read_loan_accounts(spark, data_dir)))
+
+
 def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.status_summary(read_loan_accounts(spark, data_dir))
 

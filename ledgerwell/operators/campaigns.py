@@ -1,15 +1,18 @@
-"""Campaign operators over cleaned accounts: who is offered what, and which
-product customers take after which.
+"""Campaign operators over cleaned accounts: who is offered what, which product
+customers take after which, which segments convert best, and how the portfolio
+moves.
 
-Both expect official product names (``plans.accounts.clean_accounts``).
+All expect official product names (``plans.accounts.clean_accounts``).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwell.functions import half_up_mean2, ratio
+from ledgerwell.functions import credit_band, floor_div, half_up_mean2, half_up_percent, ratio
 from ledgerwell.plans.accounts import CATEGORIES, CLEAN_ACCOUNTS_SQL, LOAN_CATEGORIES
 
 
@@ -74,6 +77,63 @@ def product_transitions(accounts: DataFrame) -> DataFrame:
                     ratio(F.col("customers"), F.col("from_customers"), 100).alias("transition_percentage"), "avg_days"))
 
 
+def segment_conversion(accounts: DataFrame, year: int = 2024) -> DataFrame:
+    """How well each credit segment took each product in ``year``.
+
+    Customers are holders of an account from before the year (or of unknown
+    date). For every category in which they have no such account they are
+    prospects, and converted if they opened one there within the year. A
+    segment's categories are ranked by their unrounded share of converted
+    prospects. One aggregate per customer counts all categories at once.
+    """
+    opened, category = F.col("opening_date"), F.col("account_category")
+    first, after = F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year + 1, 1, 1))
+    old, new = opened.isNull() | (opened < first), (opened >= first) & (opened < after)
+    customers = (accounts.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+                 .agg(F.sum("fico_score").alias("_sum"), F.count("fico_score").alias("_count"), F.count_if(old).alias("_old"),
+                      *[F.count_if((category == name) & old).alias(f"had {name}") for name in CATEGORIES],
+                      *[F.count_if((category == name) & new).alias(f"took {name}") for name in CATEGORIES])
+                 .where(F.col("_old") > 0))
+    score = floor_div(2 * F.col("_sum") + F.col("_count"), 2 * F.col("_count"))
+    prospects = F.array_compact(F.array(*[
+        F.when(F.col(f"had {name}") == 0, F.struct(F.lit(name).alias("category"), (F.col(f"took {name}") > 0).alias("took")))
+        for name in CATEGORIES]))
+    counts = (customers.select(credit_band(score).alias("credit_segment"), F.explode(prospects).alias("_p"))
+              .groupBy("credit_segment", F.col("_p.category").alias("account_category"))
+              .agg(F.count(F.lit(1)).alias("prospects"), F.count_if("_p.took").alias("converted")))
+    # One row per segment and category, so this window is tiny.
+    order = Window.partitionBy("credit_segment").orderBy(F.desc(F.col("converted") / F.col("prospects")), "account_category")
+    return counts.select("credit_segment", "account_category", "prospects", "converted",
+                         half_up_percent(F.col("converted"), F.col("prospects")).alias("conversion_percentage"),
+                         F.row_number().over(order).alias("offer_rank"))
+
+
+def portfolio_movements(accounts: DataFrame, as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Accounts opened, closed and still open per category and calendar month,
+    from a category's first opening to the month of ``as_of``.
+
+    An account closes on its closing date, but not before it opened, and is
+    open if that date is missing or after ``as_of``. Months without movement
+    are included. Events are counted map-side per month, of which a category
+    has a few hundred, before its months are put in order.
+    """
+    closed = F.greatest("closed_date", "opening_date")
+    closed = F.when(F.col("closed_date").isNotNull() & (closed <= F.lit(as_of)), closed)
+    event = lambda day, opens: F.when(day.isNotNull(), F.struct(F.trunc(day, "month").alias("month"), F.lit(opens).alias("opens")))
+    events = (accounts.where(F.col("account_category").isNotNull() & (F.col("opening_date") <= F.lit(as_of)))
+              .select("account_category", F.explode(F.array_compact(F.array(event(F.col("opening_date"), True), event(closed, False)))).alias("_e")))
+    monthly = events.groupBy("account_category", "_e.month").agg(F.count_if("_e.opens").alias("opened"), F.count_if(~F.col("_e.opens")).alias("closed"))
+    moved = F.map_from_entries(F.collect_list(F.struct("month", F.struct("opened", "closed").alias("counts"))))
+    months = F.sequence(F.min("month"), F.trunc(F.lit(as_of), "month"), F.expr("interval 1 month"))
+    every = (monthly.groupBy("account_category").agg(moved.alias("_moved"), months.alias("_months"))
+             .select("account_category", "_moved", F.explode("_months").alias("month"))
+             .withColumn("_counts", F.try_element_at("_moved", F.col("month"))))
+    counts = [F.coalesce(f"_counts.{name}", F.lit(0)).alias(name) for name in ("opened", "closed")]
+    so_far = Window.partitionBy("account_category").orderBy("month")
+    return (every.select("account_category", "month", *counts)
+            .withColumn("open_at_end", F.sum(F.col("opened") - F.col("closed")).over(so_far)))
+
+
 CAMPAIGN_OFFERS_SQL = f"""
 WITH customers AS (
   SELECT customer_id,
@@ -107,3 +167,43 @@ SELECT from_category, to_category, COUNT(*) AS customers, ANY_VALUE(n) AS from_c
 FROM pairs JOIN (SELECT category, COUNT(*) AS n FROM firsts GROUP BY category) ON from_category = category
 GROUP BY from_category, to_category
 """
+
+SEGMENT_CONVERSION_SQL = f"""
+WITH cleaned AS ({CLEAN_ACCOUNTS_SQL}), customers AS (
+  SELECT customer_id, (2 * SUM(fico_score) + COUNT(fico_score)) // (2 * NULLIF(COUNT(fico_score), 0)) AS score
+  FROM cleaned WHERE customer_id IS NOT NULL GROUP BY customer_id
+  HAVING bool_or(opening_date IS NULL OR opening_date < DATE '2024-01-01')
+), pairs AS (
+  SELECT CASE WHEN score BETWEEN 300 AND 549 THEN 'Very Poor' WHEN score BETWEEN 550 AND 649 THEN 'Poor'
+              WHEN score BETWEEN 650 AND 749 THEN 'Fair' WHEN score BETWEEN 750 AND 849 THEN 'Good'
+              WHEN score BETWEEN 850 AND 949 THEN 'Excellent' END AS credit_segment,
+         name AS account_category,
+         EXISTS (SELECT 1 FROM cleaned a WHERE a.customer_id = c.customer_id AND a.account_category = name
+                 AND year(a.opening_date) = 2024) AS took
+  FROM customers c, (SELECT unnest({list(CATEGORIES)}) AS name)
+  WHERE NOT EXISTS (SELECT 1 FROM cleaned a WHERE a.customer_id = c.customer_id AND a.account_category = name
+                    AND (a.opening_date IS NULL OR a.opening_date < DATE '2024-01-01'))
+), counts AS (
+  SELECT credit_segment, account_category, COUNT(*) AS prospects, COUNT(*) FILTER (WHERE took) AS converted
+  FROM pairs GROUP BY ALL
+)
+SELECT *, CAST((20000 * converted + prospects) // (2 * prospects) AS DOUBLE) / 100 AS conversion_percentage,
+       CAST(row_number() OVER (PARTITION BY credit_segment ORDER BY converted / prospects DESC, account_category) AS INTEGER)
+         AS offer_rank
+FROM counts
+"""
+
+PORTFOLIO_MOVEMENTS_SQL = f"""
+WITH accounts AS (
+  SELECT account_category, opening_date AS opened, greatest(closed_date, opening_date) AS closed, closed_date
+  FROM ({CLEAN_ACCOUNTS_SQL}) WHERE account_category IS NOT NULL AND opening_date <= DATE '2024-12-31'
+), months AS (
+  SELECT account_category, CAST(unnest(generate_series(date_trunc('month', MIN(opened)), DATE '2024-12-01', INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM accounts GROUP BY account_category
+)
+SELECT m.account_category, month, COUNT(*) FILTER (WHERE date_trunc('month', opened) = month) AS opened,
+       COUNT(*) FILTER (WHERE closed_date IS NOT NULL AND closed <= DATE '2024-12-31' AND date_trunc('month', closed) = month) AS closed,
+       COUNT(*) FILTER (WHERE opened <= last_day(month) AND (closed_date IS NULL OR closed > last_day(month))) AS open_at_end
+FROM months m JOIN accounts a ON m.account_category = a.account_category
+GROUP BY m.account_category, month
+"""
