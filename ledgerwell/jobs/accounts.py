@@ -60,6 +60,19 @@ def apply_account_updates(spark: SparkSession, data_dir: str, out_root: str | No
                                  table_dir(spark, "accounts_updated", out_root))
 
 
+def customer_segment_changes(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Publishes all customers' segments after a delivery of account updates,
+    together with a table of those that it changed; returns the changes."""
+    before = type_accounts(read_loan_accounts(spark, data_dir))
+    updates = plan.classify_updates(read_account_updates(spark, data_dir))
+    after = plan.apply_updates(before, updates.where(F.col("reason").isNull()).drop("reason"))
+    target = table_dir(spark, "customer_segments", out_root)
+    with Release(spark, target) as release:
+        current = release.write("segments", segments.customer_segments(plan.clean_accounts(after)))
+        release.write("changes", segments.segment_changes(segments.customer_segments(plan.clean_accounts(before)), current))
+    return read_released(spark, target, "changes")
+
+
 def campaign_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.campaign_offers(plan.clean_accounts(read_loan_accounts(spark, data_dir)))
 

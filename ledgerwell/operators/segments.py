@@ -171,3 +171,32 @@ def customer_balance_bands(accounts: DataFrame) -> DataFrame:
     score = floor_div(2 * F.col("_sum") + F.col("_count"), 2 * F.col("_count"))
     return (customers.groupBy(band.alias("balance_band"), credit_band(score).alias("credit_segment"))
             .agg(F.count("*").alias("total_customers"), F.sum("balance").cast("decimal(28,2)").alias("total_balance")))
+
+
+SEGMENTS = ("credit_segment", "activity_segment", "product_mix")
+
+
+def customer_segments(accounts: DataFrame, sep: str = ", ") -> DataFrame:
+    """Each customer's credit band (of the mean score, rounded half-up), activity
+    label and distinct categories as one text, null without a category.
+    Accounts without a customer are left out. Expects cleaned accounts."""
+    status = F.col("account_status")
+    customers = accounts.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.sum("fico_score").alias("_sum"), F.count("fico_score").alias("_count"),
+        F.count_if(status == ACTIVE).alias("_active"), F.count_if(status == CLOSED).alias("_closed"),
+        F.array_sort(F.collect_set("account_category")).alias("_categories"))
+    activity = (F.when(F.col("_active") > F.col("_closed"), MORE_ACTIVE)
+                .when(F.col("_active") < F.col("_closed"), MORE_CLOSED).otherwise(EQUAL))
+    score = floor_div(2 * F.col("_sum") + F.col("_count"), 2 * F.col("_count"))
+    return customers.select("customer_id", credit_band(score).alias("credit_segment"), activity.alias("activity_segment"),
+                            F.when(F.size("_categories") > 0, F.array_join("_categories", sep)).alias("product_mix"))
+
+
+def segment_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Customers whose ``customer_segments`` differ between two states, with
+    all old and new segments. ``change`` is 'new' or 'gone' for customers of
+    one state only, else 'changed'."""
+    old, new = (side.select("customer_id", F.struct(*SEGMENTS).alias(name)) for side, name in ((before, "_old"), (after, "_new")))
+    change = F.when(F.col("_old").isNull(), "new").when(F.col("_new").isNull(), "gone").otherwise("changed")
+    pairs = [F.col(f"{side}.{segment}").alias(f"{side[1:]}_{segment}") for segment in SEGMENTS for side in ("_old", "_new")]
+    return old.join(new, "customer_id", "full").where(~F.col("_old").eqNullSafe(F.col("_new"))).select("customer_id", change.alias("change"), *pairs)

@@ -134,3 +134,35 @@ SELECT account_id, customer_id, account_category, account_status, ownership_type
        CAST(NULLIF(closed_date, '') AS DATE), NULL
 FROM loan_accounts WHERE account_id NOT IN (SELECT account_id FROM latest)
 """
+
+_SEGMENTS_SQL = """
+SELECT customer_id,
+       CASE WHEN score BETWEEN 300 AND 549 THEN 'Very Poor' WHEN score BETWEEN 550 AND 649 THEN 'Poor'
+            WHEN score BETWEEN 650 AND 749 THEN 'Fair' WHEN score BETWEEN 750 AND 849 THEN 'Good'
+            WHEN score BETWEEN 850 AND 949 THEN 'Excellent' END AS credit,
+       CASE WHEN active > closed THEN 'More Active' WHEN active < closed THEN 'More Closed' ELSE 'EQUAL' END AS activity, mix
+FROM (
+  SELECT customer_id, (2 * SUM(fico_score) + COUNT(fico_score)) // (2 * NULLIF(COUNT(fico_score), 0)) AS score,
+         COUNT(*) FILTER (WHERE account_status = 'Active') AS active,
+         COUNT(*) FILTER (WHERE account_status = 'Closed') AS closed,
+         string_agg(DISTINCT account_category, ', ' ORDER BY account_category) AS mix
+  FROM {accounts} WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+"""
+
+# The cleaning of the updated accounts repeats that of the snapshot, whose dates are text.
+_CLEAN_UPDATED_SQL = CLEAN_ACCOUNTS_SQL.replace("FROM loan_accounts a", "FROM updated a").replace(
+    "CAST(NULLIF(a.opening_date, '') AS DATE)", "a.opening_date").replace("CAST(NULLIF(a.closed_date, '') AS DATE)", "a.closed_date")
+
+CUSTOMER_SEGMENT_CHANGES_SQL = f"""
+WITH updated AS ({APPLY_ACCOUNT_UPDATES_SQL}),
+b AS ({_SEGMENTS_SQL.format(accounts=f"({CLEAN_ACCOUNTS_SQL})")}),
+a AS ({_SEGMENTS_SQL.format(accounts=f"({_CLEAN_UPDATED_SQL})")})
+SELECT COALESCE(a.customer_id, b.customer_id) AS customer_id,
+       CASE WHEN b.customer_id IS NULL THEN 'new' WHEN a.customer_id IS NULL THEN 'gone' ELSE 'changed' END AS change,
+       b.credit AS old_credit_segment, a.credit AS new_credit_segment, b.activity AS old_activity_segment,
+       a.activity AS new_activity_segment, b.mix AS old_product_mix, a.mix AS new_product_mix
+FROM a FULL OUTER JOIN b ON a.customer_id = b.customer_id
+WHERE a.customer_id IS NULL OR b.customer_id IS NULL OR a.credit IS DISTINCT FROM b.credit
+   OR a.activity <> b.activity OR a.mix IS DISTINCT FROM b.mix
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwell.functions.dates import iso_date
+from ledgerwell.operators._columns import date_column
 from ledgerwell.sources.schemas import TYPED_ACCOUNTS_SCHEMA
 
 
@@ -14,9 +14,10 @@ def type_accounts(raw: DataFrame) -> DataFrame:
 
     ``''`` and null become null; any other text that is not a valid
     ``YYYY-MM-DD`` date fails the job. Nothing else is changed: text keeps its
-    case and white space, and no row is dropped.
+    case and white space, and no row is dropped. Dates that are typed already
+    stay as they are.
     """
     return raw.select(*[
-        iso_date(f.name).alias(f.name) if f.name in ("opening_date", "closed_date") else F.col(f.name)
+        date_column(raw, f.name).alias(f.name) if f.name in ("opening_date", "closed_date") else F.col(f.name)
         for f in TYPED_ACCOUNTS_SCHEMA.fields
     ])

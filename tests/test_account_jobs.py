@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerwell.operators import campaigns
+from ledgerwell.operators import campaigns, segments
 from ledgerwell.plans import accounts as plan
 from ledgerwell.sources.schemas import ACCOUNT_UPDATES_SCHEMA, LOAN_ACCOUNTS_SCHEMA
 
@@ -89,3 +89,23 @@ def test_transitions_lead_to_every_product_of_the_next_day(spark):
     assert rows == {
         ("Auto Loan", "Gold Loan"): (1, 2, 50.0, 10.0), ("Auto Loan", "Credit Card"): (1, 2, 50.0, 10.0),
         ("Gold Loan", "Housing Loan"): (1, 1, 100.0, 30.0), ("Credit Card", "Housing Loan"): (1, 1, 100.0, 30.0)}
+
+
+def test_segment_changes_leave_out_respellings_and_applied_deliveries(spark):
+    before = plan.type_accounts(_raw(spark, [
+        _account(1, customer=1), _account(2, customer=2, category="gold-loan"), _account(3, customer=3, score=None),
+        _account(4, customer=4), _account(5, customer=None)]))
+
+    def record(number, account, customer, category, status="Active", score=700):
+        return (number, account, customer, category, status, "Individual", None, None, score, 1, "", "")
+
+    delivery = spark.createDataFrame([
+        record(1, 1, 1, "AUTO LOAN", "active"), record(2, 2, 2, "Gold Loan", "Closed"), record(3, 4, 9, "Auto Loan"),
+    ], ACCOUNT_UPDATES_SCHEMA)
+    after = plan.apply_updates(before, delivery)
+    of = lambda accounts: segments.customer_segments(plan.clean_accounts(accounts))
+    changes = segments.segment_changes(of(before), of(after)).orderBy("customer_id").collect()
+    assert [(r.customer_id, r.change, r.old_activity_segment, r.new_activity_segment, r.old_product_mix, r.new_product_mix) for r in changes] == [
+        (2, "changed", "More Active", "More Closed", "Gold Loan", "Gold Loan"),
+        (4, "gone", "More Active", None, "Auto Loan", None), (9, "new", None, "More Active", None, "Auto Loan")]
+    assert segments.segment_changes(of(after), of(plan.apply_updates(after, delivery))).count() == 0

@@ -45,6 +45,7 @@ CASES = {
     "apply_account_updates": (accounts.apply_account_updates, account_plan.APPLY_ACCOUNT_UPDATES_SQL),
     "campaign_offers": (accounts.campaign_offers, campaigns.CAMPAIGN_OFFERS_SQL),
     "product_transitions": (accounts.product_transitions, campaigns.PRODUCT_TRANSITIONS_SQL),
+    "customer_segment_changes": (accounts.customer_segment_changes, account_plan.CUSTOMER_SEGMENT_CHANGES_SQL),
     "segment_conversion": (accounts.segment_conversion, campaigns.SEGMENT_CONVERSION_SQL),
     "portfolio_movements": (accounts.portfolio_movements, campaigns.PORTFOLIO_MOVEMENTS_SQL),
     "production_removed_outliers": (production.production_removed_outliers, psql.PRODUCTION_REMOVED_OUTLIERS_SQL),
@@ -157,7 +158,7 @@ def test_matches_reference_sql_small(spark, small_dir, name):
     _check(spark, small_dir, name)
 
 
-ODD_CASES = ["segment_conversion", "portfolio_movements", "clean_accounts", "apply_account_updates", "campaign_offers", "product_transitions",
+ODD_CASES = ["customer_segment_changes", "segment_conversion", "portfolio_movements", "clean_accounts", "apply_account_updates", "campaign_offers", "product_transitions",
              "production_removed_outliers", "supply_shortfall_periods", "conformed_readings",
              "status_summary", "category_balances", "closure_rates", "product_mix", "cohort_retention",
              "account_combinations", "next_products", "category_pair_affinity", "production_duplicates",
