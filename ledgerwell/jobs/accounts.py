@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwell.jobs._paths import table_dir
-from ledgerwell.operators import campaigns, cohorts, cross_sell, portfolio, segments
+from ledgerwell.operators import campaigns, closures, cohorts, cross_sell, portfolio, segments
 from ledgerwell.plans import accounts as plan
 from ledgerwell.plans.ingest import type_accounts
 from ledgerwell.session import checkpointed
@@ -20,6 +23,10 @@ from ledgerwell.sources import (
 )
 from ledgerwell.sources.schemas import TYPED_ACCOUNTS_SCHEMA
 
+#: The day of the account snapshot, and the day a year earlier, whose estimates
+#: can be held against the closings since.
+RISK_DATES = (dt.date(2024, 12, 31), dt.date(2023, 12, 31))
+
 
 def ingest_loan_accounts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Publishes the typed account table (real dates) as a new version and
@@ -89,6 +96,11 @@ def portfolio_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.portfolio_movements(plan.clean_accounts(read_loan_accounts(spark, data_dir)))
 
 
+def closure_risk(spark: SparkSession, data_dir: str, as_of: Sequence[dt.date] = RISK_DATES) -> DataFrame:
+    """Per date and account open then, the chance that it closes within a year."""
+    return closures.closure_risk(plan.clean_accounts(read_loan_accounts(spark, data_dir)), as_of)
+
+
 def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.status_summary(read_loan_accounts(spark, data_dir))
 

@@ -18,6 +18,11 @@ def supply_shortfall_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.supply_shortfall_periods(daily_supply_demand(spark, data_dir))
 
 
+def supply_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's expected monthly production and demand for the coming year."""
+    return dashboards.supply_outlook(daily_supply_demand(spark, data_dir))
+
+
 def conformed_readings(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Publishes all readings with one spelling per site and product, together
     with a quarantine table of those without a valid product; returns the

@@ -50,6 +50,30 @@ SELECT location, product_type, MIN(day) AS start_day, MAX(day) AS end_day, COUNT
 FROM short GROUP BY location, product_type, run
 """
 
+SUPPLY_OUTLOOK_SQL = f"""
+WITH monthly AS (
+  SELECT location, product_type, CAST(date_trunc('month', day) AS DATE) AS month, year(day) * 12 + month(day) AS x,
+         SUM(production_total) AS p, SUM(demand_total) AS d
+  FROM ({DAILY_SUPPLY_DEMAND_SQL}) GROUP BY ALL
+), logs AS (
+  SELECT *, CASE WHEN p > 0 THEN ln(p) END AS lp, CASE WHEN d > 0 THEN ln(d) END AS ld FROM monthly
+), trends AS (
+  SELECT location, product_type,
+         CASE WHEN COUNT(lp) >= 12 THEN regr_slope(lp, x) END AS ps, regr_avgx(lp, x) AS px, regr_avgy(lp, x) AS py,
+         CASE WHEN COUNT(ld) >= 12 THEN regr_slope(ld, x) END AS ds, regr_avgx(ld, x) AS dx, regr_avgy(ld, x) AS dy
+  FROM logs GROUP BY ALL
+), ahead AS (
+  SELECT CAST(latest + to_months(CAST(i AS INTEGER)) AS DATE) AS month
+  FROM (SELECT MAX(month) AS latest FROM monthly), range(1, 13) AS r(i)
+), expected AS (
+  SELECT location, product_type, month, exp(py + ps * (year(month) * 12 + month(month) - px)) AS p,
+         exp(dy + ds * (year(month) * 12 + month(month) - dx)) AS d
+  FROM trends, ahead
+)
+SELECT location, product_type, month, p AS expected_production, d AS expected_demand, p - d AS expected_net
+FROM expected WHERE p IS NOT NULL OR d IS NOT NULL
+"""
+
 CONFORMED_READINGS_SQL = f"""
 WITH readings AS (
   SELECT 'production' AS kind, production_date AS reading_time, production_level AS level, location, product_type

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwell.session import checkpointed
+
 
 def daily_production_totals(cleaned: DataFrame) -> DataFrame:
     """Cleaned production per day, site and product: readings (repeats
@@ -104,6 +106,42 @@ def supply_shortfall_periods(supply_demand: DataFrame) -> DataFrame:
         F.min(F.struct("net", "day"))["day"].alias("worst_day")).drop("_run")
 
 
+def supply_outlook(supply_demand: DataFrame, horizon: int = 12, min_months: int = 12) -> DataFrame:
+    """Expected monthly production and demand per site and product for the
+    ``horizon`` months after the latest one of ``daily_supply_demand``.
+
+    Each follows an exponential trend: a least-squares line through the
+    logarithms of its monthly totals. Months without a positive total are left
+    out, and with fewer than ``min_months`` others there is no trend (null).
+    Sites without any trend have no rows. Forecasts cover the same months at
+    every site, so a site that stopped reporting is carried forward too.
+    """
+    keys = ["location", "product_type"]
+    # The readings are summed once; the trends and the latest month read the sums.
+    monthly = checkpointed(
+        supply_demand.groupBy(*keys, F.trunc("day", "month").alias("month"))
+        .agg(F.sum("production_total").alias("production"), F.sum("demand_total").alias("demand")))
+
+    def number(month):
+        return F.year(month) * 12 + F.month(month)
+
+    parts = ("production", "demand")
+    fitted = []
+    for part in parts:
+        level = F.when(F.col(part) > 0, F.ln(part))
+        line = (F.regr_slope(level, number("month")), F.regr_avgx(level, number("month")), F.regr_avgy(level, number("month")))
+        enough = F.count(level) >= min_months
+        fitted += [F.when(enough, value).alias(f"{part}_{name}") for name, value in zip(("slope", "x", "y"), line, strict=True)]
+    trends = monthly.groupBy(*keys).agg(*fitted).where(F.col("production_y").isNotNull() | F.col("demand_y").isNotNull())
+    ahead = monthly.agg(F.max("month").alias("latest")).select(
+        F.explode(F.sequence(F.add_months("latest", 1), F.add_months("latest", horizon), F.expr("interval 1 month"))).alias("month"))
+    expected = {part: F.exp(F.col(f"{part}_y") + F.col(f"{part}_slope") * (number("month") - F.col(f"{part}_x"))) for part in parts}
+    # ``horizon`` rows on the broadcast side.
+    return trends.crossJoin(F.broadcast(ahead)).select(
+        *keys, "month", expected["production"].alias("expected_production"), expected["demand"].alias("expected_demand"),
+        (expected["production"] - expected["demand"]).alias("expected_net"))
+
+
 def site_outlier_rates(own_group_scores: DataFrame) -> DataFrame:
     """Per product and site: readings, readings with a z-score, outliers and
     the outlier share, from own-group z-scores."""

@@ -33,6 +33,11 @@ def small_dir():
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def medium_dir():
+    return os.path.join(data_root(), "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_dir():
     path = os.path.join(data_root(), "odd")

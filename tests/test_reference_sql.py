@@ -50,6 +50,7 @@ CASES = {
     "portfolio_movements": (accounts.portfolio_movements, campaigns.PORTFOLIO_MOVEMENTS_SQL),
     "production_removed_outliers": (production.production_removed_outliers, psql.PRODUCTION_REMOVED_OUTLIERS_SQL),
     "supply_shortfall_periods": (dashboard.supply_shortfall_periods, dsql.SUPPLY_SHORTFALL_PERIODS_SQL),
+    "supply_outlook": (dashboard.supply_outlook, dsql.SUPPLY_OUTLOOK_SQL),
     "conformed_readings": (dashboard.conformed_readings, dsql.CONFORMED_READINGS_SQL),
     "production_duplicates": (production.production_duplicates, psql.PRODUCTION_DUPLICATES_SQL),
     "production_dedup": (production.production_dedup, psql.PRODUCTION_DEDUP_SQL),
@@ -159,7 +160,7 @@ def test_matches_reference_sql_small(spark, small_dir, name):
 
 
 ODD_CASES = ["customer_segment_changes", "segment_conversion", "portfolio_movements", "clean_accounts", "apply_account_updates", "campaign_offers", "product_transitions",
-             "production_removed_outliers", "supply_shortfall_periods", "conformed_readings",
+             "production_removed_outliers", "supply_shortfall_periods", "supply_outlook", "conformed_readings",
              "status_summary", "category_balances", "closure_rates", "product_mix", "cohort_retention",
              "account_combinations", "next_products", "category_pair_affinity", "production_duplicates",
              "production_drop_outliers", "production_outliers", "clean_production", "production_rejects",
