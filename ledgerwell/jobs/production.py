@@ -12,6 +12,7 @@ from ledgerwell.jobs._paths import table_dir
 from ledgerwell.operators import cleaning, outliers
 from ledgerwell.plans import dashboards
 from ledgerwell.plans import production as plan
+from ledgerwell.session import checkpointed
 from ledgerwell.sources import publish_table, read_prod_readings, read_published
 
 KEYS = list(plan.GROUP_KEYS)
@@ -141,7 +142,7 @@ def production_rejects(spark: SparkSession, data_dir: str, out_root: str | None
 
 def production_removed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings removed as outliers, each once, with the limit it broke."""
-    return plan.removed_outliers(production_stages(spark, data_dir, materialize=True).product_not_null)
+    return plan.removed_outliers(checkpointed(_validated(spark, data_dir)))
 
 
 def production_cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,5 +171,4 @@ def site_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iterative_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outliers.iterative_trim(_validated(spark, data_dir), plan.VALUE, KEYS,
-                                   max_broadcast_groups=plan.MAX_BROADCAST_GROUPS)
+    return outliers.iterative_trim(_validated(spark, data_dir), plan.VALUE, KEYS)

@@ -89,19 +89,18 @@ def group_means(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     return df.groupBy(*by).agg(F.avg(value).alias("_group_mean"))
 
 
-def impute_group_mean(df: DataFrame, value: str, by: Sequence[str], means: DataFrame | None = None,
-                      broadcast_means: bool = False) -> DataFrame:
+def impute_group_mean(df: DataFrame, value: str, by: Sequence[str], means: DataFrame | None = None) -> DataFrame:
     """Replaces a null ``value`` with the mean of its group's non-null values.
 
     One output row per input row. The value stays null when the group has no
     values or a key is null. Only the rows with a null value are joined to
     the means (one row per group); all other rows pass through without a
-    shuffle. ``means`` may be given precomputed (``group_means``).
+    shuffle. ``means`` may be given precomputed (``group_means``). Written
+    ones let the planner broadcast them if they are small and split large
+    groups of missing values over tasks if not.
     """
     columns = df.columns
     means = means if means is not None else group_means(df, value, by)
-    if broadcast_means:
-        means = F.broadcast(means)
     present = df.where(F.col(value).isNotNull())
     missing = (df.where(F.col(value).isNull()).join(means, list(by), "left")
                .select(*[F.col("_group_mean").alias(value) if c == value else F.col(c) for c in columns]))

@@ -18,10 +18,11 @@ key reduce to one interval: flagged if ``x >= min(hi)`` or ``x <= max(lo)``.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -212,23 +213,19 @@ def outlier_report(df: DataFrame, value: str, by: Sequence[str], match_on: Seque
 
 
 def iterative_trim(df: DataFrame, value: str, by: Sequence[str],
-                   threshold: float = DEFAULT_THRESHOLD, max_broadcast_groups: int = 0) -> DataFrame:
+                   threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Repeats own-group outlier removal until a pass removes nothing.
 
     Groups are independent, and a pass removes only the values beyond its
     z-score limits, so the values a group keeps are always all of its values
     between a smallest and a largest one. The rows are therefore never
-    rewritten: the input is checkpointed once, and a one-row-per-group table
-    holds each group's kept range with the statistics of that range. Each
-    pass scans the rows inside the ranges of the groups still changing,
-    scores them with those statistics and aggregates the kept ones (a
-    partial aggregate, so a hot group never lands in one task) into the next
-    range and statistics. A group whose pass removes nothing never changes
-    again. The table is checkpointed after each pass to cut the lineage.
-    Rows with a null value or a null key always stay.
-
-    The table is broadcast when its counted number of groups is at most
-    ``max_broadcast_groups``, and joined by shuffle otherwise.
+    rewritten: they are written once and reduced to the distinct values of
+    each group with their counts. Each pass joins those to one row per group
+    still changing (its kept range, mean and deviation) and aggregates what it
+    keeps into the next such row, map-side first, so that a hot group never
+    lands in one task. A group is done when a pass removes nothing from it.
+    Every pass writes its small table, which cuts the lineage and tells the
+    planner its size. Rows with a null value or a null key always stay.
     """
     by = list(by)
     x = F.col(value)
@@ -236,34 +233,32 @@ def iterative_trim(df: DataFrame, value: str, by: Sequence[str],
     for k in by:
         keyed = keyed & F.col(k).isNotNull()
     base = checkpointed(df)
-    scored = base.where(keyed)
-
-    def summary(values):
-        return [F.avg(values).alias("_mean"), F.stddev_samp(values).alias("_sd"),
-                F.min(values).alias("_min"), F.max(values).alias("_max")]
-
-    state = checkpointed(scored.groupBy(*by).agg(*summary(x), F.lit(True).alias("_active")))
-    broadcast_groups = state.count() <= max_broadcast_groups
-    while not state.where(F.col("_active")).isEmpty():
-        active = state.where(F.col("_active")).drop("_active")
-        sd = F.col("_sd")
-        flagged = F.coalesce((sd != 0) & (F.abs((x - F.col("_mean")) / sd) > threshold), F.lit(False))
-        in_range = join_on_keys(scored, active, by, how="inner", broadcast=broadcast_groups).where(
-            x.between(F.col("_min"), F.col("_max")))
-        passed = (in_range.groupBy(*by)
-                  .agg(*summary(F.when(~flagged, x)),
-                       F.count_if(flagged).alias("_removed"))
-                  .where(F.col("_removed") > 0))
-        passed = passed.select(*by, *[F.col(c).alias(f"_new{c}") for c in ("_mean", "_sd", "_min", "_max")],
-                               F.lit(True).alias("_changed"))
-        updated = join_on_keys(state, passed, by, how="left", broadcast=broadcast_groups)
-        changed = F.coalesce(F.col("_changed"), F.lit(False))
-        # The next pass joins this table to itself, so it is checkpointed
-        # every pass; otherwise the plan would double with each pass.
-        state = checkpointed(updated.select(
-            *by, *[F.when(changed, F.col(f"_new{c}")).otherwise(F.col(c)).alias(c)
-                   for c in ("_mean", "_sd", "_min", "_max")],
-            changed.alias("_active")))
-    bounds = state.select(*by, "_min", "_max")
-    joined = join_on_keys(base, bounds, by, how="left", broadcast=broadcast_groups)
+    values = checkpointed(base.where(keyed).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n")))
+
+    flagged = F.coalesce((F.col("_sd") != 0) & (F.abs((x - F.col("_mean")) / F.col("_sd")) > threshold), F.lit(False))
+    n = F.when(~F.col("_flagged"), F.col("_n"))
+    # Distances from the last mean keep the squares small, and so exact.
+    distance = x - F.col("_mean")
+    rows, total, squares = F.sum(n), F.sum(n * distance), F.sum(n * distance * distance)
+    smallest, largest = F.min(F.when(~F.col("_flagged"), x)), F.max(F.when(~F.col("_flagged"), x))
+    variance = F.greatest(squares - total * total / rows, F.lit(0.0)) / (rows - 1)
+    summary = [
+        (F.first("_mean") + total / rows).alias("_mean"),
+        F.when(smallest == largest, 0.0).when(rows > 1, F.sqrt(variance)).alias("_sd"),
+        smallest.alias("_min"), largest.alias("_max"), F.count_if("_flagged").alias("_removed")]
+
+    changing = checkpointed(base.where(keyed).groupBy(*by).agg(
+        F.avg(x).alias("_mean"), F.stddev_samp(x).alias("_sd"), F.min(x).alias("_min"), F.max(x).alias("_max")))
+    done, left = [], not changing.isEmpty()
+    while left:
+        in_range = values.join(changing, by).where(x.between(F.col("_min"), F.col("_max")))
+        changed = Observation()
+        passed = checkpointed(in_range.withColumn("_flagged", flagged).groupBy(*by).agg(*summary)
+                              .observe(changed, F.count_if(F.col("_removed") > 0).alias("groups")))
+        done.append(passed.where(F.col("_removed") == 0).select(*by, "_min", "_max"))
+        changing = passed.where(F.col("_removed") > 0).drop("_removed")
+        left = changed.get["groups"] > 0
+    if not done:
+        return base
+    joined = join_on_keys(base, checkpointed(reduce(DataFrame.unionByName, done)), by, how="left")
     return joined.where(~keyed | x.between(F.col("_min"), F.col("_max"))).select(*df.columns)

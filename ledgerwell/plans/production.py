@@ -28,6 +28,7 @@ from ledgerwell.operators.cleaning import (
     deduplicate,
     drop_invalid,
     drop_nulls,
+    group_means,
     group_stats,
     impute_group_mean,
     join_on_keys,
@@ -50,10 +51,6 @@ GROUP_KEYS = ("product_type", "location")
 PRODUCT_ONLY = ("product_type",)
 OWN_GROUP = GROUP_KEYS
 
-# Largest number of (product, location) groups whose statistics are
-# broadcast to every task; beyond it they are joined by shuffle.
-MAX_BROADCAST_GROUPS = 1_000_000
-
 STAGE_NAMES = ("raw", "deduplicated", "valid_or_null_product", "product_not_null",
                "outliers_removed", "location_not_null", "imputed", "dated")
 
@@ -75,8 +72,7 @@ class ProductionStages:
 def production_stages(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PRODUCTS,
                       threshold: float = DEFAULT_THRESHOLD,
                       match_on: Sequence[str] = PRODUCT_ONLY,
-                      materialize: bool = False,
-                      max_broadcast_groups: int = MAX_BROADCAST_GROUPS) -> ProductionStages:
+                      materialize: bool = False) -> ProductionStages:
     """Builds every stage of the cleaning pipeline.
 
     ``match_on`` chooses the outlier baselines: the product alone (every
@@ -88,28 +84,25 @@ def production_stages(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PRODUCTS,
     Lazily (the default) everything is one plan. With ``materialize`` the
     validated readings are deduplicated once and written to the shared
     working folder, which cuts the lineage and lets every later stage
-    read them instead of deduplicating again; the per-group statistics are
-    checkpointed too, and their row count decides whether per-group bounds
-    and means are broadcast (at most ``max_broadcast_groups`` groups) or
-    joined by shuffle.
+    read them instead of deduplicating again; the per-group statistics and
+    means are written too, so that the planner knows their size in bytes when
+    it chooses between broadcasting them and a shuffle.
     """
     keys = list(GROUP_KEYS)
     deduplicated = deduplicate(raw)
     valid_or_null = drop_invalid(deduplicated, "product_type", allowed)
     validated = drop_nulls(valid_or_null, "product_type")
     stats = with_thresholds(group_stats(validated, VALUE, keys), threshold)
-    product_only = list(match_on) == list(PRODUCT_ONLY)
-    small_groups = False
     if materialize:
         validated = checkpointed(validated)
         stats = checkpointed(with_thresholds(group_stats(validated, VALUE, keys), threshold))
-        small_groups = stats.count() <= max_broadcast_groups
     bounds = bounds_from_thresholds(stats, keys, list(match_on))
     flagged = join_on_keys(validated, bounds, list(match_on), how="left",
-                           broadcast=product_only or small_groups)
+                           broadcast=list(match_on) == list(PRODUCT_ONLY))
     outliers_removed = flagged.where(~outlier_flag(VALUE, keys)).select(*validated.columns)
     located = drop_nulls(outliers_removed, "location")
-    imputed = impute_group_mean(located, VALUE, keys, broadcast_means=small_groups)
+    means = checkpointed(group_means(located, VALUE, keys)) if materialize else None
+    imputed = impute_group_mean(located, VALUE, keys, means)
     dated = to_date_column(imputed, DATE)
     return ProductionStages(raw, deduplicated, valid_or_null, validated, outliers_removed,
                             located, imputed, dated)
@@ -125,8 +118,7 @@ def clean_production(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PRODUCTS,
 def classify_distinct_rows(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PRODUCTS,
                            threshold: float = DEFAULT_THRESHOLD,
                            match_on: Sequence[str] = PRODUCT_ONLY,
-                           materialize: bool = False,
-                           max_broadcast_groups: int = MAX_BROADCAST_GROUPS) -> DataFrame:
+                           materialize: bool = False) -> DataFrame:
     """One row per distinct raw row with its number of copies (``_copies``)
     and the first cleaning step that removes it (``reason``, null if kept).
 
@@ -139,16 +131,14 @@ def classify_distinct_rows(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PROD
     keys = list(GROUP_KEYS)
     counted = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     product = F.col("product_type")
-    small_groups = False
     if materialize:
         counted = checkpointed(counted)
     stats = with_thresholds(group_stats(counted.where(product.isin(*allowed)), VALUE, keys), threshold)
     if materialize:
         stats = checkpointed(stats)
-        small_groups = stats.count() <= max_broadcast_groups
     bounds = bounds_from_thresholds(stats, keys, list(match_on))
     marked = join_on_keys(counted, bounds, list(match_on), how="left",
-                          broadcast=list(match_on) == list(PRODUCT_ONLY) or small_groups)
+                          broadcast=list(match_on) == list(PRODUCT_ONLY))
     reason = (F.when(product.isNotNull() & ~product.isin(*allowed), F.lit("invalid_product_type"))
               .when(product.isNull(), F.lit("null_product_type"))
               .when(outlier_flag(VALUE, keys), F.lit("outlier"))
@@ -156,12 +146,12 @@ def classify_distinct_rows(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PROD
     return marked.select(*columns, "_copies", reason.alias("reason"))
 
 
-def clean_from_classified(classified: DataFrame, broadcast_means: bool = False) -> DataFrame:
+def clean_from_classified(classified: DataFrame) -> DataFrame:
     """The cleaned, dated readings from ``classify_distinct_rows``: the kept
     distinct rows, imputed and dated."""
     located = classified.where(F.col("reason").isNull()).drop("_copies", "reason")
-    return to_date_column(impute_group_mean(located, VALUE, list(GROUP_KEYS), broadcast_means=broadcast_means),
-                          DATE)
+    means = checkpointed(group_means(located, VALUE, list(GROUP_KEYS)))
+    return to_date_column(impute_group_mean(located, VALUE, list(GROUP_KEYS), means), DATE)
 
 
 def rejects_from_classified(classified: DataFrame, copies_per_chunk: int = 100_000) -> DataFrame:

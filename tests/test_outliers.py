@@ -87,12 +87,11 @@ def _brute_force_trim(pdf: pd.DataFrame, t: float = 1.96) -> set:
 
 
 def test_iterative_trim_equals_brute_force(spark):
-    for seed, max_broadcast_groups in ((7, 0), (8, 100), (9, 0)):
+    for seed in (7, 8, 9):
         rows = _random_readings(seed, n=300)
         df = spark.createDataFrame(rows, PROD_READINGS_SCHEMA)
         pdf = pd.DataFrame(rows, columns=df.columns)
-        got = outliers.iterative_trim(df, plan.VALUE, plan.GROUP_KEYS,
-                                      max_broadcast_groups=max_broadcast_groups).collect()
+        got = outliers.iterative_trim(df, plan.VALUE, plan.GROUP_KEYS).collect()
         assert len(got) == len({r.production_date for r in got})
         assert {r.production_date for r in got} == _brute_force_trim(pdf)
 
@@ -103,3 +102,11 @@ def test_first_trim_pass_equals_own_group_removal(spark):
     once = outliers.drop_outliers(df, plan.VALUE, plan.GROUP_KEYS, match_on=plan.OWN_GROUP)
     trimmed = outliers.iterative_trim(df, plan.VALUE, plan.GROUP_KEYS)
     assert trimmed.exceptAll(once).count() == 0
+
+
+def test_trim_of_no_rows_or_equal_levels_keeps_all(spark):
+    at = dt.datetime(2020, 1, 1)
+    equal = [(at, 0.1, "S1", "Crude Oil")] * 7 + [(at, 5.0, "S2", "Crude Oil"), (at, None, "S1", None)]
+    for rows in ([], equal):
+        df = spark.createDataFrame(rows, PROD_READINGS_SCHEMA)
+        assert outliers.iterative_trim(df, plan.VALUE, plan.GROUP_KEYS).count() == len(rows)
