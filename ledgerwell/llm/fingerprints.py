@@ -3,16 +3,18 @@
 A fingerprint keeps the ``SIZE`` smallest of a text's distinct shingle hashes
 as base64 text. Fingerprints of parts merge into that of the whole, and two of
 them estimate how much their texts share. A text with fewer shingles is kept in
-full, so its estimates are exact.
+full, so its estimates are exact. ``merged_fingerprints`` does this for groups
+of any size, and column functions give the estimates for whole tables.
 """
 
 from __future__ import annotations
 
 from base64 import b64decode, b64encode
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwell.llm._words import BLANKS, distinct, hashed_words, shingles
@@ -93,3 +95,55 @@ def compared_texts(text: Column, *others: Column) -> Column:
     fields = "".join(f", other_{n}: string, resemblance_{n}: double" for n in range(1, len(others) + 1))
     texts = [F.coalesce(column, F.lit("")) for column in (text, *others)]
     return F.arrow_udf(_compared, f"struct<fingerprint: string{fields}>")(*texts)
+
+
+# Spark has no unsigned numbers; with the first bit flipped, hashes keep their order.
+_FIRST_BIT = np.uint64(1 << 63)
+
+
+def _to_longs(fingerprints: pa.Array) -> pa.Array:
+    return pa.array([(decode(f or "") ^ _FIRST_BIT).view(np.int64) for f in fingerprints.to_pylist()], pa.list_(pa.int64()))
+
+
+def _from_longs(hashes: pa.Array) -> pa.Array:
+    return pa.array([encode(np.array(h, dtype=np.int64).view(np.uint64) ^ _FIRST_BIT) for h in hashes.to_pylist()], pa.string())
+
+
+def merged_fingerprints(parts: DataFrame, keys: Sequence[str], fingerprint: str = "fingerprint") -> DataFrame:
+    """The ``keys`` and one ``fingerprint`` per group: that of all shingles of
+    the group's texts together.
+
+    Null fingerprints count as empty, repeated ones change nothing, and null
+    keys form a group of their own. Equal hashes are removed across tasks and
+    each task passes on the smallest ones of a group only, so a group may hold
+    any share of the rows.
+    """
+    keys = list(keys)
+    hashes = parts.select(*keys, F.explode_outer(F.arrow_udf(_to_longs, "array<bigint>")(fingerprint)).alias("_hash")).distinct()
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_hash")))
+    smallest = hashes.withColumn("_place", place).where(F.col("_place") <= SIZE)
+    merged = smallest.groupBy(*keys).agg(F.array_sort(F.collect_list("_hash")).alias("_hashes"))
+    return merged.select(*keys, F.arrow_udf(_from_longs, "string")("_hashes").alias("fingerprint"))
+
+
+def _estimated(estimate: Callable[..., float], *fingerprints: Column) -> Column:
+    def rows(*columns: pa.Array) -> pa.Array:
+        marks = zip(*(column.to_pylist() for column in columns), strict=True)
+        return pa.array([None if None in row else estimate(*row) for row in marks], pa.float64())
+
+    return F.arrow_udf(rows, "double")(*fingerprints)
+
+
+def shingle_count(fingerprint: Column) -> Column:
+    """Estimated number of distinct shingles; null for a null fingerprint."""
+    return _estimated(count, fingerprint)
+
+
+def shared_share(left: Column, right: Column) -> Column:
+    """Estimated Jaccard similarity of two texts; null if either is null."""
+    return _estimated(resemblance, left, right)
+
+
+def contained_share(part: Column, whole: Column) -> Column:
+    """Estimated share of ``part``'s shingles that ``whole`` has too; null if either is null."""
+    return _estimated(containment, part, whole)

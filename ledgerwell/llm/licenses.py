@@ -21,9 +21,18 @@ TEMPLATES = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
     ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0."),
+    ("EPL-2.0", "The accompanying program is provided under the terms of this Eclipse Public License (\"Agreement\"). Any use, reproduction or distribution of the program constitutes recipient's acceptance of this agreement."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
@@ -122,10 +131,20 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", t
     )
     alike = shared.withColumn("dice", 2 * F.col("common") / (F.col("size") + F.col("template_size"))).filter(F.col("dice") >= threshold)
     # Licences whose notices differ in a word are told apart by the closer one.
-    closest = alike.groupBy("id", "number").agg(F.max(F.struct("dice", "license")).alias("best")).select("id", "best.*")
-    closest = closest.unionByName(_within(texts, wanted, threshold))
-    best = closest.groupBy("id", "license").agg(F.max("dice").alias("dice")).groupBy("id").agg(
-        F.array_sort(F.collect_list(F.struct("license", "dice"))).alias("licenses"))
+    # Part of a notice may be equally close to several of them.
+    ties = F.expr("array_sort(transform(filter(alike, a -> a.dice = dice), a -> a.license))")
+    closest = (
+        alike.groupBy("id", "number").agg(F.max("dice").alias("dice"), F.collect_set(F.struct("dice", "license")).alias("alike"))
+        .select("id", "dice", ties.alias("ties"))
+        .unionByName(_within(texts, wanted, threshold).select("id", "dice", F.array("license").alias("ties")))
+    )
+    found = closest.groupBy("id", "ties").agg(F.max("dice").alias("dice")).groupBy("id").agg(F.collect_list(F.struct("ties", "dice")).alias("found"))
+    # Such a part adds nothing where the text names one of these licences elsewhere.
+    clear = found.withColumn("clear", F.expr("flatten(transform(filter(found, f -> size(f.ties) = 1), f -> f.ties))"))
+    kept = clear.select("id", F.expr("filter(found, f -> size(f.ties) = 1 or not arrays_overlap(f.ties, clear))").alias("kept"))
+    names = F.expr("array_sort(array_distinct(transform(kept, k -> array_max(k.ties))))")
+    best = kept.withColumn("names", names).select("id", F.expr("""transform(names, name -> struct(
+        name as license, array_max(transform(filter(kept, k -> array_max(k.ties) = name), k -> k.dice)) as dice))""").alias("licenses"))
     found = docs.select(F.col(doc_id).alias("id")).join(best, "id", "left")
     return found.select(
         F.col("id").alias(doc_id), F.coalesce("licenses", F.array().cast("array<struct<license: string, dice: double>>")).alias("licenses"),

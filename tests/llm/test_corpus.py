@@ -11,6 +11,7 @@ import zipfile
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -216,9 +217,41 @@ def test_licenses_are_found_inside_longer_lines(spark):
     assert {r.doc_id: [(x.license, x.dice) for x in r.licenses] for r in rows} == {0: [("MIT", 1.0)], 1: [("GPL-2.0", 1.0)], 2: []}
 
 
-def test_fingerprints_estimate_overlap():
-    import pyarrow as pa
+def test_each_licence_text_is_found_in_a_longer_document(spark):
+    """Every template stands between made-up prose, broken into lines, and is told from its relatives."""
+    prose = _texts(2, seed=8, words=80)
+    lines = lambda text: re.sub(r"((?:\S+ ){9})", r"\1\n", text)
+    texts = [f"{prose[0]}\n{lines(text)}\n{prose[1]}" for _, text in licenses.TEMPLATES]
+    found = {r.doc_id: [x.license for x in r.licenses] for r in licenses.find_licenses(_frame(spark, texts)).collect()}
+    assert found == {i: [name] for i, (name, _) in enumerate(licenses.TEMPLATES)}
+
+
+def test_fingerprints_merge_by_group(spark):
+    """Merged groups equal the smallest hashes of all their texts, in groups of any size."""
+    texts = [*_texts(40, seed=5, words=90), *ODD]
+    rows = [(i % 3 if i % 7 else None, text) for i, text in enumerate(texts)] + [(0, texts[1])] * 200 + [(9, None)]
+    parts = spark.createDataFrame(rows, "part long, text string").repartition(5)
+    marked = parts.select("part", fingerprints.fingerprint_of(F.col("text")).alias("fingerprint"))
+    merged = fingerprints.merged_fingerprints(marked, ["part"])
+    expected = {}
+    for part, text in rows:
+        mark = fingerprints._fingerprint(pa.array([text or ""])).to_pylist()[0]
+        expected[part] = fingerprints.merge(expected.get(part, ""), mark)
+    assert {r.part: r.fingerprint for r in merged.collect()} == expected
+    assert "WindowGroupLimit" in merged._jdf.queryExecution().executedPlan().toString()
+    assert fingerprints.merged_fingerprints(marked.limit(0), ["part"]).isEmpty()
+
+    whole = F.lit(expected[0])
+    estimates = marked.where("part = 0").select(
+        fingerprints.contained_share(F.col("fingerprint"), whole), fingerprints.shared_share(whole, whole),
+        fingerprints.shingle_count(F.lit(None).cast("string"))).collect()
+    assert all(0 <= share <= 1 and same == 1 and missing is None for share, same, missing in estimates)
+    shingles = set().union(*(_shingles(text, 5) for part, text in rows if part == 0 and text))
+    count = merged.where("part = 0").select(fingerprints.shingle_count(F.col("fingerprint"))).first()[0]
+    assert count == pytest.approx(len(shingles), rel=0.3)
+
 
+def test_fingerprints_estimate_overlap():
     left, right = (" ".join(_texts(1, seed, words=4000)) for seed in (5, 6))
     a, b, both = fingerprints._fingerprint(pa.array([left, right, f"{left} {right}"])).to_pylist()
     whole, part = _shingles(f"{left} {right}", 5), _shingles(left, 5)
