@@ -1,4 +1,4 @@
-"""Strict parsing of ISO date text."""
+"""Strict parsing of date text."""
 
 from __future__ import annotations
 
@@ -6,22 +6,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_FORMAT = "yyyy-MM-dd"
 
 
-def iso_date(text: Column | str, name: str | None = None) -> Column:
-    """Parse ``YYYY-MM-DD`` text into a date.
+def strict_date(text: Column | str, name: str | None = None, date_format: str = ISO_FORMAT) -> Column:
+    """Parse ``YYYY-MM-DD`` text, or text in another ``date_format``, into a date.
 
-    Null and ``''`` give null. Any other text that is not a valid ISO date
-    makes the query fail, so bad input is never silently turned into nulls.
+    Null and ``''`` give null. Any other text that is not a valid date written
+    that way makes the query fail, so bad input is never silently turned into
+    nulls.
     """
     label = name or (text if isinstance(text, str) else "date")
     text = F.col(text) if isinstance(text, str) else text
     # try_to_date gives null for a day outside the calendar whatever the ANSI setting.
-    parsed = F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    if date_format == ISO_FORMAT:
+        parsed = F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, ISO_FORMAT))
+    else:
+        day = F.try_to_date(text, date_format)
+        parsed = F.when(F.date_format(day, date_format) == text, day)
     failure = F.raise_error(F.concat(F.lit(f"malformed {label}: '"), text, F.lit("'"))).cast("date")
     return F.when(text != F.lit(""), F.coalesce(parsed, failure))
 
 
+def iso_date(text: Column | str, name: str | None = None) -> Column:
+    """Parse ``YYYY-MM-DD`` text into a date as ``strict_date`` does."""
+    return strict_date(text, name)
+
+
 DAY_FIRST_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
 
 

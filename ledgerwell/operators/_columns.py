@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerwell.functions.dates import iso_date
+from ledgerwell.functions.dates import ISO_FORMAT, strict_date
 
 
-def date_column(df: DataFrame, name: str) -> Column:
-    """``name`` as a date, whether the table stores ISO text or a date."""
+def date_column(df: DataFrame, name: str, date_format: str = ISO_FORMAT) -> Column:
+    """``name`` as a date, whether the table stores text or a date."""
     if isinstance(df.schema[name].dataType, T.DateType):
         return F.col(name)
-    return iso_date(name)
+    return strict_date(name, date_format=date_format)
 
 
 def holder_categories(category: Column | str = "account_category") -> list[Column]:

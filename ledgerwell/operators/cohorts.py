@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwell.functions.dates import ISO_FORMAT
 from ledgerwell.functions.exact import half_up_percent
 from ledgerwell.operators._columns import date_column
 from ledgerwell.operators.portfolio import ACTIVE
@@ -15,28 +16,28 @@ from ledgerwell.operators.portfolio import ACTIVE
 SNAPSHOT_DATE = dt.date(2024, 12, 31)
 
 
-def _cohort_rows(accounts: DataFrame) -> DataFrame:
+def _cohort_rows(accounts: DataFrame, date_format: str = ISO_FORMAT) -> DataFrame:
     """Accounts with a category and an opening date, with their cohort month."""
     opening_text = F.col("opening_date")
     rows = accounts.where(F.col("account_category").isNotNull() & opening_text.isNotNull())
     if dict(accounts.dtypes)["opening_date"] == "string":
         rows = rows.where(opening_text != F.lit(""))
-    return rows.withColumn("cohort_month", F.trunc(date_column(accounts, "opening_date"), "month"))
+    return rows.withColumn("cohort_month", F.trunc(date_column(accounts, "opening_date", date_format), "month"))
 
 
 def cohort_retention(accounts: DataFrame, as_of: dt.date = SNAPSHOT_DATE,
-                     months: int = 12) -> DataFrame:
+                     months: int = 12, date_format: str = ISO_FORMAT) -> DataFrame:
     """Per opening month and category: distinct customers, and those with an
     account lasting ``months``, for cohorts at least ``months`` old.
 
     An account lasts when the first day of its end month (closing date, or
     ``as_of`` while open) is at least ``months`` after its cohort month.
-    Status is not read. Aggregation is two-level, to (cohort, customer) and
-    then to cohort, which avoids a second distinct-count expansion.
+    Status is not read. Dates stored as text are read in ``date_format``.
+    Aggregation is two-level, to (cohort, customer) and then to cohort, which avoids a second distinct-count expansion.
     """
     as_of_lit = F.lit(as_of)
-    rows = _cohort_rows(accounts).where(F.col("cohort_month") <= F.add_months(as_of_lit, -months))
-    end = F.coalesce(date_column(accounts, "closed_date"), as_of_lit)
+    rows = _cohort_rows(accounts, date_format).where(F.col("cohort_month") <= F.add_months(as_of_lit, -months))
+    end = F.coalesce(date_column(accounts, "closed_date", date_format), as_of_lit)
     lasting = F.trunc(end, "month") >= F.add_months(F.col("cohort_month"), months)
     per_customer = (rows.groupBy("cohort_month", "account_category", "customer_id")
                     .agg(F.max(lasting).alias("_retained")))
@@ -143,17 +144,18 @@ ORDER BY cohort_month, account_category, horizon_months
 """
 
 
-def cohort_active_share(accounts: DataFrame, year: int = 2004) -> DataFrame:
+def cohort_active_share(accounts: DataFrame, year: int = 2004, date_format: str = ISO_FORMAT) -> DataFrame:
     """Share of the accounts opened in ``year`` that are active.
 
     One row when at least one such account is active, else none. Counts are
-    accounts. A text prefilter on the year lets the Parquet scan skip row
-    groups before the dates are parsed.
+    accounts. Dates stored as text are read in ``date_format``; for ISO text, a
+    prefilter on the year lets the Parquet scan skip row groups before the
+    dates are parsed.
     """
     rows = accounts
-    if dict(accounts.dtypes)["opening_date"] == "string":
+    if dict(accounts.dtypes)["opening_date"] == "string" and date_format == ISO_FORMAT:
         rows = rows.where(F.col("opening_date").startswith(str(year)))
-    opened = date_column(accounts, "opening_date")
+    opened = date_column(accounts, "opening_date", date_format)
     rows = rows.where((opened >= F.lit(dt.date(year, 1, 1))) & (opened < F.lit(dt.date(year + 1, 1, 1))))
     return (rows.agg(F.count_if(F.col("account_status") == ACTIVE).alias("active_total_customers"),
                      F.count(F.lit(1)).alias("total_customer"))

@@ -1,8 +1,8 @@
 """Streaming cleaning of arriving readings.
 
 Each distinct reading is emitted once, however late it arrives. The state holds
-every distinct reading seen, since a reading can be reloaded at any time; on a
-long stream, keep it in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+every distinct reading seen, since a reading can be reloaded at any time;
+``build_session`` keeps it on disk, in RocksDB, rather than in executor memory.
 """
 
 from __future__ import annotations

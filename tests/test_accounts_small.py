@@ -4,9 +4,11 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerwell.operators import cohorts, cross_sell, portfolio, segments
 from ledgerwell.plans.ingest import type_accounts
+from ledgerwell.sources import read_loan_accounts
 from ledgerwell.sources.schemas import LOAN_ACCOUNTS_SCHEMA
 
 AUTO, CARD, GOLD = "Auto Loan", "Credit Card", "Gold Loan"
@@ -169,3 +171,14 @@ def test_typing_keeps_rows_and_parses_dates(accounts):
     assert len(typed) == len(ROWS)
     assert typed[0][9:] == (dt.date(2004, 1, 31), dt.date(2005, 1, 1))
     assert typed[7][9:] == (None, None)
+
+
+def test_cohorts_read_other_date_formats(spark, small_dir):
+    """Day-first text gives the same cohorts as ISO text; text in neither format fails."""
+    iso = read_loan_accounts(spark, small_dir)
+    columns = ("opening_date", "closed_date")
+    day_first = iso.withColumns({c: F.regexp_replace(c, r"^(\d{4})-(\d{2})-(\d{2})$", "$3/$2/$1") for c in columns})
+    for operator in (cohorts.cohort_retention, cohorts.cohort_active_share):
+        assert operator(day_first, date_format="dd/MM/yyyy").collect() == operator(iso).collect() != []
+    with pytest.raises(Exception, match="malformed opening_date"):
+        cohorts.cohort_retention(iso, date_format="dd/MM/yyyy").collect()
