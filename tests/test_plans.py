@@ -47,3 +47,13 @@ def test_readings_are_deduplicated_once(spark, small_dir, name):
     """The deduplicated readings come from files, not from a second pass over the source."""
     text = _plan(getattr(production, name)(spark, small_dir))
     assert "prod_readings" not in text and "/intermediate/" in text
+
+
+def test_scores_against_all_sites_are_not_left_to_one_task_per_product(spark, small_dir):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = _plan(production.production_zscores(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert "BroadcastHashJoin" in text and "hashpartitioning(coalesce(product_type" not in text
