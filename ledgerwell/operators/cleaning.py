@@ -38,12 +38,26 @@ def join_on_keys(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return joined.drop(*[f"{prefix}{k}" for k in keys])
 
 
+def beside_copies(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """``df`` with rows of equal ``keys`` (all columns by default) in one partition.
+
+    Grouping mostly distinct rows keeps nearly every row in memory. Done where
+    the rows are read, that takes as much as a whole file split holds, and
+    hardly any row is combined. Grouped after this, a task holds half a million
+    distinct rows, in tables of more than 100 million rows up to 5 million;
+    copies of one row take the memory of one. Rows are counted first, which
+    Parquet files answer from their footers.
+    """
+    rows = df.count()
+    # Up to 200 partitions, a shuffle writes each row straight to its partition's
+    # file; with more, it collects the rows of a split in memory to sort them.
+    partitions = max(df.sparkSession.sparkContext.defaultParallelism, min(200, rows // 500_000), rows // 5_000_000)
+    return df.repartition(partitions, *(keys or df.columns))
+
+
 def duplicate_report(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Each key tuple occurring more than once, with ``duplicate_count``.
-
-    Keys default to all columns. The count is combined map-side, so a row
-    with a very large number of copies costs one partial count per partition.
-    """
+    Keys default to all columns."""
     keys = list(keys or df.columns)
     return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("duplicate_count"))
             .where(F.col("duplicate_count") > 1))
@@ -51,7 +65,7 @@ def duplicate_report(df: DataFrame, keys: Sequence[str] | None = None) -> DataFr
 
 def deduplicate(df: DataFrame) -> DataFrame:
     """One copy of each distinct row (a hash aggregate on all columns)."""
-    return df.dropDuplicates()
+    return beside_copies(df).dropDuplicates()
 
 
 def invalid_values(df: DataFrame, column: str, allowed: Sequence[str]) -> DataFrame:
