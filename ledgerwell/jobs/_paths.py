@@ -10,7 +10,7 @@ from ledgerwell.session import work_dir
 
 # Version of the streams' state layout. A stream whose operators or state
 # change must bump it, since a checkpoint cannot be resumed with different state.
-STREAM_STATE_VERSION = 2
+STREAM_STATE_VERSION = 3
 
 
 def table_dir(spark: SparkSession, name: str, root: str | None = None) -> str:

@@ -1,67 +1,92 @@
 """Streaming jobs over arriving readings.
 
-Each job reads its source as a stream, keeps progress and operator state in a
-checkpoint folder and stops once all available input is processed
+Each job reads its source as a stream, keeps progress and the readings seen so
+far in a checkpoint folder and stops once all available input is processed
 (``availableNow``). Started again with the same folders it resumes where it
-stopped, without losing or repeating output. Emitted rows go to a Parquet
-file sink, whose commit log makes the output exactly-once; the statistics job
-instead publishes a new version of its table after every batch.
+stopped, without losing or repeating output. Every batch adds one version to
+the tables it writes. A batch that is run again after a failure keeps the
+versions it had already committed, so each row is written exactly once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwell.jobs._paths import stream_dir
+from ledgerwell.operators.cleaning import invalid_values, to_date_column
+from ledgerwell.plans import demand as demand_plan
+from ledgerwell.plans import production as production_plan
 from ledgerwell.plans.production import ALLOWED_PRODUCTS, GROUP_KEYS, VALUE
 from ledgerwell.sources import table_path
 from ledgerwell.sources.schemas import DEMAND_READINGS_SCHEMA, PROD_READINGS_SCHEMA
-from ledgerwell.sources.tables import latest_version, new_version_id, publish_table
+from ledgerwell.sources.tables import committed_batches, latest_version, new_version_id, publish_table
 from ledgerwell.streaming.readings import (
     MOMENTS,
     batch_moments,
-    clean_demand_stream,
     distinct_readings,
-    invalid_product_alerts,
     merge_moments,
     moments_to_stats,
     read_stream,
 )
 
 
-def _append(stream: DataFrame, base: str) -> None:
-    query = (stream.writeStream.format("parquet")
+def _for_new_readings(stream: DataFrame, base: str, time: str, table: str,
+                      result: Callable[[DataFrame, int], DataFrame]) -> None:
+    """Adds ``result(readings, batch_id)`` to ``table`` for every batch, the
+    readings being the distinct ones that no earlier batch held."""
+    seen = f"{base}/checkpoint/readings"
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id in committed_batches(spark, table):
+            return
+        known = committed_batches(spark, seen)
+        if batch_id not in known:
+            earlier = spark.read.schema(batch.schema).parquet(*known.values()) if known else None
+            known[batch_id] = publish_table(distinct_readings(batch, earlier, time), seen, new_version_id(batch_id))
+        readings = spark.read.schema(batch.schema).parquet(known[batch_id])
+        publish_table(result(readings, batch_id), table, new_version_id(batch_id))
+
+    query = (stream.writeStream.foreachBatch(add_batch)
              .option("checkpointLocation", f"{base}/checkpoint")
-             .outputMode("append")
              .trigger(availableNow=True)
-             .start(f"{base}/output"))
+             .start())
     query.awaitTermination()
 
 
+def _append(stream: DataFrame, base: str, time: str,
+            convert: Callable[[DataFrame], DataFrame] = lambda readings: readings) -> DataFrame:
+    """Appends the converted new readings of every batch to a table and returns
+    the whole table."""
+    spark, output = stream.sparkSession, f"{base}/output"
+    _for_new_readings(stream, base, time, output, lambda readings, _: convert(readings))
+    schema = convert(spark.createDataFrame([], stream.schema)).schema
+    written = committed_batches(spark, output)
+    return spark.read.schema(schema).parquet(*written.values()) if written else spark.createDataFrame([], schema)
+
+
 def run_production_dedup(spark: SparkSession, source: str, base: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams distinct production readings from ``source`` into ``base``."""
     stream = read_stream(spark, source, PROD_READINGS_SCHEMA, max_files_per_trigger)
-    _append(distinct_readings(stream), base)
-    return spark.read.schema(PROD_READINGS_SCHEMA).parquet(f"{base}/output")
+    return _append(stream, base, production_plan.DATE)
 
 
 def run_invalid_product_alerts(spark: SparkSession, source: str, base: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams one alert per distinct reading with a disallowed product type."""
     stream = read_stream(spark, source, PROD_READINGS_SCHEMA, max_files_per_trigger)
-    _append(invalid_product_alerts(stream, ALLOWED_PRODUCTS), base)
-    return spark.read.schema(PROD_READINGS_SCHEMA).parquet(f"{base}/output")
+    return _append(invalid_values(stream, "product_type", ALLOWED_PRODUCTS), base, production_plan.DATE)
 
 
 def run_clean_demand(spark: SparkSession, source: str, base: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams deduplicated, dated demand records."""
     stream = read_stream(spark, source, DEMAND_READINGS_SCHEMA, max_files_per_trigger)
-    cleaned = clean_demand_stream(stream)
-    _append(cleaned, base)
-    return spark.read.schema(cleaned.schema).parquet(f"{base}/output")
+    return _append(stream, base, demand_plan.DATE, lambda records: to_date_column(records, demand_plan.DATE))
 
 
 def run_production_group_stats(spark: SparkSession, source: str, base: str,
@@ -76,21 +101,16 @@ def run_production_group_stats(spark: SparkSession, source: str, base: str,
     keys = list(GROUP_KEYS)
     table = f"{base}/table"
     stream = read_stream(spark, source, PROD_READINGS_SCHEMA, max_files_per_trigger)
-    validated = distinct_readings(stream.where(F.col("product_type").isin(*ALLOWED_PRODUCTS)))
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        moments = batch_moments(batch, VALUE, keys)
-        previous = latest_version(batch.sparkSession, table, before=batch_id)
+    def merged(readings: DataFrame, batch_id: int) -> DataFrame:
+        moments = batch_moments(readings, VALUE, keys)
+        previous = latest_version(readings.sparkSession, table, before=batch_id)
         if previous is not None:
-            moments = merge_moments(batch.sparkSession.read.parquet(previous), moments, keys)
-        publish_table(moments.select(*keys, *MOMENTS), table,
-                      version=new_version_id(batch_id))
+            moments = merge_moments(readings.sparkSession.read.parquet(previous), moments, keys)
+        return moments.select(*keys, *MOMENTS)
 
-    query = (validated.writeStream.foreachBatch(merge_batch)
-             .option("checkpointLocation", f"{base}/checkpoint")
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    _for_new_readings(stream.where(F.col("product_type").isin(*ALLOWED_PRODUCTS)), base, production_plan.DATE,
+                      table, merged)
     current = latest_version(spark, table)
     if current is None:
         return spark.createDataFrame([], "product_type string, location string, mean double, std_dev double")

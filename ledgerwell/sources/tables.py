@@ -75,6 +75,14 @@ def latest_version(spark: SparkSession, table_dir: str, before: int | None = Non
     return None
 
 
+def committed_batches(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Paths of a table's committed versions by their ordinal, for tables that
+    gain one version per stream batch."""
+    fs, pattern, _ = _fs(spark, f"{table_dir.rstrip('/')}/{VERSION_PREFIX}*/{COMMIT_MARKER}")
+    names = sorted(status.getPath().getParent().getName() for status in fs.globStatus(pattern) or [])
+    return {int(name[len(VERSION_PREFIX):].split("-", 1)[0]): f"{table_dir.rstrip('/')}/{name}" for name in names}
+
+
 def read_published(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
     """Read the current version of a published table."""
     path = latest_version(spark, table_dir)

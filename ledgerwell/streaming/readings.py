@@ -1,8 +1,8 @@
 """Streaming cleaning of arriving readings.
 
-Each distinct reading is emitted once, however late it arrives. The state holds
-every distinct reading seen, since a reading can be reloaded at any time;
-``build_session`` keeps it on disk, in RocksDB, rather than in executor memory.
+Each distinct reading is emitted once, however late it arrives. The readings
+emitted so far are kept as Parquet files, since a reading can be reloaded at any
+time, and every batch is compared with those of its own period.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwell.operators.cleaning import to_date_column
+from ledgerwell.operators.cleaning import beside_copies, deduplicate
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,21 +33,21 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def distinct_readings(stream: DataFrame) -> DataFrame:
-    """Each distinct row (all columns equal, nulls equal) once, as soon as
-    its first copy arrives."""
-    return stream.dropDuplicates(stream.columns)
+def distinct_readings(batch: DataFrame, earlier: DataFrame | None, time: str) -> DataFrame:
+    """Each distinct row of ``batch`` (all columns equal, nulls equal) that is
+    not among the ``earlier`` ones.
 
-
-def invalid_product_alerts(stream: DataFrame, allowed: Sequence[str]) -> DataFrame:
-    """Distinct readings whose product type is not null and not allowed."""
-    product = F.col("product_type")
-    return distinct_readings(stream.where(product.isNotNull() & ~product.isin(*allowed)))
-
-
-def clean_demand_stream(stream: DataFrame) -> DataFrame:
-    """Deduplicates raw demand records, then replaces the time by its date."""
-    return to_date_column(distinct_readings(stream), "demand_date")
+    A copy has the same ``time``, so only earlier rows between the first and
+    last time of the batch are read; files of other periods are skipped.
+    """
+    if earlier is None:
+        return deduplicate(batch)
+    first, last = batch.agg(F.min(time), F.max(time)).first()
+    same_period = earlier.where(F.col(time).between(F.lit(first), F.lit(last)) | F.col(time).isNull())
+    rows = (batch.withColumn("_earlier", F.lit(False))
+            .unionByName(same_period.withColumn("_earlier", F.lit(True))))
+    return (beside_copies(rows, batch.columns).groupBy(*batch.columns).agg(F.bool_or("_earlier").alias("_earlier"))
+            .where(~F.col("_earlier")).drop("_earlier"))
 
 
 #: Columns of a table of sufficient statistics.

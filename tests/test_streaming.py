@@ -127,3 +127,19 @@ def test_equal_levels_have_no_deviation_over_batches(spark, scratch_dir):
     incoming = _stream_of([rows[:3], rows[3:7], rows[7:]], os.path.join(scratch_dir, "incoming"))
     out = streams.run_production_group_stats(spark, incoming, os.path.join(scratch_dir, "job"), max_files_per_trigger=1)
     assert [tuple(r) for r in out.collect()] == [("Crude Oil", "A", 0.1, 0.0)]
+
+
+def test_seen_readings_are_kept_as_files_and_a_repeated_batch_adds_nothing(spark, scratch_dir):
+    rows = [(dt.datetime(2024, 1, day), level, None, "Crude Oil") for day, level in ((1, 0.0), (2, None), (3, 7.5))]
+    copies = [(rows[0][0], -0.0, None, "Crude Oil"), rows[1]]
+    incoming = _stream_of([rows[:2], [*copies, rows[2]]], os.path.join(scratch_dir, "incoming"))
+    jobs = {streams.run_production_dedup: "dedup", streams.run_production_group_stats: "stats"}
+    for run, name in jobs.items():
+        base = os.path.join(scratch_dir, name)
+        first = _bag(run(spark, incoming, base, max_files_per_trigger=1))
+        seen = spark.read.parquet(f"{base}/checkpoint/readings").drop("version")
+        assert _bag(seen) == Counter(rows)
+        # As if the job had stopped before it noted that the last batch was done.
+        for note in ("1", ".1.crc"):
+            os.remove(f"{base}/checkpoint/commits/{note}")
+        assert _bag(run(spark, incoming, base, max_files_per_trigger=1)) == first
