@@ -59,7 +59,7 @@ def duplicate_report(df: DataFrame, keys: Sequence[str] | None = None) -> DataFr
     """Each key tuple occurring more than once, with ``duplicate_count``.
     Keys default to all columns."""
     keys = list(keys or df.columns)
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("duplicate_count"))
+    return (beside_copies(df, keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("duplicate_count"))
             .where(F.col("duplicate_count") > 1))
 
 

@@ -59,7 +59,8 @@ def test_scores_against_all_sites_are_not_left_to_one_task_per_product(spark, sm
     assert "BroadcastHashJoin" in text and "hashpartitioning(coalesce(product_type" not in text
 
 
-@pytest.mark.parametrize("name", ["production_dedup", "production_drop_invalid", "production_drop_null_types"])
+@pytest.mark.parametrize("name", ["production_dedup", "production_drop_invalid", "production_drop_null_types",
+                                  "production_duplicates"])
 def test_readings_are_not_grouped_before_they_lie_beside_their_copies(spark, small_dir, name):
     """Grouping them where they are read would hold whole file splits in memory."""
     text = _plan(getattr(production, name)(spark, small_dir))
