@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwell.operators.cleaning import (
+    beside_copies,
     deduplicate,
     drop_invalid,
     drop_nulls,
@@ -122,14 +123,12 @@ def classify_distinct_rows(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PROD
     """One row per distinct raw row with its number of copies (``_copies``)
     and the first cleaning step that removes it (``reason``, null if kept).
 
-    Copies are counted map-side, so a row repeated a very large number of
-    times costs one partial count per input partition. With ``materialize``
-    the counted rows and the group statistics are checkpointed, as in
-    ``production_stages``.
+    With ``materialize`` the counted rows and the group statistics are
+    checkpointed, as in ``production_stages``.
     """
     columns = raw.columns
     keys = list(GROUP_KEYS)
-    counted = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    counted = beside_copies(raw).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     product = F.col("product_type")
     if materialize:
         counted = checkpointed(counted)

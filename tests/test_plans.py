@@ -65,3 +65,8 @@ def test_readings_are_not_grouped_before_they_lie_beside_their_copies(spark, sma
     """Grouping them where they are read would hold whole file splits in memory."""
     text = _plan(getattr(production, name)(spark, small_dir))
     assert "HashAggregate" not in text.split("Exchange hashpartitioning(production_date")[1]
+
+
+def test_copies_are_counted_where_they_lie_together(spark, small_dir):
+    text = _plan(plan.classify_distinct_rows(read_prod_readings(spark, small_dir)))
+    assert "HashAggregate" not in text.split("Exchange hashpartitioning(production_date")[1]
