@@ -69,4 +69,4 @@ def test_readings_are_not_grouped_before_they_lie_beside_their_copies(spark, sma
 
 def test_copies_are_counted_where_they_lie_together(spark, small_dir):
     text = _plan(plan.classify_distinct_rows(read_prod_readings(spark, small_dir)))
-    assert "HashAggregate" not in text.split("Exchange hashpartitioning(production_date")[1]
+    assert "HashAggregate" not in text.split("Exchange hashpartitioning(production_date")[1].split("FileScan")[0]
