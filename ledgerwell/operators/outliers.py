@@ -22,11 +22,11 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerwell.operators.cleaning import group_stats, join_on_keys
+from ledgerwell.operators.cleaning import beside_copies, group_stats, join_on_keys
 from ledgerwell.session import checkpointed
 
 DEFAULT_THRESHOLD = 1.96
@@ -217,6 +217,23 @@ def outlier_report(df: DataFrame, value: str, by: Sequence[str], match_on: Seque
             .where(F.abs(F.col("zscore")) > threshold))
 
 
+def _keyed(value: str, by: Sequence[str]) -> Column:
+    """True for a row with a value and all keys."""
+    return reduce(Column.__and__, [F.col(c).isNotNull() for c in (value, *by)])
+
+
+def value_counts(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """The distinct values of each group with their number of rows (``_n``).
+    Rows with a null value or a null key are left out.
+
+    Measured values are mostly distinct, so a task that counts a whole file
+    split holds nearly all of it in memory. The rows are spread evenly over more
+    tasks first. Each sums up its own, so a value that a group repeats very
+    often never lands in one task.
+    """
+    return beside_copies(df).where(_keyed(value, by)).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def iterative_trim(df: DataFrame, value: str, by: Sequence[str],
                    threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Repeats own-group outlier removal until a pass removes nothing.
@@ -234,11 +251,9 @@ def iterative_trim(df: DataFrame, value: str, by: Sequence[str],
     """
     by = list(by)
     x = F.col(value)
-    keyed = x.isNotNull()
-    for k in by:
-        keyed = keyed & F.col(k).isNotNull()
+    keyed = _keyed(value, by)
     base = checkpointed(df)
-    values = checkpointed(base.where(keyed).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n")))
+    values = checkpointed(value_counts(base, value, by))
 
     flagged = F.coalesce((F.col("_sd") != 0) & (F.abs((x - F.col("_mean")) / F.col("_sd")) > threshold), F.lit(False))
     n = F.when(~F.col("_flagged"), F.col("_n"))

@@ -4,6 +4,7 @@ and no full-table shuffle after the deduplication checkpoint."""
 import pytest
 
 from ledgerwell.jobs import accounts, production
+from ledgerwell.operators.outliers import value_counts
 from ledgerwell.plans import production as plan
 from ledgerwell.sources import read_prod_readings
 
@@ -70,3 +71,11 @@ def test_readings_are_not_grouped_before_they_lie_beside_their_copies(spark, sma
 def test_copies_are_counted_where_they_lie_together(spark, small_dir):
     text = _plan(plan.classify_distinct_rows(read_prod_readings(spark, small_dir)))
     assert "HashAggregate" not in text.split("Exchange hashpartitioning(production_date")[1].split("FileScan")[0]
+
+
+def test_levels_are_counted_after_readings_are_spread_over_tasks(spark, small_dir):
+    """Counting them where they are read would hold whole file splits in memory."""
+    text = _plan(value_counts(read_prod_readings(spark, small_dir), plan.VALUE, plan.GROUP_KEYS))
+    spread = text.split("Exchange hashpartitioning(production_date")
+    assert "HashAggregate" in spread[0].split("Exchange hashpartitioning(product_type")[1]
+    assert "HashAggregate" not in spread[1]
