@@ -159,14 +159,21 @@ def rejects_from_classified(classified: DataFrame, copies_per_chunk: int = 100_0
 
     Surplus copies of a repeated row are 'duplicate'; each distinct row then
     gets the first step that removes it. A row repeated n times yields n - 1
-    duplicate rows, generated in chunks of at most ``copies_per_chunk`` that
-    are spread over tasks, so one heavily repeated row never lands in a
-    single task.
+    duplicate rows, written where it is read. Only rows with more than
+    ``copies_per_chunk`` copies are read again: theirs are generated in chunks
+    of at most that many, spread over tasks, so one heavily repeated row never
+    lands in a single task. Parquet's statistics skip files without such rows.
     """
     columns = [c for c in classified.columns if c not in ("_copies", "reason")]
-    surplus = F.col("_copies") - 1
-    chunks = (classified.where(surplus > 0)
-              .select(*columns, surplus.alias("_surplus"))
+    copies = F.col("_copies")
+    surplus = F.when(copies <= copies_per_chunk, copies - 1).otherwise(0).cast("int")
+    # The first copy has the reason of its row, which is null if the row is kept.
+    removed = (classified.where((copies > 1) | F.col("reason").isNotNull())
+               .select(*columns, "reason", F.explode(F.sequence(F.lit(0), surplus)).alias("_i"))
+               .select(*columns, F.when(F.col("_i") > 0, F.lit("duplicate")).otherwise(F.col("reason")).alias("reason"))
+               .where(F.col("reason").isNotNull()))
+    chunks = (classified.where(copies > copies_per_chunk)
+              .select(*columns, (copies - 1).alias("_surplus"))
               .select(*columns, "_surplus",
                       F.explode(F.sequence(F.lit(0).cast("bigint"),
                                            F.floor((F.col("_surplus") - 1) / copies_per_chunk)
@@ -177,8 +184,7 @@ def rejects_from_classified(classified: DataFrame, copies_per_chunk: int = 100_0
                               F.col("_surplus") - F.col("_chunk") * copies_per_chunk).alias("_n")))
     duplicates = (chunks.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_i"))
                   .select(*columns, F.lit("duplicate").alias("reason")))
-    removed = classified.where(F.col("reason").isNotNull()).select(*columns, "reason")
-    return duplicates.unionByName(removed)
+    return removed.unionByName(duplicates)
 
 
 def production_rejects(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PRODUCTS,

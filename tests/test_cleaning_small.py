@@ -135,6 +135,16 @@ def test_heavily_repeated_row_rejects_in_chunks(spark):
     assert rejects.where(F.col("reason") == "duplicate").count() == 24
 
 
+def test_each_copy_of_a_row_is_rejected_once(spark):
+    """Whether the copies fit one chunk or not, and whether the row itself is kept or removed."""
+    rows = ([(day(1), 1.0, "A", CRUDE)] * 4 + [(day(2), 1.0, "A", CRUDE)] * 5 + [(day(3), None, None, None)] * 9
+            + [(day(4), None, None, None)] * 3 + [(day(5), 1.0, "A", CRUDE), (day(6), 1.0, "A", "Water")])
+    rejects = plan.production_rejects(spark.createDataFrame(rows, PROD_READINGS_SCHEMA), copies_per_chunk=4)
+    got = {(r.production_date.day, r.reason): r["count"] for r in rejects.groupBy("production_date", "reason").count().collect()}
+    assert got == {(1, "duplicate"): 3, (2, "duplicate"): 4, (3, "duplicate"): 8, (3, "null_product_type"): 1,
+                   (4, "duplicate"): 2, (4, "null_product_type"): 1, (6, "invalid_product_type"): 1}
+
+
 def test_demand_cleaning_keeps_rows_equal_after_dating(spark):
     rows = [(dt.datetime(2024, 1, 1, 0), 5.0, "A", CRUDE), (dt.datetime(2024, 1, 1, 0), 5.0, "A", CRUDE),
             (dt.datetime(2024, 1, 1, 8), 5.0, "A", CRUDE), (dt.datetime(2024, 1, 2), None, None, "Water"),

@@ -73,6 +73,14 @@ def test_copies_are_counted_where_they_lie_together(spark, small_dir):
     assert "HashAggregate" not in text.split("Exchange hashpartitioning(production_date")[1].split("FileScan")[0]
 
 
+def test_rejects_take_one_pass_over_the_counted_rows(spark, small_dir):
+    """A second read takes only rows with very many copies, which file statistics skip where there are none."""
+    classified = plan.classify_distinct_rows(read_prod_readings(spark, small_dir), materialize=True)
+    scans = [line for line in _plan(plan.rejects_from_classified(classified)).split("\n")
+             if "FileScan parquet [production_date" in line]
+    assert len(scans) == 2 and sum("GreaterThan(_copies,100000)" in scan for scan in scans) == 1
+
+
 def test_levels_are_counted_after_readings_are_spread_over_tasks(spark, small_dir):
     """Counting them where they are read would hold whole file splits in memory."""
     text = _plan(value_counts(read_prod_readings(spark, small_dir), plan.VALUE, plan.GROUP_KEYS))
