@@ -123,8 +123,8 @@ def classify_distinct_rows(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PROD
     """One row per distinct raw row with its number of copies (``_copies``)
     and the first cleaning step that removes it (``reason``, null if kept).
 
-    With ``materialize`` the counted rows and the group statistics are
-    checkpointed, as in ``production_stages``.
+    With ``materialize`` the counted rows and the outlier bounds are
+    checkpointed, so that later steps compute neither again.
     """
     columns = raw.columns
     keys = list(GROUP_KEYS)
@@ -133,9 +133,9 @@ def classify_distinct_rows(raw: DataFrame, allowed: Sequence[str] = ALLOWED_PROD
     if materialize:
         counted = checkpointed(counted)
     stats = with_thresholds(group_stats(counted.where(product.isin(*allowed)), VALUE, keys), threshold)
-    if materialize:
-        stats = checkpointed(stats)
     bounds = bounds_from_thresholds(stats, keys, list(match_on))
+    if materialize:
+        bounds = checkpointed(bounds)
     marked = join_on_keys(counted, bounds, list(match_on), how="left",
                           broadcast=list(match_on) == list(PRODUCT_ONLY))
     reason = (F.when(product.isNotNull() & ~product.isin(*allowed), F.lit("invalid_product_type"))

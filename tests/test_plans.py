@@ -73,6 +73,12 @@ def test_copies_are_counted_where_they_lie_together(spark, small_dir):
     assert "HashAggregate" not in text.split("Exchange hashpartitioning(production_date")[1].split("FileScan")[0]
 
 
+def test_outlier_bounds_are_computed_once(spark, small_dir):
+    """Every table made from the classified rows joins the written bounds."""
+    text = _plan(plan.classify_distinct_rows(read_prod_readings(spark, small_dir), materialize=True))
+    assert "BroadcastHashJoin" in text and "Aggregate" not in text
+
+
 def test_rejects_take_one_pass_over_the_counted_rows(spark, small_dir):
     """A second read takes only rows with very many copies, which file statistics skip where there are none."""
     classified = plan.classify_distinct_rows(read_prod_readings(spark, small_dir), materialize=True)
