@@ -67,8 +67,10 @@ def production_zscores_own_group(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def production_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outliers.outlier_report(_validated(spark, data_dir), plan.VALUE, KEYS,
-                                   match_on=plan.PRODUCT_ONLY, broadcast_bounds=True)
+    """Raw readings without a valid product match no baseline of the validated ones."""
+    stages = production_stages(spark, data_dir)
+    return outliers.outlier_report(stages.product_not_null, plan.VALUE, KEYS, match_on=plan.PRODUCT_ONLY,
+                                   broadcast_bounds=True, with_copies=stages.raw)
 
 
 def production_outliers_own_group(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def join_on_keys(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return joined.drop(*[f"{prefix}{k}" for k in keys])
 
 
-def beside_copies(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+def beside_copies(df: DataFrame, keys: Sequence[str] | None = None, rows: int | None = None) -> DataFrame:
     """``df`` with rows of equal ``keys`` (all columns by default) in one partition.
 
     Grouping mostly distinct rows keeps nearly every row in memory. Done where
@@ -46,9 +46,10 @@ def beside_copies(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame
     hardly any row is combined. Grouped after this, a task holds half a million
     distinct rows, in tables of more than 100 million rows up to 5 million;
     copies of one row take the memory of one. Rows are counted first, which
-    Parquet files answer from their footers.
+    Parquet files answer from their footers. ``rows`` gives at least their number
+    where counting would compute them, as after a filter or join.
     """
-    rows = df.count()
+    rows = df.count() if rows is None else rows
     # Up to 200 partitions, a shuffle writes each row straight to its partition's
     # file; with more, it collects the rows of a split in memory to sort them.
     partitions = max(df.sparkSession.sparkContext.defaultParallelism, min(200, rows // 500_000), rows // 5_000_000)
@@ -63,9 +64,10 @@ def duplicate_report(df: DataFrame, keys: Sequence[str] | None = None) -> DataFr
             .where(F.col("duplicate_count") > 1))
 
 
-def deduplicate(df: DataFrame) -> DataFrame:
-    """One copy of each distinct row (a hash aggregate on all columns)."""
-    return beside_copies(df).dropDuplicates()
+def deduplicate(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """One copy of each distinct row (a hash aggregate on all columns).
+    ``rows`` is as for ``beside_copies``."""
+    return beside_copies(df, rows=rows).dropDuplicates()
 
 
 def invalid_values(df: DataFrame, column: str, allowed: Sequence[str]) -> DataFrame:

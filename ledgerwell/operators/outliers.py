@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerwell.operators.cleaning import beside_copies, group_stats, join_on_keys
+from ledgerwell.operators.cleaning import beside_copies, deduplicate, group_stats, join_on_keys
 from ledgerwell.session import checkpointed
 
 DEFAULT_THRESHOLD = 1.96
@@ -194,21 +194,29 @@ def drop_outliers(df: DataFrame, value: str, by: Sequence[str], match_on: Sequen
 
 def outlier_report(df: DataFrame, value: str, by: Sequence[str], match_on: Sequence[str] | None = None,
                    threshold: float = DEFAULT_THRESHOLD, baseline_of: Sequence[str] | None = None,
-                   broadcast_bounds: bool = False) -> DataFrame:
+                   broadcast_bounds: bool = False, with_copies: DataFrame | None = None) -> DataFrame:
     """Flagged rows with the baselines they breach and their z-scores; one row
     per row and breached baseline, never for a row with a null key.
 
     Only the rows found by the exact interval test are scored against the
     individual baselines, so the rows x baselines product is formed for
     outliers alone. ``broadcast_bounds`` broadcasts the baselines as well.
+
+    If ``df`` holds the distinct rows of another table, that table may be given
+    as ``with_copies``. Its rows are then tested as they are read and only the
+    flagged ones are deduplicated, so that ``df`` is computed for the statistics
+    alone. Rows that ``df`` lacks must not match any baseline.
     """
     by = list(by)
     match_on = list(match_on or by)
     baseline_of = list(baseline_of if baseline_of is not None else [k for k in by if k not in match_on])
     # One statistics table serves both the interval test and the scores.
     group = group_stats(df, value, by)
-    flagged = (flag_outliers(df, value, by, match_on, threshold, broadcast_bounds, stats=group)
+    flagged = (flag_outliers(df if with_copies is None else with_copies, value, by, match_on, threshold,
+                             broadcast_bounds, stats=group)
                .where(F.col("_outlier")).drop("_outlier"))
+    if with_copies is not None:
+        flagged = deduplicate(flagged, with_copies.count())
     stats = group.select(*match_on, *[F.col(k).alias(f"baseline_{k}") for k in baseline_of],
                          "mean", "std_dev")
     z = _zscore(value)

@@ -75,6 +75,17 @@ def test_outlier_report_matches_zscores(stages):
     assert [(r.production_level, r.baseline_location) for r in own.collect()] == [(100.0, "A")]
 
 
+def test_outlier_report_from_rows_with_copies_is_the_same(spark):
+    """Copies, invalid and missing products, missing sites and levels, and both zeros."""
+    rows = PRODUCTION * 2 + [(day(d), v, "Z", CRUDE) for d, v in [(1, 0.0), (1, -0.0), (2, -0.0), (3, float("nan"))]]
+    for some in (rows, rows[:-1], []):
+        stages = plan.production_stages(spark.createDataFrame(some, PROD_READINGS_SCHEMA))
+        reports = [outliers.outlier_report(stages.product_not_null, plan.VALUE, plan.GROUP_KEYS, match_on=plan.PRODUCT_ONLY,
+                                           with_copies=raw) for raw in (None, stages.raw)]
+        plain, tested_first = (sorted(map(str, report.collect())) for report in reports)
+        assert plain == tested_first and bool(some) == bool(plain)
+
+
 def test_removal_and_imputation_product_wide(stages):
     assert stages.outliers_removed.count() == 8
     assert cleaning.null_rows(stages.outliers_removed, "location").count() == 1

@@ -73,6 +73,13 @@ def test_copies_are_counted_where_they_lie_together(spark, small_dir):
     assert "HashAggregate" not in text.split("Exchange hashpartitioning(production_date")[1].split("FileScan")[0]
 
 
+def test_only_flagged_readings_are_deduplicated_for_the_report(spark, small_dir):
+    """All readings are deduplicated for the site statistics alone."""
+    text = _plan(production.production_outliers(spark, small_dir))
+    report = text.split("Exchange hashpartitioning(production_date")[1]
+    assert "_hi" in report.split("FileScan")[0]
+
+
 def test_outlier_bounds_are_computed_once(spark, small_dir):
     """Every table made from the classified rows joins the written bounds."""
     text = _plan(plan.classify_distinct_rows(read_prod_readings(spark, small_dir), materialize=True))
