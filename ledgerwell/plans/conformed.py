Deduplicate conformed readings beside their copies

Symptom: conformed_readings spilled to disk on large tables, because tasks
collected the distinct readings of whole file splits in memory.
Evidence: on 115 million readings, with 6 cores and a 6 GB heap,
two stages spilled 2,138 MB to disk, with up to 1,342 MB in one task.
Fix: readings are brought beside their copies before they are grouped, in
partitions whose number follows the number of readings, as in the other
cleaning jobs.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1052 -> 844 s, shuffle 3.00 -> 2.41 GB, spill 0.97 -> 0.00 GB, read 2.10 -> 2.29 GB, longest task 40 -> 12 s, peak JVM execution memory of a task 1208 -> 168 MB; at 6 GB of input CPU 4921 -> 3931 s, shuffle 18.08 -> 14.53 GB, spill 6.68 -> 0.00 GB, read 12.61 -> 13.39 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 872 -> 1074 MB; with hot keys, at 1 GB of input CPU 1030 -> 827 s, shuffle 3.00 -> 2.41 GB, spill 0.97 -> 0.00 GB, read 2.11 -> 2.29 GB, longest task 43 -> 11 s, peak JVM execution memory of a task 1208 -> 168 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwell.operators.cleaning import deduplicate
 from ledgerwell.plans.production import ALLOWED_PRODUCTS
 
 
@@ -56,10 +57,10 @@ def conformed_readings(readings: DataFrame, allowed=ALLOWED_PRODUCTS) -> DataFra
     included. Times and levels are unchanged and a missing site stays null.
     """
     valid = classify_readings(readings, allowed).where(F.col("_product").isNotNull())
-    return (valid.join(respelled(readings, "location"), "location", "left")
-            .select("kind", "reading_time", "level", F.coalesce("_spelling", "location").alias("location"),
-                    F.col("_product").alias("product_type"))
-            .dropDuplicates())
+    named = (valid.join(respelled(readings, "location"), "location", "left")
+             .select("kind", "reading_time", "level", F.coalesce("_spelling", "location").alias("location"),
+                     F.col("_product").alias("product_type")))
+    return deduplicate(named, readings.count())
 
 
 def readings_without_product(readings: DataFrame, allowed=ALLOWED_PRODUCTS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerwell.jobs import dashboard, demand, production
 from ledgerwell.plans import conformed, dashboards
-from ledgerwell.sources import Release, read_released, released_tables
+from ledgerwell.sources import Release, read_demand_readings, read_prod_readings, read_released, released_tables
 
 TABLES = {
     "clean_production": production.clean_production, "production_rejects": production.production_rejects,
@@ -85,6 +85,24 @@ def test_one_spelling_wins_per_site(spark):
     assert sorted(r.reason for r in conformed.readings_without_product(readings).collect()) == ["missing_product", "unknown_product"]
 
 
+def test_conformed_readings_are_not_grouped_before_they_lie_beside_their_copies(spark, small_dir):
+    """Grouping them where they are read or joined would hold whole file splits in memory."""
+    readings = conformed.all_readings(read_prod_readings(spark, small_dir), read_demand_readings(spark, small_dir))
+    plan = conformed.conformed_readings(readings)._jdf.queryExecution().executedPlan().toString()
+    grouped, joined = plan.split("Exchange hashpartitioning(kind")
+    assert "HashAggregate" in grouped and "HashAggregate" not in joined.split("Join")[0]
+
+
+def test_conformed_readings_of_empty_and_repeated_rows(spark):
+    """Copies count as votes but are returned once, missing values and both zeros included."""
+    when, schema = dt.datetime(2020, 1, 1), "kind string, reading_time timestamp_ntz, level double, location string, product_type string"
+    rows = [("demand", when, None, None, "crude oil"), ("demand", when, 0.0, "b", "Crude Oil"), ("demand", when, -0.0, "B", "Crude Oil "),
+            ("demand", when, 1.0, "b", None)]
+    got = conformed.conformed_readings(spark.createDataFrame(rows * 3, schema)).collect()
+    assert sorted((r.level is None, r.location or "", r.product_type) for r in got) == [(False, "b", "Crude Oil"), (True, "", "Crude Oil")]
+    assert conformed.conformed_readings(spark.createDataFrame([], schema)).isEmpty()
+
+
 def test_sites_of_conformed_readings_match_no_other(spark, odd_dir, scratch_dir):
     sites = dashboard.conformed_readings(spark, odd_dir, out_root=scratch_dir).select("location").distinct().dropna()
     assert sites.count() == sites.select(conformed.match_key("location")).distinct().count() > 1
