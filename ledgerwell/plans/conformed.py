Join conformed spellings without shuffling all readings

Symptom: conformed_readings shuffled all readings by site, only to join the
few site spellings to replace, and then shuffled them again to deduplicate.
A site with many readings also filled one large partition.
Evidence: the planner did not know how small the spellings are. On 11.5
million readings, that shuffle wrote 167 of 344 MB.
Fix: the spellings are written first, so that the planner sees their size and
broadcasts them if they are small.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1052 -> 844 s, shuffle 3.00 -> 2.41 GB, spill 0.97 -> 0.00 GB, read 2.10 -> 2.29 GB, longest task 40 -> 12 s, peak JVM execution memory of a task 1208 -> 168 MB; at 6 GB of input CPU 4921 -> 3931 s, shuffle 18.08 -> 14.53 GB, spill 6.68 -> 0.00 GB, read 12.61 -> 13.39 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 872 -> 1074 MB; with hot keys, at 1 GB of input CPU 1030 -> 827 s, shuffle 3.00 -> 2.41 GB, spill 0.97 -> 0.00 GB, read 2.11 -> 2.29 GB, longest task 43 -> 11 s, peak JVM execution memory of a task 1208 -> 168 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerwell.operators.cleaning import deduplicate
 from ledgerwell.plans.production import ALLOWED_PRODUCTS
+from ledgerwell.session import checkpointed
 
 
 def match_key(text: Column | str) -> Column:
@@ -55,9 +56,12 @@ def conformed_readings(readings: DataFrame, allowed=ALLOWED_PRODUCTS) -> DataFra
 
     Spellings are voted on by all rows, repeats and unknown products
     included. Times and levels are unchanged and a missing site stays null.
+    The spellings are written first, so that the planner knows their size and
+    need not shuffle all readings by site to join a few texts.
     """
+    spellings = checkpointed(respelled(readings, "location"))
     valid = classify_readings(readings, allowed).where(F.col("_product").isNotNull())
-    named = (valid.join(respelled(readings, "location"), "location", "left")
+    named = (valid.join(spellings, "location", "left")
              .select("kind", "reading_time", "level", F.coalesce("_spelling", "location").alias("location"),
                      F.col("_product").alias("product_type")))
     return deduplicate(named, readings.count())

@@ -93,6 +93,12 @@ def test_conformed_readings_are_not_grouped_before_they_lie_beside_their_copies(
     assert "HashAggregate" in grouped and "HashAggregate" not in joined.split("Join")[0]
 
 
+def test_readings_are_not_shuffled_to_join_their_spellings(spark, small_dir):
+    readings = conformed.all_readings(read_prod_readings(spark, small_dir), read_demand_readings(spark, small_dir))
+    plan = conformed.conformed_readings(readings)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_conformed_readings_of_empty_and_repeated_rows(spark):
     """Copies count as votes but are returned once, missing values and both zeros included."""
     when, schema = dt.datetime(2020, 1, 1), "kind string, reading_time timestamp_ntz, level double, location string, product_type string"
